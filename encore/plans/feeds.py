@@ -213,9 +213,7 @@ def _newest_pages(table: str, keys: str, where: str = "TRUE") -> str:
                         WHERE q.user_id = p.user_id AND {where.replace('p.', 'q.')})"""
 
 
-SONGPLAYS_FEED_CTE = f"""
-{AUDIO_CATALOG_CTE},
-{ARTIST_CATALOG_CTE},
+_SONGPLAYS_BODY = f"""
 played_newest AS ({_newest_pages("played_pages", "user_id, fetched_at, page_offset")}),
 played_items AS (
     SELECT p.user_id, p.fetched_at,
@@ -241,11 +239,7 @@ songplays AS (
     LEFT JOIN artist_catalog r ON r.artist_id = f.artist_id
 )"""
 
-SONGPLAYS_FEED_SQL = f"WITH {SONGPLAYS_FEED_CTE}\nSELECT * FROM songplays"
-
-TOP_TRACKS_FEED_CTE = f"""
-{AUDIO_CATALOG_CTE},
-{ARTIST_CATALOG_CTE},
+_TOP_TRACKS_BODY = f"""
 top_tracks_newest AS ({_newest_pages(
     "top_track_pages", "user_id, fetched_at, page_offset, time_range",
     "coalesce(p.time_range, 'long_term') = 'long_term'")}),
@@ -271,9 +265,7 @@ top_tracks AS (
     LEFT JOIN artist_catalog r ON r.artist_id = f.artist_id
 )"""
 
-TOP_TRACKS_FEED_SQL = f"WITH {TOP_TRACKS_FEED_CTE}\nSELECT * FROM top_tracks"
-
-TOP_ARTISTS_FEED_CTE = f"""
+_TOP_ARTISTS_BODY = f"""
 top_artists_newest AS ({_newest_pages(
     "top_artist_pages", "user_id, fetched_at, page_offset, time_range",
     "coalesce(p.time_range, 'long_term') = 'long_term'")}),
@@ -288,9 +280,7 @@ top_artists AS (
     WHERE g.a IS NOT NULL
 )"""
 
-TOP_ARTISTS_FEED_SQL = f"WITH {TOP_ARTISTS_FEED_CTE}\nSELECT * FROM top_artists"
-
-PLAYLISTS_FEED_CTE = f"""
+_PLAYLISTS_BODY = f"""
 playlists_newest AS ({_newest_pages("playlist_pages", "user_id, fetched_at, page_offset")}),
 playlists AS (
     SELECT p.user_id, CAST(coalesce(p.page_offset, 0) + g.pos AS INTEGER) AS playlist_rank,
@@ -303,12 +293,7 @@ playlists AS (
     WHERE g.e IS NOT NULL
 )"""
 
-PLAYLISTS_FEED_SQL = f"WITH {PLAYLISTS_FEED_CTE}\nSELECT * FROM playlists"
-
-PLAYLIST_ITEMS_FEED_CTE = f"""
-{AUDIO_CATALOG_CTE},
-{ARTIST_CATALOG_CTE},
-{PLAYLISTS_FEED_CTE},
+_PLAYLIST_ITEMS_BODY = f"""
 listed AS (SELECT DISTINCT user_id, fetched_at, playlist_id FROM playlists
            WHERE playlist_id IS NOT NULL),
 item_pages AS (
@@ -339,4 +324,15 @@ playlist_items AS (
     LEFT JOIN artist_catalog r ON r.artist_id = f.artist_id
 )"""
 
-PLAYLIST_ITEMS_FEED_SQL = f"WITH {PLAYLIST_ITEMS_FEED_CTE}\nSELECT * FROM playlist_items"
+#: All five feeds (and both catalogues) as one block of common table expressions named
+#: ``songplays``, ``top_tracks`` (long term), ``top_artists`` (long term), ``playlists``
+#: and ``playlist_items``.
+FEEDS_CTE = ",\n".join([AUDIO_CATALOG_CTE, ARTIST_CATALOG_CTE, _SONGPLAYS_BODY,
+                        _TOP_TRACKS_BODY, _TOP_ARTISTS_BODY, _PLAYLISTS_BODY,
+                        _PLAYLIST_ITEMS_BODY])
+
+SONGPLAYS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM songplays"
+TOP_TRACKS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM top_tracks"
+TOP_ARTISTS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM top_artists"
+PLAYLISTS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM playlists"
+PLAYLIST_ITEMS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM playlist_items"
