@@ -83,7 +83,7 @@ def utc_instant(text: Column) -> Column:
         F.length(digits) == 4,
         sign * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")),
     ).otherwise(F.lit(0))
-    return F.timestampadd("MINUTE", -offset_minutes, wall_clock(text))
+    return F.timestamp_add("MINUTE", -offset_minutes, wall_clock(text))
 
 
 def minutes(duration_ms: Column) -> Column:
