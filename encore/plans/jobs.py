@@ -147,6 +147,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return _w(spark, root).quality_report()
 
 
+def csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Export the five feeds as CSV (default: ``<spark.checkpoint.dir>/csv``); return plays."""
+    from encore.plans.exports import export_feeds
+    return export_feeds(_w(spark, root), out_dir or f"{shared_dir(spark)}/csv")
+
+
 def refresh_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse under ``out_dir`` (default: ``<spark.checkpoint.dir>/warehouse``)."""
     target = out_dir or f"{shared_dir(spark)}/warehouse"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings every job assumes. Adaptive execution re-plans joins from measured sizes (so a
@@ -31,7 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Materialized tables and checkpoints go there, never to a machine-local folder. The
-    setting is read from the session; a caller that has none must set it first.
+    setting is read from the session. Only a local-mode session (one machine) without the
+    setting gets a fresh folder of its own; on a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -39,6 +42,11 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             sc.setCheckpointDir(path)
+    if not path and sc.master.startswith("local"):
+        # Local mode runs on one machine, so a fresh folder there is the shared folder.
+        path = tempfile.mkdtemp(prefix="encore-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
