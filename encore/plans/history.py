@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from encore.functions import columns as C
 from encore.operators.pages import has_primary_credit, unwrap_items
-from encore.sources.landed import distinct_pages
 
 HISTORY_VALUES = ["track_id", "album_id", "artist_id", "track_duration"]
 HISTORY_COLUMNS = ["user_id", "played_utc"] + HISTORY_VALUES + ["first_fetched_at",
@@ -23,10 +22,11 @@ def play_candidates(played_pages: DataFrame) -> DataFrame:
     """Every play of every landed response, with the feed's drop rules and ``played_utc``.
 
     Columns: ``user_id, played_utc, track_id, album_id, artist_id, track_duration,
-    fetched_at, position``. Plays without a parseable time are dropped.
+    fetched_at, position``. Plays without a parseable time are dropped. A page landed
+    twice gives identical candidates, which the merge reduces away, so pages are not
+    deduplicated first (that would shuffle every page body once more).
     """
-    pages = distinct_pages(played_pages, "played_pages")
-    items = unwrap_items(pages, "body.items", ["user_id", "fetched_at"], "position")
+    items = unwrap_items(played_pages, "body.items", ["user_id", "fetched_at"], "position")
     track = F.col("item.track")
     return (items
             .where(has_primary_credit(track))

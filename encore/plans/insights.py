@@ -118,10 +118,13 @@ def user_top_genres(songplays_genres: DataFrame, k: int = 5) -> DataFrame:
 
 
 def global_genre_counts(songplays_genres: DataFrame) -> DataFrame:
-    """Plays per genre over all accounts and the number of accounts playing it."""
+    """Plays per genre over all accounts and the number of accounts playing it.
+
+    The view has one row per account and genre, so accounts are its rows per genre.
+    """
     return songplays_genres.groupBy("artist_genre").agg(
         F.sum("count").cast("bigint").alias("plays"),
-        F.count_distinct("user_id").alias("accounts"))
+        F.count(F.lit(1)).alias("accounts"))
 
 
 def audio_profile(songplays: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ defaults of the underlying steps unless given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.plans import catalogs, history, insights, operations, quality
-from encore.plans.warehouse import Warehouse
+from encore.plans.warehouse import Warehouse, run_checks
 from encore.session import shared_dir
 
 LANDED_TABLES = ["played_pages", "top_track_pages", "top_artist_pages", "playlist_pages",
@@ -127,24 +129,29 @@ def vw_top_artist_genres(spark: SparkSession, root: str) -> DataFrame:
 
 # checks ----------------------------------------------------------------------------------
 
+def _checks(spark: SparkSession, root: str, checks) -> DataFrame:
+    work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
+    return run_checks(_w(spark, root), checks, work_dir)
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_not_null(_w(spark, root).check_tables())
+    return _checks(spark, root, quality.check_not_null)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique(_w(spark, root).check_tables())
+    return _checks(spark, root, quality.check_unique)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_relationships(_w(spark, root).check_tables())
+    return _checks(spark, root, quality.check_relationships)
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_expression(_w(spark, root).check_tables())
+    return _checks(spark, root, quality.check_expression)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).quality_report()
+    return _checks(spark, root, quality.quality_report)
 
 
 def csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

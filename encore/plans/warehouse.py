@@ -231,16 +231,40 @@ class _BuiltWarehouse(Warehouse):
     cuts the lineage: later steps scan Parquet instead of re-deriving nested pages.
     """
 
-    def __init__(self, source: Warehouse, out_dir: str):
+    def __init__(self, source: Warehouse, out_dir: str, stored: set[str] = STORED):
         super().__init__(source.spark, source.root, source.fmt, source.time_range)
         self.out_dir = out_dir.rstrip("/")
+        self.stored = stored
 
     def _hold(self, name: str, df: DataFrame) -> DataFrame:
-        if name not in STORED:
+        if name not in self.stored:
             return df
         return write_table(df, f"{self.out_dir}/{name}")
 
 
+#: What a check run stores: the inputs every check reads, not the projections over them.
+CHECK_INPUTS = {"audio_catalog", "artist_catalog", "ingest_songplays", "ingest_top_tracks",
+                "ingest_top_artists", "dim_tracks", "dim_artists", "dim_albums"}
+
+
+def run_checks(warehouse: Warehouse, checks, work_dir: str) -> DataFrame:
+    """Run ``checks`` (a function of the check tables, see :mod:`encore.plans.quality`).
+
+    The feeds and dimensions the checks read are stored once under ``work_dir`` (a folder
+    this call creates and removes), so the checks scan Parquet instead of re-deriving
+    nested pages per check. The report has one row per declared check (at most 31), so it
+    is collected and returned as a small local DataFrame.
+    """
+    spark = warehouse.spark
+    built = _BuiltWarehouse(warehouse, work_dir, CHECK_INPUTS)
+    report = checks(built.check_tables())
+    result = spark.createDataFrame(report.collect(), report.schema)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(work_dir)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read a table that :meth:`Warehouse.refresh` stored."""
     return read_table(spark, f"{out_dir.rstrip('/')}/{name}")

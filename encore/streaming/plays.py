@@ -93,52 +93,64 @@ class PlayHistoryStore:
 
     # --- one micro-batch -----------------------------------------------------------------
     def upsert(self, pages: DataFrame, batch_id: int) -> None:
-        """Merge a batch of landed recent-plays pages into the stored tables."""
+        """Merge a batch of landed recent-plays pages into the stored tables.
+
+        Steps: (1) stage the merged rows of the touched days and the change in plays per
+        account and artist; (2) replace the touched day partitions of the history; (3)
+        stage the new counts of the touched account buckets; (4) replace those buckets.
+        Steps 1 and 3 are skipped when a replay finds them staged; 2 and 4 are
+        idempotent overwrites. The touched days and buckets are bounded lists (days of
+        the batch's plays, at most :data:`ACCOUNT_BUCKETS` buckets), used to prune the
+        reads of the stored tables to those partitions.
+        """
         stage = f"{self.staging_path}/batch-{batch_id}"
         made_here = not self._exists(stage)
 
         if not self._exists(f"{stage}/_MERGED"):
             candidates = (play_candidates(pages)
                           .withColumn("first_fetched_at", F.col("fetched_at"))
-                          .withColumnRenamed("fetched_at", "last_fetched_at")
-                          .withColumn("played_day", F.to_date("played_utc")))
-            written_days = f"{stage}/days"
-            candidates.select("played_day").distinct().write.mode("overwrite").parquet(
-                written_days)
-            days = self.spark.read.parquet(written_days)
+                          .withColumnRenamed("fetched_at", "last_fetched_at"))
+            days = [r[0] for r in candidates.select(F.to_date("played_utc")).distinct()
+                    .collect()]
             old = (self._read(self.history_path, _HISTORY_SCHEMA)
-                   .join(F.broadcast(days), "played_day", "left_semi"))
-            merged = (merge_plays(old.drop("played_day").unionByName(
-                          candidates.drop("played_day")))
+                   .where(F.col("played_day").isin(days))
+                   .drop("played_day"))
+            merged = (merge_plays(old.unionByName(candidates))
                       .withColumn("played_day", F.to_date("played_utc")))
-            merged.write.mode("overwrite").partitionBy("played_day").parquet(f"{stage}/merged")
-            stored = self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{stage}/merged")
-            delta = (stored.select("user_id", "artist_id", F.lit(1).alias("d"))
+            merged.write.mode("overwrite").parquet(f"{stage}/merged")
+            staged = self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{stage}/merged")
+            delta = (staged.select("user_id", "artist_id", F.lit(1).alias("d"))
                      .unionByName(old.select("user_id", "artist_id", F.lit(-1).alias("d")))
                      .where(F.col("artist_id").isNotNull())
                      .groupBy("user_id", "artist_id")
                      .agg(F.sum("d").cast("bigint").alias("plays"))
-                     .where(F.col("plays") != 0))
+                     .where(F.col("plays") != 0)
+                     .withColumn("bucket", _bucket("user_id")))
             delta.write.mode("overwrite").parquet(f"{stage}/delta")
             self._mark(f"{stage}/_MERGED")
 
+        # Rebalanced by day: adaptive execution splits a large day over several tasks and
+        # packs small days together, so files stay near the advisory size.
         (self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{stage}/merged")
+         .hint("rebalance", "played_day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("played_day").parquet(self.history_path))
 
         if not self._exists(f"{stage}/_COUNTED"):
-            delta = self.spark.read.parquet(f"{stage}/delta").withColumn("bucket",
-                                                                         _bucket("user_id"))
-            touched = delta.select("bucket").distinct()
+            delta = self.spark.read.schema(_COUNTS_SCHEMA).parquet(f"{stage}/delta")
+            buckets = [r[0] for r in delta.select("bucket").distinct().collect()]
             current = (self._read(self.counts_path, _COUNTS_SCHEMA)
-                       .join(F.broadcast(touched), "bucket", "left_semi"))
+                       .where(F.col("bucket").isin(buckets)))
             counts = (current.unionByName(delta)
                       .groupBy("bucket", "user_id", "artist_id")
                       .agg(F.sum("plays").cast("bigint").alias("plays")))
-            counts.write.mode("overwrite").partitionBy("bucket").parquet(f"{stage}/counts")
+            # Zero rows are kept: a touched bucket must keep at least one row to be
+            # replaced; readers skip them.
+            counts.write.mode("overwrite").parquet(f"{stage}/counts")
             self._mark(f"{stage}/_COUNTED")
 
         (self.spark.read.schema(_COUNTS_SCHEMA).parquet(f"{stage}/counts")
+         .hint("rebalance", "bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.counts_path))
 
