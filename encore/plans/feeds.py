@@ -77,7 +77,7 @@ def songplays_feed(played_pages: DataFrame, audio: DataFrame, artists: DataFrame
     Tracks without an id or without a primary credit id are dropped after ranking, so
     ``songplays_id`` keeps gaps. ``track_played_at`` is the written wall-clock time.
     """
-    pages = distinct_pages(newest_run(played_pages), "played_pages")
+    pages = distinct_pages(newest_run(played_pages))
     item = F.col("item")
     return _track_feed(pages, item.getField("track"), "songplays_id",
                        {"track_played_at": C.wall_clock(item.getField("played_at"))},
@@ -91,7 +91,7 @@ def _in_range(pages: DataFrame, time_range: str) -> DataFrame:
 def top_tracks_feed(top_track_pages: DataFrame, audio: DataFrame, artists: DataFrame,
                     time_range: str = DEFAULT_RANGE) -> DataFrame:
     """One enriched row per ranked track of each account's newest list for ``time_range``."""
-    pages = distinct_pages(newest_run(_in_range(top_track_pages, time_range)), "top_track_pages")
+    pages = distinct_pages(newest_run(_in_range(top_track_pages, time_range)))
     return _track_feed(pages, F.col("item"), "track_rank", {}, ["user_id", "fetched_at"],
                        audio, artists, schemas.TOP_TRACKS)
 
@@ -101,8 +101,7 @@ def top_artists_feed(top_artist_pages: DataFrame, time_range: str = DEFAULT_RANG
 
     Values come from the list element itself; NULL elements are dropped, NULL ids kept.
     """
-    pages = distinct_pages(newest_run(_in_range(top_artist_pages, time_range)),
-                           "top_artist_pages")
+    pages = distinct_pages(newest_run(_in_range(top_artist_pages, time_range)))
     items = unwrap_items(pages, "body.items", ["user_id", "fetched_at"], "artist_rank")
     a = F.col("item")
     return (items
@@ -121,7 +120,7 @@ def playlists_feed(playlist_pages: DataFrame) -> DataFrame:
 
     ``playlist_size`` is the reported total, not the number of entries fetched.
     """
-    pages = distinct_pages(newest_run(playlist_pages), "playlist_pages")
+    pages = distinct_pages(newest_run(playlist_pages))
     items = unwrap_items(pages, "body.items", ["user_id", "fetched_at"], "playlist_rank")
     p = F.col("item")
     return (items
@@ -154,8 +153,7 @@ def playlist_items_feed(playlist_pages: DataFrame, playlist_item_pages: DataFram
     """
     listed = listed_playlists(playlist_pages)
     pages = distinct_pages(
-        playlist_item_pages.join(listed, ["user_id", "fetched_at", "playlist_id"], "left_semi"),
-        "playlist_item_pages")
+        playlist_item_pages.join(listed, ["user_id", "fetched_at", "playlist_id"], "left_semi"))
     return _track_feed(pages, F.col("item").getField("track"), "track_rank", {},
                        ["user_id", "fetched_at", "playlist_id"], audio, artists,
                        schemas.PLAYLIST_ITEMS)

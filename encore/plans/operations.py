@@ -29,7 +29,8 @@ def late_landings(landed: dict[str, DataFrame], late_after_hours: int = 24) -> D
     frames = []
     for table, pages in landed.items():
         delay = _delay_micros()
-        frames.append(distinct_pages(pages, table).agg(
+        envelope = pages.select(*schemas.PAGE_KEYS[table], "landed_at")
+        frames.append(distinct_pages(envelope).agg(
             F.count(F.lit(1)).alias("pages"),
             F.count_if(delay > late_after_hours * _HOUR_MICROS).alias("late_pages"),
             (F.max(delay) / F.lit(float(_HOUR_MICROS))).alias("max_delay_hours"),
@@ -37,8 +38,8 @@ def late_landings(landed: dict[str, DataFrame], late_after_hours: int = 24) -> D
     return reduce(DataFrame.unionByName, frames)
 
 
-def _feed_tracks(pages: DataFrame, table: str, track_path: str | None) -> DataFrame:
-    items = unwrap_items(distinct_pages(pages, table), "body.items", [], "_rank")
+def _feed_tracks(pages: DataFrame, track_path: str | None) -> DataFrame:
+    items = unwrap_items(distinct_pages(pages), "body.items", [], "_rank")
     track = F.col("item") if track_path is None else F.col("item").getField(track_path)
     return items.select(track.getField("id").alias("track_id"),
                         F.get(track.getField("artists"), 0).getField("id").alias("artist_id"))
@@ -54,9 +55,9 @@ def unmatched_lookups(played_pages: DataFrame, top_track_pages: DataFrame,
     moves one row per id on each side.
     """
     tracks = reduce(DataFrame.unionByName, [
-        _feed_tracks(played_pages, "played_pages", "track"),
-        _feed_tracks(top_track_pages, "top_track_pages", None),
-        _feed_tracks(playlist_item_pages, "playlist_item_pages", "track"),
+        _feed_tracks(played_pages, "track"),
+        _feed_tracks(top_track_pages, None),
+        _feed_tracks(playlist_item_pages, "track"),
     ])
     seen = (tracks
             .select(F.explode(F.array(

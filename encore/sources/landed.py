@@ -30,12 +30,13 @@ def read_landed(spark: SparkSession, root: str, table: str, fmt: str = "parquet"
     return reader.format(fmt).load(path)
 
 
-def distinct_pages(pages: DataFrame, table: str) -> DataFrame:
-    """Count a page landed twice once.
-
-    Rows equal in the page keys of :data:`encore.schemas.PAGE_KEYS` are copies of one
-    page, so deduplicating on those keys equals whole-row ``distinct`` while hashing a
-    few envelope columns instead of the nested body. The shuffle is keyed by the whole
-    page identity, so one busy account still spreads over many tasks.
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Count a page landed twice once (identical rows count once).
+
+    A hash aggregation over the whole row: no sort of page bodies, each task drops its
+    own copies before the shuffle, and the shuffle is keyed by the whole page, so one
+    busy account still spreads over many tasks. Callers that need only envelope
+    columns select them first; rows equal in the page keys of
+    :data:`encore.schemas.PAGE_KEYS` are copies, so envelope columns suffice then.
     """
-    return pages.dropDuplicates(schemas.PAGE_KEYS[table])
+    return pages.distinct()
