@@ -54,26 +54,30 @@ def artist_catalog(artist_lookups: DataFrame) -> DataFrame:
                           [F.col("fetched_at"), -F.col("pos")], values)
 
 
-def artist_attribute_history(artist_lookups: DataFrame) -> DataFrame:
-    """Versioned history (type-2 rows) of each artist's popularity, followers and genres.
-
-    Observations are the non-NULL lookup elements with an id, ordered per artist by
-    ``fetched_at`` then list position. A version starts at the first observation and
-    whenever popularity, follower count or the ordered genre list differs from the
-    previous observation (NULL equals NULL). ``valid_to`` is the next version's
-    ``valid_from`` (NULL for the current version). Previous and next observations are
+def artist_observations(artist_lookups: DataFrame) -> DataFrame:
+    """``(artist_id, fetched_at, pos, artist_popularity, artist_followers, genres)`` per
+    non-NULL looked-up artist with an id; a lookup landed twice counts once."""
+    return (artist_lookups
+            .select("fetched_at", F.posexplode("body.artists").alias("pos", "a"))
+            .where(F.col("a.id").isNotNull())
+            .select(F.col("a.id").alias("artist_id"), "fetched_at", "pos",
+                    F.col("a.popularity").alias("artist_popularity"),
+                    F.col("a.followers.total").alias("artist_followers"),
+                    F.col("a.genres").alias("genres"))
+            .dropDuplicates(["artist_id", "fetched_at", "pos"]))
+
+
+def attribute_versions(observations: DataFrame) -> DataFrame:
+    """Collapse ordered observations into versions (type-2 rows).
+
+    A version starts at an artist's first observation and whenever popularity, follower
+    count or the ordered genre list differs from the previous observation (NULL equals
+    NULL). ``valid_to`` is the next version's ``valid_from``. Previous and next values are
     found per artist and day (:func:`encore.operators.sequence.previous_along`), so an
-    artist looked up in every batch does not end up in one task.
+    artist looked up in every batch does not end up in one task. Keeps ``pos`` and the
+    raw ``genres`` so versions can later be merged with new observations.
     """
-    obs = (artist_lookups
-           .select("fetched_at", F.posexplode("body.artists").alias("pos", "a"))
-           .where(F.col("a.id").isNotNull())
-           .select(F.col("a.id").alias("artist_id"), "fetched_at", "pos",
-                   F.col("a.popularity").alias("artist_popularity"),
-                   F.col("a.followers.total").alias("artist_followers"),
-                   F.col("a.genres").alias("genres"))
-           .dropDuplicates(["artist_id", "fetched_at", "pos"])
-           .withColumn("_day", F.to_date("fetched_at")))
+    obs = observations.withColumn("_day", F.to_date("fetched_at"))
     state = F.struct("artist_popularity", "artist_followers", "genres")
     with_prev = previous_along(obs, "artist_id", "_day", ["fetched_at", "pos"], state, "_prev")
     versions = with_prev.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(state))
@@ -87,9 +91,24 @@ def artist_attribute_history(artist_lookups: DataFrame) -> DataFrame:
         "artist_followers",
         F.when(F.size("genres") > 0, F.array_join("genres", C.PACK_SEPARATOR))
         .alias("artist_genres"),
+        "pos",
+        "genres",
     )
 
 
+HISTORY_COLUMNS = ["artist_id", "valid_from", "valid_to", "artist_popularity",
+                   "artist_followers", "artist_genres"]
+
+
+def artist_attribute_history(artist_lookups: DataFrame) -> DataFrame:
+    """Versioned history of each artist's popularity, followers and genres from all lookups.
+
+    See :func:`attribute_versions`; :class:`encore.plans.versions.ArtistHistoryStore` keeps
+    the same history as a stored table, appending versions as new lookups land.
+    """
+    return attribute_versions(artist_observations(artist_lookups)).select(*HISTORY_COLUMNS)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 # Independent statements of what the catalogues contain, over the landed tables registered
 # as views under their own names. Tests compare the Spark jobs with them.

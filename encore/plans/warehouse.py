@@ -42,6 +42,10 @@ BUILD_ORDER = [
 ]
 
 
+#: One-row-per-id dimensions a build can add.
+CURRENT_DIMENSIONS = [("dim_tracks_latest", "table"), ("dim_artists_latest", "table"),
+                      ("dim_albums_latest", "table")]
+
 #: Tables a build stores; the rest are views over them.
 STORED = {"audio_catalog", "artist_catalog", "ingest_songplays", "ingest_top_tracks",
           "ingest_top_artists", "ingest_playlists", "ingest_playlist_items", "dim_tracks",
@@ -192,7 +196,8 @@ class Warehouse:
 
     # --- end-to-end build ------------------------------------------------------------------
 
-    def refresh(self, out_dir: str, fail_on_check: bool = False) -> DataFrame:
+    def refresh(self, out_dir: str, fail_on_check: bool = False,
+                current_dimensions: bool = False) -> DataFrame:
         """Rebuild every table under ``out_dir`` and return row counts per built table.
 
         Catalogues, feeds and marts are written as Parquet tables, each fully replaced;
@@ -201,14 +206,16 @@ class Warehouse:
         ``<out_dir>/quality_report``. Everything is rebuilt from the landed pages, so a
         rerun after a stop or failure gives the same tables. With ``fail_on_check`` a
         failing check raises :class:`QualityCheckFailed` after the report is stored, so
-        later steps (such as exports) do not run.
+        later steps (such as exports) do not run. With ``current_dimensions`` the
+        one-row-per-id dimensions (``dim_*_latest``) are stored and counted too.
 
         Returns ``(table_name, row_count, failed_checks)`` as a small local DataFrame.
         """
         spark = self.spark
-        built = _BuiltWarehouse(self, out_dir)
+        order = BUILD_ORDER + (CURRENT_DIMENSIONS if current_dimensions else [])
+        built = _BuiltWarehouse(self, out_dir, STORED | {n for n, _ in CURRENT_DIMENSIONS})
         counts = []
-        for name, kind in BUILD_ORDER:
+        for name, kind in order:
             df = built.table(name)
             if kind == "view":
                 df.createOrReplaceTempView(name)

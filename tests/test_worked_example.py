@@ -106,3 +106,24 @@ def test_empty_feed_keeps_schema(spark):
     df = feeds.songplays_feed(plays, audio, artists)
     assert df.count() == 0
     assert "songplays_id" in df.columns and len(df.columns) == 31
+
+
+def test_artist_history_store_appends_and_closes_versions(spark, scratch):
+    from encore.plans.versions import ArtistHistoryStore
+
+    t1, t2, t3 = (P.T0 + dt.timedelta(days=d) for d in (0, 1, 2))
+    first = P.artist_lookups(spark, [(t1, [P.artist("A", ["rock"], followers=1)]),
+                                     (t3, [P.artist("A", ["rock"], followers=1)])])
+    late = P.artist_lookups(spark, [(t2, [P.artist("A", ["rock"], followers=2),
+                                          P.artist("B", [], followers=5)])])
+    store = ArtistHistoryStore(spark, f"{scratch}/artists")
+    store.update(first, "run-1")
+    assert [(r.valid_from, r.valid_to) for r in store.read().collect()] == [(t1, None)]
+    store.update(late, "run-2")
+    store.update(late, "run-2")
+    got = sorted((r.artist_id, r.valid_from, r.valid_to, r.artist_followers)
+                 for r in store.read().collect())
+    assert got == [("A", t1, t2, 1), ("A", t2, t3, 2), ("A", t3, None, 1), ("B", t2, None, 5)]
+    batch = catalogs.artist_attribute_history(first.unionByName(late))
+    assert sorted(tuple(r) for r in batch.collect()) == sorted(
+        tuple(r) for r in store.read().collect())
