@@ -109,7 +109,7 @@ def artist_attribute_history(artist_lookups: DataFrame) -> DataFrame:
     return attribute_versions(artist_observations(artist_lookups)).select(*HISTORY_COLUMNS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 # Independent statements of what the catalogues contain, over the landed tables registered
 # as views under their own names. Tests compare the Spark jobs with them.
 

@@ -31,7 +31,7 @@ def export_feeds(warehouse: Warehouse, out_dir: str) -> DataFrame:
     return read_csv(warehouse.spark, f"{out}/current_user_recently_played", schemas.SONGPLAYS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 # The play feed as it reads back from CSV: empty text becomes NULL.
 
 CSV_EXPORT_SQL = f"""WITH {FEEDS_CTE}

@@ -96,6 +96,44 @@ def top_tracks_feed(top_track_pages: DataFrame, audio: DataFrame, artists: DataF
                        audio, artists, schemas.TOP_TRACKS)
 
 
+def top_track_changes(top_track_pages: DataFrame,
+                      time_range: str = DEFAULT_RANGE) -> DataFrame:
+    """How each account's top tracks moved between its two newest lists for ``time_range``.
+
+    One row per account and track in either list, for accounts with at least two runs:
+    ``rank`` now (NULL if it dropped out), ``previous_rank`` (NULL if new), ``change`` =
+    previous_rank - rank (positive means it moved up) and ``status`` (``new``, ``up``,
+    ``down``, ``same`` or ``dropped``). A track listed twice takes its best rank. Runs are
+    numbered per account over the distinct fetch times only (a handful per account).
+    """
+    from pyspark.sql import Window
+
+    pages = _in_range(top_track_pages, time_range)
+    runs = (pages.select("user_id", "fetched_at").distinct()
+            .withColumn("_run", F.row_number().over(
+                Window.partitionBy("user_id").orderBy(F.desc("fetched_at"))))
+            .where(F.col("_run") <= 2))
+    with_two = runs.groupBy("user_id").agg(F.max("_run").alias("_runs")).where("_runs = 2")
+    listed = (distinct_pages(pages.join(runs, ["user_id", "fetched_at"], "left_semi"))
+              .transform(lambda p: unwrap_items(p, "body.items", ["user_id", "fetched_at"],
+                                                "track_rank"))
+              .where(F.col("item.id").isNotNull())
+              .join(runs, ["user_id", "fetched_at"])
+              .groupBy("user_id", "_run", F.col("item.id").alias("track_id"))
+              .agg(F.min("track_rank").alias("track_rank"))
+              .join(with_two.select("user_id"), "user_id", "left_semi"))
+    now = listed.where("_run = 1").select("user_id", "track_id", F.col("track_rank").alias("rank"))
+    before = listed.where("_run = 2").select("user_id", "track_id",
+                                             F.col("track_rank").alias("previous_rank"))
+    both = now.join(before, ["user_id", "track_id"], "full_outer")
+    change = F.col("previous_rank") - F.col("rank")
+    status = (F.when(F.col("previous_rank").isNull(), "new")
+              .when(F.col("rank").isNull(), "dropped")
+              .when(change > 0, "up").when(change < 0, "down").otherwise("same"))
+    return both.select("user_id", "track_id", "rank", "previous_rank",
+                       change.cast("int").alias("change"), status.alias("status"))
+
+
 def top_artists_feed(top_artist_pages: DataFrame, time_range: str = DEFAULT_RANGE) -> DataFrame:
     """One row per ranked artist of each account's newest list for ``time_range``.
 
@@ -159,7 +197,7 @@ def playlist_items_feed(playlist_pages: DataFrame, playlist_item_pages: DataFram
                        schemas.PLAYLIST_ITEMS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 # Independent statements of each feed over the landed tables registered as views under
 # their own names. Tests compare the Spark jobs with them.
 
@@ -334,3 +372,28 @@ TOP_TRACKS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM top_tracks"
 TOP_ARTISTS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM top_artists"
 PLAYLISTS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM playlists"
 PLAYLIST_ITEMS_FEED_SQL = f"WITH {FEEDS_CTE}\nSELECT * FROM playlist_items"
+
+TOP_TRACK_CHANGES_SQL = """
+WITH pages AS (SELECT DISTINCT * FROM top_track_pages
+               WHERE coalesce(time_range, 'long_term') = 'long_term'),
+runs AS (SELECT user_id, fetched_at,
+                row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC) AS run
+         FROM (SELECT DISTINCT user_id, fetched_at FROM pages)),
+listed AS (
+    SELECT p.user_id, r.run, g.item.id AS track_id,
+           min(CAST(coalesce(p.page_offset, 0) + g.pos AS INTEGER)) AS track_rank
+    FROM pages p JOIN runs r ON r.user_id = p.user_id AND r.fetched_at = p.fetched_at,
+         LATERAL (SELECT unnest(p.body.items) AS item,
+                         generate_subscripts(p.body.items, 1) AS pos) g
+    WHERE r.run <= 2 AND g.item.id IS NOT NULL
+      AND p.user_id IN (SELECT user_id FROM runs WHERE run = 2)
+    GROUP BY p.user_id, r.run, g.item.id
+),
+now AS (SELECT user_id, track_id, track_rank AS rank FROM listed WHERE run = 1),
+before AS (SELECT user_id, track_id, track_rank AS previous_rank FROM listed WHERE run = 2)
+SELECT coalesce(n.user_id, b.user_id) AS user_id, coalesce(n.track_id, b.track_id) AS track_id,
+       n.rank, b.previous_rank, CAST(b.previous_rank - n.rank AS INTEGER) AS change,
+       CASE WHEN b.previous_rank IS NULL THEN 'new' WHEN n.rank IS NULL THEN 'dropped'
+            WHEN b.previous_rank > n.rank THEN 'up' WHEN b.previous_rank < n.rank THEN 'down'
+            ELSE 'same' END AS status
+FROM now n FULL OUTER JOIN before b ON n.user_id = b.user_id AND n.track_id = b.track_id"""

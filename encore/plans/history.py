@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
+from encore.plans.catalogs import ARTIST_CATALOG_CTE
 from encore.operators.pages import has_primary_credit, unwrap_items
 
 HISTORY_VALUES = ["track_id", "album_id", "artist_id", "track_duration"]
@@ -71,6 +72,25 @@ def songplay_history(played_pages: DataFrame) -> DataFrame:
     return merge_plays(play_candidates(played_pages)).select(*HISTORY_COLUMNS)
 
 
+def genre_trends(history: DataFrame, artist_catalog: DataFrame) -> DataFrame:
+    """Plays per account, calendar month (UTC) and genre of the catalogued primary artist.
+
+    Plays are counted per account, month and artist first; the join then meets a per-artist
+    genre weight (a repeated genre counts again), as in the genre views.
+    """
+    from encore.plans.models import artist_genres
+
+    per_artist = (history
+                  .where(F.col("artist_id").isNotNull())
+                  .groupBy("user_id", F.trunc(F.to_date("played_utc"), "month").alias("month"),
+                           "artist_id")
+                  .agg(F.count(F.lit(1)).alias("_plays")))
+    return (per_artist
+            .join(artist_genres(artist_catalog), "artist_id")
+            .groupBy("user_id", "month", "artist_genre")
+            .agg(F.sum(F.col("_plays") * F.col("weight")).cast("bigint").alias("plays")))
+
+
 def daily_listening(history: DataFrame) -> DataFrame:
     """Plays, listening minutes and distinct tracks per account and UTC day.
 
@@ -148,7 +168,7 @@ def playlist_size_quantiles(playlists: DataFrame, accuracy: int = 10000) -> Data
                       for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 # Independent statements over the landed tables registered as views under their names.
 
 _PLAYED_UTC_SQL = """
@@ -215,3 +235,14 @@ WHERE rank <= 10"""
 APPROX_TRACK_LISTENERS_SQL = f"""WITH {HISTORY_CTE}
 SELECT track_id, count(DISTINCT user_id) AS listeners
 FROM songplay_history WHERE track_id IS NOT NULL GROUP BY track_id"""
+
+GENRE_TRENDS_SQL = f"""WITH {HISTORY_CTE}, {ARTIST_CATALOG_CTE}
+SELECT h.user_id, CAST(date_trunc('month', h.played_utc) AS DATE) AS month, g.artist_genre,
+       count(*) AS plays
+FROM songplay_history h
+JOIN artist_catalog c ON c.artist_id = h.artist_id,
+     LATERAL (SELECT unnest(
+         CASE WHEN c.artist_genre IS NULL THEN [] ELSE [c.artist_genre] END ||
+         CASE WHEN c.artist_genre_others IS NULL OR c.artist_genre_others = '' THEN []
+              ELSE string_split(c.artist_genre_others, ', ') END) AS artist_genre) g
+GROUP BY h.user_id, CAST(date_trunc('month', h.played_utc) AS DATE), g.artist_genre"""

@@ -158,7 +158,7 @@ def cap_feed(items: DataFrame, n: int = 100) -> DataFrame:
     return items.where(F.col("track_rank") <= n)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 # Independent statements of each answer over the landed tables registered as views under
 # their own names. Tests compare the Spark jobs with them.
 

@@ -184,7 +184,7 @@ def vw_top_artist_genres(fct: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 # Independent statements of each model over the landed tables registered as views under
 # their own names. Tests compare the Spark models with them.
 

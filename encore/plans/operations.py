@@ -168,7 +168,7 @@ def quarantine_report(landed: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 
 def _late_sql(table: str) -> str:
     keys = ", ".join(schemas.PAGE_KEYS[table])

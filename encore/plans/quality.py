@@ -149,7 +149,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
                    for kind, df in kinds])
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 # The declared checks as plain SQL over the models' common table expressions.
 
 def _not_null_sql() -> str:

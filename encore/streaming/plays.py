@@ -212,7 +212,7 @@ def stream_genre_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return genre_counts(store.artist_plays(), catalogs.artist_catalog(lookups))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- the results as DuckDB statements ---------------------------------------------
 
 def _stream_genre_counts_sql() -> str:
     from encore.plans.catalogs import ARTIST_CATALOG_CTE

@@ -62,6 +62,8 @@ CASES = {
     "late_landings": (jobs.late_landings, operations.LATE_LANDINGS_SQL),
     "unmatched_lookups": (jobs.unmatched_lookups, operations.UNMATCHED_LOOKUPS_SQL),
     "csv_export": (jobs.csv_export, exports.CSV_EXPORT_SQL),
+    "genre_trends": (jobs.genre_trends, history.GENRE_TRENDS_SQL),
+    "top_track_changes": (jobs.top_track_changes, feeds.TOP_TRACK_CHANGES_SQL),
     "stream_songplays": (plays.stream_songplays_job, history.SONGPLAY_HISTORY_SQL),
     "stream_genre_counts": (plays.stream_genre_counts_job, plays.STREAM_GENRE_COUNTS_SQL),
 }
