@@ -129,29 +129,26 @@ def vw_top_artist_genres(spark: SparkSession, root: str) -> DataFrame:
 
 # checks ----------------------------------------------------------------------------------
 
-def _checks(spark: SparkSession, root: str, checks) -> DataFrame:
-    work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
-    return run_checks(_w(spark, root), checks, work_dir)
-
-
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return _checks(spark, root, quality.check_not_null)
+    return quality.check_not_null(_w(spark, root).check_tables(quality.NOT_NULL))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return _checks(spark, root, quality.check_unique)
+    return quality.check_unique(_w(spark, root).check_tables(quality.UNIQUE))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return _checks(spark, root, quality.check_relationships)
+    return quality.check_relationships(_w(spark, root).check_tables(quality.RELATIONSHIPS))
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
-    return _checks(spark, root, quality.check_expression)
+    return quality.check_expression(_w(spark, root).check_tables(quality.EXPRESSIONS))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return _checks(spark, root, quality.quality_report)
+    """All 31 checks; their inputs are stored once under a folder of their own first."""
+    work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
+    return run_checks(_w(spark, root), quality.quality_report, work_dir)
 
 
 def csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -185,10 +185,13 @@ class Warehouse:
                       "ingest_playlist_items": "playlist_items"}
         return getattr(self, feed_names.get(name, name))
 
-    def check_tables(self) -> dict[str, DataFrame]:
-        """The tables the declared checks read, by name."""
-        names = {c[0] for c in quality.NOT_NULL + quality.UNIQUE + quality.EXPRESSIONS}
-        names |= {c[0] for c in quality.RELATIONSHIPS} | {c[2] for c in quality.RELATIONSHIPS}
+    def check_tables(self, declared=None) -> dict[str, DataFrame]:
+        """The tables the declared checks read (all four kinds unless given), by name."""
+        if declared is None:
+            declared = (quality.NOT_NULL + quality.UNIQUE + quality.EXPRESSIONS
+                        + quality.RELATIONSHIPS)
+        names = {c[0] for c in declared}
+        names |= {c[2] for c in declared if c in quality.RELATIONSHIPS}
         return {n: self.table(n) for n in sorted(names)}
 
     def quality_report(self) -> DataFrame:
