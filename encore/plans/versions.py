@@ -85,6 +85,7 @@ class ArtistHistoryStore:
         for staged, target, schema in [(f"{stage}/observations", self.log_path, _OBS_SCHEMA),
                                        (f"{stage}/versions", self.table_path, _SCHEMA)]:
             (self.spark.read.schema(schema).parquet(staged)
-             .hint("rebalance", "bucket")
+             .repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                                 "bucket", "artist_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(target))

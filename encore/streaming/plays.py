@@ -75,6 +75,9 @@ class PlayHistoryStore:
         fs, hpath = self._fs(path)
         fs.delete(hpath, True)
 
+    def _tasks(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     # --- reads ---------------------------------------------------------------------------
     def _read(self, path: str, schema: str) -> DataFrame:
         if self._exists(path):
@@ -129,10 +132,10 @@ class PlayHistoryStore:
             delta.write.mode("overwrite").parquet(f"{stage}/delta")
             self._mark(f"{stage}/_MERGED")
 
-        # Rebalanced by day: adaptive execution splits a large day over several tasks and
-        # packs small days together, so files stay near the advisory size.
+        # Range-partitioned by (day, account): each task writes a run of whole days, so a
+        # day gets few files, while a day too big for one task splits by account ranges.
         (self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{stage}/merged")
-         .hint("rebalance", "played_day")
+         .repartitionByRange(self._tasks(), "played_day", "user_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("played_day").parquet(self.history_path))
 
@@ -150,7 +153,7 @@ class PlayHistoryStore:
             self._mark(f"{stage}/_COUNTED")
 
         (self.spark.read.schema(_COUNTS_SCHEMA).parquet(f"{stage}/counts")
-         .hint("rebalance", "bucket")
+         .repartitionByRange(self._tasks(), "bucket", "user_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.counts_path))
 
