@@ -22,14 +22,14 @@ def previous_along(df: DataFrame, key: str, bucket: str, order: Sequence[str],
 
     ``bucket`` must be monotone in ``order`` (e.g. the day of the time column). With
     ``reverse=True`` the *next* row's value is returned instead. The first row of a key
-    gets NULL. Also adds nothing else: helper columns are dropped.
+    gets NULL. Only ``out`` is added.
     """
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     bucket_sort = F.col(bucket).desc() if reverse else F.col(bucket).asc()
     within = Window.partitionBy(key, bucket).orderBy(*sort)
     rows = (df.withColumn("_value", value)
             .withColumn(out, F.lag("_value").over(within))
-            .withColumn("_n", F.row_number().over(within)))
+            .withColumn("_first", F.row_number().over(within) == 1))
 
     ordering = F.struct(*[F.col(c) for c in order])
     edge = F.min_by("_value", ordering) if reverse else F.max_by("_value", ordering)
@@ -38,9 +38,8 @@ def previous_along(df: DataFrame, key: str, bucket: str, order: Sequence[str],
               .withColumn("_carry", F.lag("_edge").over(Window.partitionBy(key).orderBy(bucket_sort)))
               .drop("_edge"))
 
-    firsts = (rows.where(F.col("_n") == 1)
-              .join(across, [key, bucket], "left")
-              .withColumn(out, F.col("_carry"))
-              .drop("_carry"))
-    rest = rows.where(F.col("_n") > 1)
-    return firsts.unionByName(rest).drop("_value", "_n")
+    # One row per (key, bucket) on the right; the left is already partitioned by
+    # (key, bucket) from its window, so only the small side moves.
+    return (rows.join(across, [key, bucket], "left")
+            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
+            .drop("_value", "_first", "_carry"))

@@ -64,7 +64,7 @@ def artist_observations(artist_lookups: DataFrame) -> DataFrame:
                     F.col("a.popularity").alias("artist_popularity"),
                     F.col("a.followers.total").alias("artist_followers"),
                     F.col("a.genres").alias("genres"))
-            .dropDuplicates(["artist_id", "fetched_at", "pos"]))
+            .distinct())
 
 
 def attribute_versions(observations: DataFrame) -> DataFrame:
