@@ -48,3 +48,25 @@ def has_primary_credit(track: Column) -> Column:
     """True for a track with an id whose first credit has an id (the droppable rows fail)."""
     first_credit = F.get(track.getField("artists"), 0)
     return track.getField("id").isNotNull() & first_credit.getField("id").isNotNull()
+
+
+def flatten_select(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select dotted paths (``"track.album.name"``) under new names, in mapping order.
+
+    The caller-supplied map is the hook for adding or renaming flat columns of a feed.
+    """
+    return df.select(*[F.col(path).alias(name) for path, name in mapping.items()])
+
+
+def unfold_list_column(df: DataFrame, key: str, singular: str) -> DataFrame:
+    """Replace list column ``key`` by ``singular`` (first element) and ``singular_others``.
+
+    The rest is packed with ``", "`` (NULL when empty); a frame without ``key`` is
+    returned unchanged.
+    """
+    from encore.functions.columns import first_and_others
+
+    if key not in df.columns:
+        return df
+    first, others = first_and_others(F.col(key))
+    return df.withColumns({singular: first, f"{singular}_others": others}).drop(key)

@@ -21,3 +21,9 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     if k is not None:
         ranked = ranked.where(F.col(name) <= k)
     return ranked
+
+
+def sort_by_count(df: DataFrame, count: str = "count", key: str = "artist_genre",
+                  group: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Order rows by group, then commonest first, ties by key (a global sort; for output)."""
+    return df.orderBy(*group, F.desc(count), F.asc(key))

@@ -18,12 +18,25 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import columns as C
-from encore.operators.pages import has_primary_credit, newest_run, unwrap_items
+from encore.operators.pages import (flatten_select, has_primary_credit, newest_run,
+                                    unwrap_items)
 from encore.plans.catalogs import ARTIST_CATALOG_CTE, AUDIO_CATALOG_CTE
 from encore.sources.landed import distinct_pages
 
 DEFAULT_RANGE = "long_term"
 
+#: Playlist header columns: path in the unwrapped element row -> output name.
+PLAYLIST_COLUMNS = {
+    "user_id": "user_id",
+    "playlist_rank": "playlist_rank",
+    "item.id": "playlist_id",
+    "item.name": "playlist_name",
+    "item.tracks.total": "playlist_size",
+    "item.public": "playlist_is_public",
+    "item.collaborative": "playlist_is_collaborative",
+    "fetched_at": "fetched_at",
+}
+
 
 def track_columns(track: Column) -> dict[str, Column]:
     """Flat track, album and credit columns of a ``TRACK`` struct (text kept as is)."""
@@ -160,16 +173,7 @@ def playlists_feed(playlist_pages: DataFrame) -> DataFrame:
     """
     pages = distinct_pages(newest_run(playlist_pages))
     items = unwrap_items(pages, "body.items", ["user_id", "fetched_at"], "playlist_rank")
-    p = F.col("item")
-    return (items
-            .where(p.isNotNull())
-            .select("user_id", "playlist_rank",
-                    p.getField("id").alias("playlist_id"),
-                    p.getField("name").alias("playlist_name"),
-                    p.getField("tracks").getField("total").alias("playlist_size"),
-                    p.getField("public").alias("playlist_is_public"),
-                    p.getField("collaborative").alias("playlist_is_collaborative"),
-                    "fetched_at"))
+    return flatten_select(items.where(F.col("item").isNotNull()), PLAYLIST_COLUMNS)
 
 
 def listed_playlists(playlist_pages: DataFrame) -> DataFrame:

@@ -70,3 +70,16 @@ def test_genre_list_counts_split_secondary_genres(spark):
     df = spark.createDataFrame([("a, b", "c, d")], "g string, o string")
     got = df.select(C.genre_list(F.col("g"), F.col("o")).alias("r")).collect()[0]["r"]
     assert got == ["a, b", "c", "d"]
+
+
+def test_flatten_select_and_unfold(spark):
+    from encore.operators.pages import flatten_select, unfold_list_column
+
+    df = spark.createDataFrame([({"a": {"b": 1}}, ["x", "y", "z"])],
+                               "s struct<a: struct<b: int>>, genres array<string>")
+    assert flatten_select(df, {"s.a.b": "depth"}).collect()[0]["depth"] == 1
+    unfolded = unfold_list_column(df, "genres", "genre")
+    row = unfolded.collect()[0]
+    assert (row["genre"], row["genre_others"]) == ("x", "y, z")
+    assert "genres" not in unfolded.columns
+    assert unfold_list_column(df, "missing", "m").columns == df.columns

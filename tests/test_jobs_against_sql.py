@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import assert_matches_sql, duck
@@ -83,3 +85,14 @@ def test_job_matches_sql_on_smallest_sample(spark, data_dir, name):
     root = f"{data_dir}/sf0.001"
     job, sql = CASES[name]
     assert_matches_sql(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("name", ["ingest_songplays", "ingest_top_tracks", "ingest_playlists",
+                                  "ingest_playlist_items", "build_audio_catalog",
+                                  "unmatched_lookups", "late_landings", "quality_report"])
+def test_job_matches_sql_with_duplicated_pages(spark, data_dir, name):
+    root = f"{data_dir}/odd"
+    if not os.path.isdir(root):
+        pytest.skip("no odd-rows sample")
+    job, sql = CASES[name]
+    assert_matches_sql(job(spark, root), duck(root), sql)
