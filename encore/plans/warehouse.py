@@ -10,6 +10,7 @@ the checks and records the report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,15 @@ BUILD_ORDER = [
 ]
 
 
+#: Stored tables by dependency level; the tables of one level are written concurrently.
+STORE_LEVELS = [
+    ["audio_catalog", "artist_catalog"],
+    ["ingest_songplays", "ingest_top_tracks", "ingest_top_artists", "ingest_playlists",
+     "ingest_playlist_items"],
+    ["dim_tracks", "dim_artists", "dim_albums", "fct_songplays", "fct_top_tracks",
+     "fct_top_artists"],
+]
+
 #: One-row-per-id dimensions a build can add.
 CURRENT_DIMENSIONS = [("dim_tracks_latest", "table"), ("dim_artists_latest", "table"),
                       ("dim_albums_latest", "table")]
@@ -217,6 +227,11 @@ class Warehouse:
         spark = self.spark
         order = BUILD_ORDER + (CURRENT_DIMENSIONS if current_dimensions else [])
         built = _BuiltWarehouse(self, out_dir, STORED | {n for n, _ in CURRENT_DIMENSIONS})
+        levels = list(STORE_LEVELS)
+        if current_dimensions:
+            levels.append([n for n, _ in CURRENT_DIMENSIONS])
+        for level in levels:
+            built.store_concurrently(level)
         counts = []
         for name, kind in order:
             df = built.table(name)
@@ -251,6 +266,21 @@ class _BuiltWarehouse(Warehouse):
             return df
         return write_table(df, f"{self.out_dir}/{name}")
 
+    def store_concurrently(self, names: list[str]) -> None:
+        """Store independent tables (one dependency level) as concurrent Spark jobs.
+
+        Each job alone is often too small to use the whole cluster; submitting a level
+        together lets the scheduler fill it. Their inputs must already be stored.
+        """
+        wanted = [n for n in names if n in self.stored]
+        if len(wanted) <= 1:
+            for name in wanted:
+                self.table(name)
+            return
+        with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+            for future in [pool.submit(self.table, name) for name in wanted]:
+                future.result()
+
 
 #: What a check run stores: the inputs every check reads, not the projections over them.
 CHECK_INPUTS = {"audio_catalog", "artist_catalog", "ingest_songplays", "ingest_top_tracks",
@@ -267,6 +297,8 @@ def run_checks(warehouse: Warehouse, checks, work_dir: str) -> DataFrame:
     """
     spark = warehouse.spark
     built = _BuiltWarehouse(warehouse, work_dir, CHECK_INPUTS)
+    for level in STORE_LEVELS:
+        built.store_concurrently(level)
     report = checks(built.check_tables())
     result = spark.createDataFrame(report.collect(), report.schema)
     jvm = spark.sparkContext._jvm
