@@ -73,15 +73,15 @@ def attribute_versions(observations: DataFrame) -> DataFrame:
     A version starts at an artist's first observation and whenever popularity, follower
     count or the ordered genre list differs from the previous observation (NULL equals
     NULL). ``valid_to`` is the next version's ``valid_from``. Previous and next values are
-    found per artist and day (:func:`encore.operators.sequence.previous_along`), so an
+    found per artist and hour (:func:`encore.operators.sequence.previous_along`), so an
     artist looked up in every batch does not end up in one task. Keeps ``pos`` and the
     raw ``genres`` so versions can later be merged with new observations.
     """
-    obs = observations.withColumn("_day", F.to_date("fetched_at"))
+    obs = observations.withColumn("_hour", F.date_trunc("hour", "fetched_at"))
     state = F.struct("artist_popularity", "artist_followers", "genres")
-    with_prev = previous_along(obs, "artist_id", "_day", ["fetched_at", "pos"], state, "_prev")
+    with_prev = previous_along(obs, "artist_id", "_hour", ["fetched_at", "pos"], state, "_prev")
     versions = with_prev.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(state))
-    with_next = previous_along(versions, "artist_id", "_day", ["fetched_at", "pos"],
+    with_next = previous_along(versions, "artist_id", "_hour", ["fetched_at", "pos"],
                                F.col("fetched_at"), "valid_to", reverse=True)
     return with_next.select(
         "artist_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -119,52 +119,52 @@ def validate_pages(pages: DataFrame, table: str) -> DataFrame:
             .withColumn("quarantined", F.size("problems") > 0))
 
 
-def _with_context_rules(checked: DataFrame, table: str,
-                        landed: dict[str, DataFrame]) -> DataFrame:
-    """Add the rules that need more than the page itself.
+def quarantine_report(landed: dict[str, DataFrame]) -> DataFrame:
+    """The quarantined pages of all landed tables with their envelope and reasons.
+
+    One row per distinct quarantined page: ``table_name``, the envelope (``user_id``,
+    ``fetched_at``, ``landed_at``, ``page_offset``, ``time_range``, ``playlist_id``; NULL
+    where a table has no such column), ``problems`` (the broken rules) and ``copies`` (how
+    many times the page landed). Besides the per-page rules of :func:`validate_pages`:
 
-    * ``duplicate_copy`` - a later copy of a page that landed more than once (rows equal in
-      the page keys); the first landed copy stays valid. The window runs over the copies
-      of one page only.
+    * ``duplicate_copy`` - the page landed more than once; ingest keeps one copy.
     * ``unlisted_playlist`` - an entry page whose playlist no listing of the same account
       and run names.
+
+    Pages are counted per identity and rule set with a partial aggregation, so a page
+    copied very many times costs one row per task, not one group in one task.
     """
-    keys = schemas.PAGE_KEYS[table]
-    copies = Window.partitionBy(*keys).orderBy("landed_at")
-    extra = [F.when(F.row_number().over(copies) > 1, F.lit("duplicate_copy"))]
-    if table == "playlist_item_pages" and "playlist_pages" in landed:
+    frames = []
+    listings = None
+    if "playlist_pages" in landed:
         listings = (landed["playlist_pages"]
                     .select("user_id", "fetched_at",
                             F.explode("body.items.id").alias("playlist_id"))
                     .where(F.col("playlist_id").isNotNull())
                     .distinct()
                     .withColumn("_listed", F.lit(True)))
-        checked = checked.join(listings, ["user_id", "fetched_at", "playlist_id"], "left")
-        extra.append(F.when(F.col("_listed").isNull(), F.lit("unlisted_playlist")))
-    merged = F.filter(F.concat(F.col("problems"), F.array(*extra)), lambda x: x.isNotNull())
-    return (checked.withColumn("problems", merged)
-            .withColumn("quarantined", F.size("problems") > 0)
-            .drop("_listed"))
-
-
-def quarantine_report(landed: dict[str, DataFrame]) -> DataFrame:
-    """The quarantined pages of all landed tables with their envelope and reasons.
-
-    One row per quarantined page: ``table_name``, the envelope (``user_id``,
-    ``fetched_at``, ``landed_at``, ``page_offset``, ``time_range``, ``playlist_id``; NULL
-    where a table has no such column) and ``problems``, the broken rules.
-    """
-    frames = []
     for table, pages in landed.items():
         checked = validate_pages(pages.select(*schemas.names(schemas.LANDED[table])), table)
-        checked = _with_context_rules(checked, table, landed)
-        envelope = [F.col(c) if c in pages.columns else F.lit(None).cast(t)
-                    for c, t in [("user_id", "string"), ("page_offset", "int"),
-                                 ("time_range", "string"), ("playlist_id", "string")]]
-        frames.append(checked.where("quarantined").select(
-            F.lit(table).alias("table_name"), envelope[0].alias("user_id"),
-            "fetched_at", "landed_at", envelope[1].alias("page_offset"),
-            envelope[2].alias("time_range"), envelope[3].alias("playlist_id"), "problems"))
+        envelope = [c for c in ["user_id", "fetched_at", "landed_at", "page_offset",
+                                "time_range", "playlist_id"] if c in pages.columns]
+        counted = (checked.groupBy(*envelope, "problems")
+                   .agg(F.count(F.lit(1)).alias("copies")))
+        extra = [F.when(F.col("copies") > 1, F.lit("duplicate_copy"))]
+        if table == "playlist_item_pages" and listings is not None:
+            counted = counted.join(listings, ["user_id", "fetched_at", "playlist_id"], "left")
+            extra.append(F.when(F.col("_listed").isNull(), F.lit("unlisted_playlist")))
+        problems = F.filter(F.concat(F.col("problems"), F.array(*extra)),
+                            lambda x: x.isNotNull())
+        missing = {c: F.lit(None).cast(t) for c, t in
+                   [("user_id", "string"), ("page_offset", "int"), ("time_range", "string"),
+                    ("playlist_id", "string")] if c not in pages.columns}
+        frames.append(counted
+                      .withColumn("problems", problems)
+                      .where(F.size("problems") > 0)
+                      .withColumns(missing)
+                      .select(F.lit(table).alias("table_name"), "user_id", "fetched_at",
+                              "landed_at", "page_offset", "time_range", "playlist_id",
+                              "problems", "copies"))
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -112,17 +112,18 @@ def check_unique(tables: dict[str, DataFrame], declared=UNIQUE,
 def check_relationships(tables: dict[str, DataFrame], declared=RELATIONSHIPS) -> DataFrame:
     """One row per foreign key: fact rows whose non-NULL key has no dimension row.
 
-    The dimension's keys are made distinct first, so the anti-join probes a set, and a
-    key present in several dimension rows still matches once.
+    Both sides are reduced to one row per key before the anti-join (the fact side with
+    its row count), so a key held by a large share of the fact rows moves as one row per
+    task, and a key present in several dimension rows still matches once.
     """
     frames = []
     for fact, column, dim in declared:
         parents = tables[dim].select(column).where(F.col(column).isNotNull()).distinct()
         orphans = (tables[fact]
-                   .select(column)
                    .where(F.col(column).isNotNull())
+                   .groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
                    .join(parents, column, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("_n")))
+                   .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n")))
         frames.append(_row(orphans, fact, column, F.col("_n")))
     return _union(frames)
 

@@ -21,12 +21,13 @@ def test_quarantine_reasons(spark):
         plays.landed_at - (plays.user_id == "u2").cast("int") * dt.timedelta(hours=2))
     tops = P.top_artists(spark, [("u1", later, "forever", [P.artist("A", ["rock"])])])
     report = operations.quarantine_report({"played_pages": plays, "top_artist_pages": tops})
-    got = {(r.table_name, r.user_id, tuple(sorted(r.problems))) for r in report.collect()}
+    got = {(r.table_name, r.user_id, tuple(sorted(r.problems)), r.copies)
+           for r in report.collect()}
     assert got == {
-        ("played_pages", "u1", ("duplicate_copy",)),
+        ("played_pages", "u1", ("duplicate_copy",), 2),
         ("played_pages", "u2", ("landed_before_fetch", "negative_page_offset",
-                                "unparseable_played_at")),
-        ("top_artist_pages", "u1", ("unknown_time_range",)),
+                                "unparseable_played_at"), 1),
+        ("top_artist_pages", "u1", ("unknown_time_range",), 1),
     }
 
 
