@@ -48,3 +48,33 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert before == after
+
+
+@pytest.mark.parametrize("name", ["ingest_songplays", "vw_songplays_genres", "check_relationships",
+                                  "ingest_playlist_items", "songplay_history"])
+def test_results_hold_on_shuffle_joins_with_skew_splitting(spark, data_dir, name):
+    """Force the large-data plan: no broadcast, every partition counted as skewed."""
+    root = f"{data_dir}/sf0.01"
+    expected = rows(getattr(jobs, name)(spark, root))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = getattr(jobs, name)(spark, root)
+        got = rows(df)
+        plan = _plan(df)
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert got == expected
+    assert "BroadcastHashJoin" not in plan
