@@ -34,9 +34,8 @@ def previous_along(df: DataFrame, key: str, bucket: str, order: Sequence[str],
     ordering = F.struct(*[F.col(c) for c in order])
     edge = F.min_by("_value", ordering) if reverse else F.max_by("_value", ordering)
     edges = rows.groupBy(key, bucket).agg(edge.alias("_edge"))
-    across = (edges
-              .withColumn("_carry", F.lag("_edge").over(Window.partitionBy(key).orderBy(bucket_sort)))
-              .drop("_edge"))
+    by_bucket = Window.partitionBy(key).orderBy(bucket_sort)
+    across = edges.withColumn("_carry", F.lag("_edge").over(by_bucket)).drop("_edge")
 
     # One row per (key, bucket) on the right; the left is already partitioned by
     # (key, bucket) from its window, so only the small side moves.

@@ -171,12 +171,12 @@ def playlist_size_quantiles(playlists: DataFrame, accuracy: int = 10000) -> Data
 # --- the results as DuckDB statements ---------------------------------------------
 # Independent statements over the landed tables registered as views under their names.
 
-_PLAYED_UTC_SQL = """
-    try_cast(CASE WHEN regexp_extract(e.played_at, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})', 1) <> ''
-                  THEN regexp_extract(e.played_at, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})', 1)
-                       || ' ' ||
-                       regexp_extract(e.played_at, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})', 2)
-             END AS TIMESTAMP)
+_STAMP = "'^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})'"
+_PLAYED_UTC_SQL = f"""
+    try_cast(CASE WHEN regexp_extract(e.played_at, {_STAMP}, 1) <> ''
+                  THEN regexp_extract(e.played_at, {_STAMP}, 1) || ' ' ||
+                       regexp_extract(e.played_at, {_STAMP}, 2)
+             END AS TIMESTAMP)""" + """
     - to_minutes(CASE
         WHEN regexp_matches(e.played_at, '[+-]\\d{2}:?\\d{2}$') THEN
           (CASE WHEN substr(regexp_extract(e.played_at, '([+-])\\d{2}:?\\d{2}$', 1), 1, 1) = '-'

@@ -226,7 +226,8 @@ def genre_trends(spark: SparkSession, root: str) -> DataFrame:
     return history.genre_trends(songplay_history(spark, root), _w(spark, root).artist_catalog)
 
 
-def top_track_changes(spark: SparkSession, root: str, time_range: str = "long_term") -> DataFrame:
+def top_track_changes(spark: SparkSession, root: str,
+                      time_range: str = "long_term") -> DataFrame:
     from encore.plans.feeds import top_track_changes as changes
     return changes(_w(spark, root).landed("top_track_pages"), time_range)
 

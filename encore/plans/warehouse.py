@@ -89,26 +89,31 @@ class Warehouse:
     # catalogues
     @cached_property
     def audio_catalog(self) -> DataFrame:
-        return self._hold("audio_catalog", catalogs.audio_catalog(self.landed("audio_lookups")))
+        lookups = self.landed("audio_lookups")
+        return self._hold("audio_catalog", catalogs.audio_catalog(lookups))
 
     @cached_property
     def artist_catalog(self) -> DataFrame:
-        return self._hold("artist_catalog", catalogs.artist_catalog(self.landed("artist_lookups")))
+        lookups = self.landed("artist_lookups")
+        return self._hold("artist_catalog", catalogs.artist_catalog(lookups))
 
     # feeds
     @cached_property
     def songplays(self) -> DataFrame:
-        return self._hold("ingest_songplays", feeds.songplays_feed(self.landed("played_pages"), self.audio_catalog,
-                                    self.artist_catalog))
+        feed = feeds.songplays_feed(self.landed("played_pages"), self.audio_catalog,
+                                    self.artist_catalog)
+        return self._hold("ingest_songplays", feed)
 
     @cached_property
     def top_tracks(self) -> DataFrame:
-        return self._hold("ingest_top_tracks", feeds.top_tracks_feed(self.landed("top_track_pages"), self.audio_catalog,
-                                     self.artist_catalog, self.time_range))
+        feed = feeds.top_tracks_feed(self.landed("top_track_pages"), self.audio_catalog,
+                                     self.artist_catalog, self.time_range)
+        return self._hold("ingest_top_tracks", feed)
 
     @cached_property
     def top_artists(self) -> DataFrame:
-        return self._hold("ingest_top_artists", feeds.top_artists_feed(self.landed("top_artist_pages"), self.time_range))
+        feed = feeds.top_artists_feed(self.landed("top_artist_pages"), self.time_range)
+        return self._hold("ingest_top_artists", feed)
 
     @cached_property
     def playlists(self) -> DataFrame:
@@ -116,9 +121,10 @@ class Warehouse:
 
     @cached_property
     def playlist_items(self) -> DataFrame:
-        return self._hold("ingest_playlist_items", feeds.playlist_items_feed(self.landed("playlist_pages"),
+        feed = feeds.playlist_items_feed(self.landed("playlist_pages"),
                                          self.landed("playlist_item_pages"),
-                                         self.audio_catalog, self.artist_catalog))
+                                         self.audio_catalog, self.artist_catalog)
+        return self._hold("ingest_playlist_items", feed)
 
     # staging
     @property
@@ -140,7 +146,8 @@ class Warehouse:
 
     @cached_property
     def dim_artists(self) -> DataFrame:
-        return self._hold("dim_artists", models.dim_artists(self.stg_songplays, self.stg_top_tracks, self.stg_top_artists))
+        dim = models.dim_artists(self.stg_songplays, self.stg_top_tracks, self.stg_top_artists)
+        return self._hold("dim_artists", dim)
 
     @cached_property
     def dim_albums(self) -> DataFrame:
@@ -148,15 +155,18 @@ class Warehouse:
 
     @cached_property
     def dim_tracks_latest(self) -> DataFrame:
-        return self._hold("dim_tracks_latest", models.dim_tracks_latest(self.songplays, self.top_tracks))
+        dim = models.dim_tracks_latest(self.songplays, self.top_tracks)
+        return self._hold("dim_tracks_latest", dim)
 
     @cached_property
     def dim_artists_latest(self) -> DataFrame:
-        return self._hold("dim_artists_latest", models.dim_artists_latest(self.songplays, self.top_tracks, self.top_artists))
+        dim = models.dim_artists_latest(self.songplays, self.top_tracks, self.top_artists)
+        return self._hold("dim_artists_latest", dim)
 
     @cached_property
     def dim_albums_latest(self) -> DataFrame:
-        return self._hold("dim_albums_latest", models.dim_albums_latest(self.songplays, self.top_tracks))
+        dim = models.dim_albums_latest(self.songplays, self.top_tracks)
+        return self._hold("dim_albums_latest", dim)
 
     # facts
     @cached_property
@@ -245,7 +255,8 @@ class Warehouse:
             [(n, c, failed) for n, c in counts],
             "table_name string, row_count bigint, failed_checks bigint")
         if fail_on_check and failed:
-            raise QualityCheckFailed(f"{failed} quality checks failed; see {out_dir}/quality_report")
+            raise QualityCheckFailed(
+                f"{failed} quality checks failed; see {out_dir}/quality_report")
         return result
 
 
