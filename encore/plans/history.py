@@ -91,6 +91,24 @@ def genre_trends(history: DataFrame, artist_catalog: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("_plays") * F.col("weight")).cast("bigint").alias("plays")))
 
 
+def playlist_overlap_with_plays(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Per account with playlist entries: how many entries are tracks it has played.
+
+    ``entries`` counts the account's playlist entries (repeats count again),
+    ``played_entries`` those whose track appears in the account's merged play history,
+    ``share`` their ratio. The history is reduced to distinct (account, track) pairs
+    before the join, which is keyed by both, so a busy account spreads over many tasks.
+    """
+    played = (history.select("user_id", "track_id").distinct()
+              .withColumn("_played", F.lit(1)))
+    return (items.select("user_id", "track_id")
+            .join(played, ["user_id", "track_id"], "left")
+            .groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.count("_played").alias("played_entries"))
+            .withColumn("share", F.col("played_entries") / F.col("entries")))
+
+
 def daily_listening(history: DataFrame) -> DataFrame:
     """Plays, listening minutes and distinct tracks per account and UTC day.
 
@@ -246,3 +264,16 @@ JOIN artist_catalog c ON c.artist_id = h.artist_id,
          CASE WHEN c.artist_genre_others IS NULL OR c.artist_genre_others = '' THEN []
               ELSE string_split(c.artist_genre_others, ', ') END) AS artist_genre) g
 GROUP BY h.user_id, CAST(date_trunc('month', h.played_utc) AS DATE), g.artist_genre"""
+
+def _overlap_sql() -> str:
+    from encore.plans.feeds import FEEDS_CTE
+    return f"""WITH {FEEDS_CTE}, {HISTORY_CTE}
+SELECT i.user_id, count(*) AS entries, count(p.track_id) AS played_entries,
+       count(p.track_id) / count(*) AS share
+FROM playlist_items i
+LEFT JOIN (SELECT DISTINCT user_id, track_id FROM songplay_history) p
+  ON p.user_id = i.user_id AND p.track_id = i.track_id
+GROUP BY i.user_id"""
+
+
+PLAYLIST_OVERLAP_WITH_PLAYS_SQL = _overlap_sql()

@@ -232,6 +232,11 @@ def top_track_changes(spark: SparkSession, root: str,
     return changes(_w(spark, root).landed("top_track_pages"), time_range)
 
 
+def playlist_overlap_with_plays(spark: SparkSession, root: str) -> DataFrame:
+    return history.playlist_overlap_with_plays(_w(spark, root).playlist_items,
+                                               songplay_history(spark, root))
+
+
 def daily_listening(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_listening(songplay_history(spark, root))
 

@@ -66,6 +66,8 @@ CASES = {
     "csv_export": (jobs.csv_export, exports.CSV_EXPORT_SQL),
     "genre_trends": (jobs.genre_trends, history.GENRE_TRENDS_SQL),
     "top_track_changes": (jobs.top_track_changes, feeds.TOP_TRACK_CHANGES_SQL),
+    "playlist_overlap_with_plays": (jobs.playlist_overlap_with_plays,
+                                    history.PLAYLIST_OVERLAP_WITH_PLAYS_SQL),
     "stream_songplays": (plays.stream_songplays_job, history.SONGPLAY_HISTORY_SQL),
     "stream_genre_counts": (plays.stream_genre_counts_job, plays.STREAM_GENRE_COUNTS_SQL),
 }
