@@ -70,14 +70,20 @@ class Warehouse:
     """All tables derived from the landing area at ``root``.
 
     ``time_range`` selects the top-list range the top-track and top-artist feeds use.
+    ``resolve="latest"`` builds the three dimensions with one current row per id (the
+    newest feed row) instead of one row per distinct attribute combination, so a changed
+    follower count no longer duplicates an artist in the genre views.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 time_range: str = feeds.DEFAULT_RANGE):
+                 time_range: str = feeds.DEFAULT_RANGE, resolve: str = "distinct"):
+        if resolve not in ("distinct", "latest"):
+            raise ValueError("resolve must be 'distinct' or 'latest'")
         self.spark = spark
         self.root = root
         self.fmt = fmt
         self.time_range = time_range
+        self.resolve = resolve
 
     def _hold(self, name: str, df: DataFrame) -> DataFrame:
         """Hook for a built warehouse to store ``df`` as table ``name``."""
@@ -142,16 +148,24 @@ class Warehouse:
     # dimensions
     @cached_property
     def dim_tracks(self) -> DataFrame:
-        return self._hold("dim_tracks", models.dim_tracks(self.stg_songplays, self.stg_top_tracks))
+        if self.resolve == "latest":
+            return self._hold("dim_tracks", self.dim_tracks_latest.drop("fetched_at"))
+        dim = models.dim_tracks(self.stg_songplays, self.stg_top_tracks)
+        return self._hold("dim_tracks", dim)
 
     @cached_property
     def dim_artists(self) -> DataFrame:
+        if self.resolve == "latest":
+            return self._hold("dim_artists", self.dim_artists_latest.drop("fetched_at"))
         dim = models.dim_artists(self.stg_songplays, self.stg_top_tracks, self.stg_top_artists)
         return self._hold("dim_artists", dim)
 
     @cached_property
     def dim_albums(self) -> DataFrame:
-        return self._hold("dim_albums", models.dim_albums(self.stg_songplays, self.stg_top_tracks))
+        if self.resolve == "latest":
+            return self._hold("dim_albums", self.dim_albums_latest.drop("fetched_at"))
+        dim = models.dim_albums(self.stg_songplays, self.stg_top_tracks)
+        return self._hold("dim_albums", dim)
 
     @cached_property
     def dim_tracks_latest(self) -> DataFrame:
@@ -268,7 +282,8 @@ class _BuiltWarehouse(Warehouse):
     """
 
     def __init__(self, source: Warehouse, out_dir: str, stored: set[str] = STORED):
-        super().__init__(source.spark, source.root, source.fmt, source.time_range)
+        super().__init__(source.spark, source.root, source.fmt, source.time_range,
+                         source.resolve)
         self.out_dir = out_dir.rstrip("/")
         self.stored = stored
 

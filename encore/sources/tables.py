@@ -20,3 +20,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Replace a database table with ``df`` over JDBC (driver jar and credentials are the
+    caller's; ``numPartitions`` in ``properties`` bounds the concurrent connections)."""
+    df.write.mode("overwrite").jdbc(url, table, properties=properties)

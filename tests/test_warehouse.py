@@ -59,3 +59,16 @@ def test_csv_load_reads_the_original_layout(spark, scratch):
     assert [tuple(r) for r in got] == [
         ("u9", 1, "Song, with comma", True, 2019, "Album", 3.5),
         ("u9", 2, None, False, None, "multi\nline", None)]
+
+
+def test_latest_resolution_gives_one_row_per_id(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    w = Warehouse(spark, f"{data_dir}/sf0.001", resolve="latest")
+    for dim, key in [("dim_tracks", "track_id"), ("dim_artists", "artist_id"),
+                     ("dim_albums", "album_id")]:
+        df = getattr(w, dim)
+        assert df.groupBy(key).count().where(F.col("count") > 1).count() == 0
+    report = {(r.table_name, r.column_name, r.check_name): r.failures
+              for r in w.quality_report().collect()}
+    assert report[("dim_artists", "artist_id", "unique")] == 0
