@@ -277,3 +277,7 @@ GROUP BY i.user_id"""
 
 
 PLAYLIST_OVERLAP_WITH_PLAYS_SQL = _overlap_sql()
+
+APPROX_TOP_TRACKS_SQL = f"""WITH {HISTORY_CTE}
+SELECT track_id, count(*) AS plays FROM songplay_history
+GROUP BY track_id ORDER BY plays DESC, track_id LIMIT 100"""

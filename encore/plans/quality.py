@@ -191,6 +191,10 @@ def _checks_sql(body: str) -> str:
     return f"WITH {MODELS_CTE}\n{body}"
 
 
+#: Every declared check as ``(table_name, column_name, failures)`` rows, over the models.
+ALL_CHECKS_SQL_BODY = " UNION ALL ".join([_not_null_sql(), _unique_sql(),
+                                          _relationships_sql(), _expression_sql()])
+
 CHECK_NOT_NULL_SQL = _checks_sql(_not_null_sql())
 CHECK_UNIQUE_SQL = _checks_sql(_unique_sql())
 CHECK_RELATIONSHIPS_SQL = _checks_sql(_relationships_sql())

@@ -336,3 +336,24 @@ def run_checks(warehouse: Warehouse, checks, work_dir: str) -> DataFrame:
 def stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read a table that :meth:`Warehouse.refresh` stored."""
     return read_table(spark, f"{out_dir.rstrip('/')}/{name}")
+
+
+# --- the results as DuckDB statements ---------------------------------------------
+
+def _refresh_sql() -> str:
+    from encore.plans.models import MODELS_CTE
+    feed_views = {"ingest_songplays": "songplays", "ingest_top_tracks": "top_tracks",
+                  "ingest_top_artists": "top_artists", "ingest_playlists": "playlists",
+                  "ingest_playlist_items": "playlist_items"}
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {feed_views.get(name, name)}"
+        for name, _ in BUILD_ORDER)
+    return f"""WITH {MODELS_CTE},
+counts AS ({counts}),
+report AS ({quality.ALL_CHECKS_SQL_BODY})
+SELECT table_name, row_count,
+       (SELECT count(*) FROM report WHERE failures <> 0) AS failed_checks
+FROM counts"""
+
+
+REFRESH_WAREHOUSE_SQL = _refresh_sql()

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_matches_sql, duck
 from encore.plans import (catalogs, exports, feeds, history, insights, jobs, models,
-                          operations, quality)
+                          operations, quality, warehouse)
 from encore.streaming import plays
 
 CASES = {
@@ -66,6 +66,8 @@ CASES = {
     "csv_export": (jobs.csv_export, exports.CSV_EXPORT_SQL),
     "genre_trends": (jobs.genre_trends, history.GENRE_TRENDS_SQL),
     "top_track_changes": (jobs.top_track_changes, feeds.TOP_TRACK_CHANGES_SQL),
+    "approx_top_tracks": (jobs.approx_top_tracks, history.APPROX_TOP_TRACKS_SQL),
+    "refresh_warehouse": (jobs.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
     "playlist_overlap_with_plays": (jobs.playlist_overlap_with_plays,
                                     history.PLAYLIST_OVERLAP_WITH_PLAYS_SQL),
     "stream_songplays": (plays.stream_songplays_job, history.SONGPLAY_HISTORY_SQL),
