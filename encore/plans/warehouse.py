@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.plans import catalogs, feeds, models, quality
+from encore.plans import catalogs, feeds, models, operations, quality
 from encore.sources.landed import read_landed
 from encore.sources.tables import read_table, write_table
 
@@ -72,11 +72,14 @@ class Warehouse:
     ``time_range`` selects the top-list range the top-track and top-artist feeds use.
     ``resolve="latest"`` builds the three dimensions with one current row per id (the
     newest feed row) instead of one row per distinct attribute combination, so a changed
-    follower count no longer duplicates an artist in the genre views.
+    follower count no longer duplicates an artist in the genre views. ``validate=True``
+    leaves out pages that break a page rule (:func:`encore.plans.operations.validate_pages`)
+    before anything reads them.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 time_range: str = feeds.DEFAULT_RANGE, resolve: str = "distinct"):
+                 time_range: str = feeds.DEFAULT_RANGE, resolve: str = "distinct",
+                 validate: bool = False):
         if resolve not in ("distinct", "latest"):
             raise ValueError("resolve must be 'distinct' or 'latest'")
         self.spark = spark
@@ -84,13 +87,18 @@ class Warehouse:
         self.fmt = fmt
         self.time_range = time_range
         self.resolve = resolve
+        self.validate = validate
 
     def _hold(self, name: str, df: DataFrame) -> DataFrame:
         """Hook for a built warehouse to store ``df`` as table ``name``."""
         return df
 
     def landed(self, table: str) -> DataFrame:
-        return read_landed(self.spark, self.root, table, self.fmt)
+        pages = read_landed(self.spark, self.root, table, self.fmt)
+        if not self.validate:
+            return pages
+        checked = operations.validate_pages(pages, table)
+        return checked.where(~F.col("quarantined")).drop("problems", "quarantined")
 
     # catalogues
     @cached_property
@@ -283,7 +291,7 @@ class _BuiltWarehouse(Warehouse):
 
     def __init__(self, source: Warehouse, out_dir: str, stored: set[str] = STORED):
         super().__init__(source.spark, source.root, source.fmt, source.time_range,
-                         source.resolve)
+                         source.resolve, source.validate)
         self.out_dir = out_dir.rstrip("/")
         self.stored = stored
 

@@ -55,3 +55,19 @@ def test_late_landings_counts_distinct_pages(spark):
         "landed_at", (plays.user_id == "u2").cast("int") * dt.timedelta(days=3) + plays.landed_at)
     row = operations.late_landings({"played_pages": plays}).collect()[0]
     assert (row.pages, row.late_pages, row.max_delay_hours) == (2, 1, 72.0)
+
+
+def test_validated_warehouse_leaves_out_quarantined_pages(spark, scratch):
+    from encore.plans.warehouse import Warehouse
+
+    plays = P.played(spark, [
+        ("u1", P.T0, 0, [(P.track("t1", ["A"]), "2026-03-01T10:00:00Z")]),
+        ("u2", P.T0, -1, [(P.track("t2", ["A"]), "2026-03-01T10:00:00Z")]),  # bad offset
+    ])
+    plays.write.parquet(f"{scratch}/played_pages.parquet")
+    P.audio_lookups(spark, [(P.T0, ["t1"])]).write.parquet(f"{scratch}/audio_lookups.parquet")
+    P.artist_lookups(spark, [(P.T0, [P.artist("A", ["rock"])])]).write.parquet(
+        f"{scratch}/artist_lookups.parquet")
+    plain = {r.user_id for r in Warehouse(spark, scratch).songplays.collect()}
+    checked = {r.user_id for r in Warehouse(spark, scratch, validate=True).songplays.collect()}
+    assert (plain, checked) == ({"u1", "u2"}, {"u1"})
