@@ -28,120 +28,148 @@ def _w(spark: SparkSession, root: str) -> Warehouse:
 # catalogues ------------------------------------------------------------------------------
 
 def build_audio_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One current audio-feature row per track id from every landed audio lookup."""
     return _w(spark, root).audio_catalog
 
 
 def build_artist_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One current profile row per artist id from every landed artist lookup."""
     return _w(spark, root).artist_catalog
 
 
 def artist_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each artist's popularity, followers and genres over time."""
     return catalogs.artist_attribute_history(_w(spark, root).landed("artist_lookups"))
 
 
 # feeds -----------------------------------------------------------------------------------
 
 def ingest_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """One enriched row per play of each account's newest recent-plays response."""
     return _w(spark, root).songplays
 
 
 def ingest_top_tracks(spark: SparkSession, root: str, time_range: str = "long_term") -> DataFrame:
+    """One enriched row per ranked track of each account's newest list for a range."""
     return Warehouse(spark, root, time_range=time_range).top_tracks
 
 
 def ingest_top_artists(spark: SparkSession, root: str, time_range: str = "long_term") -> DataFrame:
+    """One row per ranked artist of each account's newest list for a range."""
     return Warehouse(spark, root, time_range=time_range).top_artists
 
 
 def ingest_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """One header row per playlist of each account's newest playlist listing."""
     return _w(spark, root).playlists
 
 
 def ingest_playlist_items(spark: SparkSession, root: str) -> DataFrame:
+    """One enriched row per entry of the playlists in each newest listing."""
     return _w(spark, root).playlist_items
 
 
 # models ----------------------------------------------------------------------------------
 
 def stg_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """The play feed without its fetch time, as the staging view of the warehouse."""
     return _w(spark, root).stg_songplays
 
 
 def stg_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The long-term top-track feed without its fetch time (staging view)."""
     return _w(spark, root).stg_top_tracks
 
 
 def stg_top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The long-term top-artist feed without its fetch time (staging view)."""
     return _w(spark, root).stg_top_artists
 
 
 def dim_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct track attribute rows from plays and top tracks."""
     return _w(spark, root).dim_tracks
 
 
 def dim_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct primary and top artist attribute rows."""
     return _w(spark, root).dim_artists
 
 
 def dim_albums(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct album attribute rows from plays and top tracks."""
     return _w(spark, root).dim_albums
 
 
 def dim_tracks_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per track id, from the newest feed row carrying it."""
     return _w(spark, root).dim_tracks_latest
 
 
 def dim_artists_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per artist id; top-artist rows win ties."""
     return _w(spark, root).dim_artists_latest
 
 
 def dim_albums_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per album id, from the newest feed row carrying it."""
     return _w(spark, root).dim_albums_latest
 
 
 def fct_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """One row per play with its time, keys and secondary credits."""
     return _w(spark, root).fct_songplays
 
 
 def fct_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ranked long-term top track with its keys."""
     return _w(spark, root).fct_top_tracks
 
 
 def fct_top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ranked long-term top artist with its key."""
     return _w(spark, root).fct_top_artists
 
 
 def vw_songplays_albums(spark: SparkSession, root: str) -> DataFrame:
+    """Each play widened with album and track attributes."""
     return _w(spark, root).vw_songplays_albums
 
 
 def vw_songplays_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per account and genre of the primary artist."""
     return _w(spark, root).vw_songplays_genres
 
 
 def vw_top_track_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Long-term top tracks per account and genre, unweighted by rank."""
     return _w(spark, root).vw_top_track_genres
 
 
 def vw_top_artist_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Long-term top artists per account and genre, unweighted by rank."""
     return _w(spark, root).vw_top_artist_genres
 
 
 # checks ----------------------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the declared not-null columns."""
     return quality.check_not_null(_w(spark, root).check_tables(quality.NOT_NULL))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the declared unique keys."""
     return quality.check_unique(_w(spark, root).check_tables(quality.UNIQUE))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose foreign key matches no dimension row."""
     return quality.check_relationships(_w(spark, root).check_tables(quality.RELATIONSHIPS))
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Rank rows that break the declared rank rules."""
     return quality.check_expression(_w(spark, root).check_tables(quality.EXPRESSIONS))
 
 
@@ -158,7 +186,7 @@ def csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 
 
 def refresh_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole warehouse under ``out_dir`` (default: ``<spark.checkpoint.dir>/warehouse``)."""
+    """Playlist entries cut to the first n of each playlist, as a fixed-size fetch would."""
     target = out_dir or f"{shared_dir(spark)}/warehouse"
     return _w(spark, root).refresh(target)
 
@@ -166,109 +194,133 @@ def refresh_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
 # playlist questions ------------------------------------------------------------------------
 
 def playlist_common_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per account, the k tracks with the most playlist entries."""
     return insights.playlist_common_tracks(_w(spark, root).playlist_items, k)
 
 
 def playlist_avg_length(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, the mean playlist length in tracks and in minutes."""
     w = _w(spark, root)
     return insights.playlist_avg_length(w.playlists, w.playlist_items)
 
 
 def playlist_top_genres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per account, the k genres with the most playlist entries."""
     return insights.playlist_top_genres(_w(spark, root).playlist_items, k)
 
 
 def playlist_top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per account, the k primary artists with the most playlist entries."""
     return insights.playlist_top_artists(_w(spark, root).playlist_items, k)
 
 
 def playlist_release_years(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, playlist entries per release year, ranked, with decade totals."""
     return insights.playlist_release_years(_w(spark, root).playlist_items)
 
 
 def playlist_top_keys(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Per account, the k most common musical keys among playlist entries."""
     return insights.playlist_top_keys(_w(spark, root).playlist_items, k)
 
 
 def playlist_avg_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, entries and mean track popularity of its playlists."""
     return insights.playlist_avg_popularity(_w(spark, root).playlist_items)
 
 
 def cap_feed(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """Playlist entries cut to the first n of each playlist, as a fixed-size fetch."""
     return insights.cap_feed(_w(spark, root).playlist_items, n)
 
 
 # listening profiles ------------------------------------------------------------------------
 
 def user_top_genres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per account, the k genres it plays most."""
     return insights.user_top_genres(_w(spark, root).vw_songplays_genres, k)
 
 
 def global_genre_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and accounts per genre over all accounts."""
     return insights.global_genre_counts(_w(spark, root).vw_songplays_genres)
 
 
 def audio_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, mean audio measures of the plays in its newest response."""
     return insights.audio_profile(_w(spark, root).songplays)
 
 
 def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's newest play track ids in lookup batches of 50."""
     return insights.lookup_requests(_w(spark, root).songplays)
 
 
 # play history ----------------------------------------------------------------------------
 
 def songplay_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed play response merged into one row per account and play instant."""
     return history.songplay_history(_w(spark, root).landed("played_pages"))
 
 
 def genre_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, month and genre, the plays in the merged history."""
     return history.genre_trends(songplay_history(spark, root), _w(spark, root).artist_catalog)
 
 
 def top_track_changes(spark: SparkSession, root: str,
                       time_range: str = "long_term") -> DataFrame:
+    """How each account's top tracks moved between its two newest lists."""
     from encore.plans.feeds import top_track_changes as changes
     return changes(_w(spark, root).landed("top_track_pages"), time_range)
 
 
 def playlist_overlap_with_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, how many playlist entries are tracks it has played."""
     return history.playlist_overlap_with_plays(_w(spark, root).playlist_items,
                                                songplay_history(spark, root))
 
 
 def daily_listening(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and UTC day: plays, listening minutes, distinct tracks."""
     return history.daily_listening(songplay_history(spark, root))
 
 
 def artist_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per primary artist: plays, distinct listeners, first and last play."""
     return history.artist_reach(songplay_history(spark, root))
 
 
 def user_most_played_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per account, the k tracks it played most often."""
     return history.user_most_played_tracks(songplay_history(spark, root), k)
 
 
 def approx_track_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct accounts that played each track (counted exactly)."""
     return history.track_listeners(songplay_history(spark, root))
 
 
 def approx_top_tracks(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most played tracks over all accounts, with play counts."""
     return history.top_tracks_overall(songplay_history(spark, root), k)
 
 
 def approx_playlist_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of reported playlist size."""
     return history.playlist_size_quantiles(_w(spark, root).playlists)
 
 
 # operations ------------------------------------------------------------------------------
 
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed table: pages, pages landed over a day late, worst delay."""
     w = _w(spark, root)
     return operations.late_landings({t: w.landed(t) for t in LANDED_TABLES})
 
 
 def unmatched_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Feed track and artist ids that no landed lookup covers yet."""
     w = _w(spark, root)
     return operations.unmatched_lookups(w.landed("played_pages"), w.landed("top_track_pages"),
                                         w.landed("playlist_item_pages"),
@@ -276,5 +328,6 @@ def unmatched_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_landed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Landed pages that break a rule, with the rules and number of copies."""
     w = _w(spark, root)
     return operations.quarantine_report({t: w.landed(t) for t in LANDED_TABLES})
