@@ -186,7 +186,7 @@ def csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 
 
 def refresh_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Playlist entries cut to the first n of each playlist, as a fixed-size fetch would."""
+    """Rebuild the whole warehouse under ``out_dir`` (default ``<checkpoint dir>/warehouse``)."""
     target = out_dir or f"{shared_dir(spark)}/warehouse"
     return _w(spark, root).refresh(target)
 
