@@ -62,7 +62,7 @@ def _typed(text: Column, kind: T.DataType) -> Column:
         return F.when(lowered == "true", True).when(lowered == "false", False)
     if isinstance(kind, (T.IntegerType, T.LongType)):
         whole = text.try_cast("double")
-        return F.when(whole == F.floor(whole), whole.cast(kind))
+        return F.when(whole == F.floor(whole), whole.try_cast(kind))
     return text.try_cast(kind)
 
 
