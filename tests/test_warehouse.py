@@ -72,3 +72,17 @@ def test_latest_resolution_gives_one_row_per_id(spark, data_dir):
     report = {(r.table_name, r.column_name, r.check_name): r.failures
               for r in w.quality_report().collect()}
     assert report[("dim_artists", "artist_id", "unique")] == 0
+
+
+def test_answers_over_a_stored_build(spark, data_dir, scratch):
+    from encore.plans import insights
+    from encore.plans.warehouse import StoredWarehouse
+
+    root = f"{data_dir}/sf0.001"
+    Warehouse(spark, root).refresh(scratch)
+    stored_w = StoredWarehouse(spark, scratch)
+    assert "Scan parquet" in stored_w.playlist_items._jdf.queryExecution().executedPlan() \
+        .toString()
+    assert rows(insights.playlist_top_genres(stored_w.playlist_items)) == rows(
+        jobs.playlist_top_genres(spark, root))
+    assert rows(stored_w.vw_songplays_genres) == rows(jobs.vw_songplays_genres(spark, root))
