@@ -117,28 +117,26 @@ def top_track_changes(top_track_pages: DataFrame,
     ``rank`` now (NULL if it dropped out), ``previous_rank`` (NULL if new), ``change`` =
     previous_rank - rank (positive means it moved up) and ``status`` (``new``, ``up``,
     ``down``, ``same`` or ``dropped``). A track listed twice takes its best rank. Runs are
-    numbered per account over the distinct fetch times only (a handful per account).
+    numbered per account over the distinct fetch times only (a handful per account); the
+    two lists meet in one aggregation per account and track, not in an outer join.
     """
     from pyspark.sql import Window
 
     pages = _in_range(top_track_pages, time_range)
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("fetched_at"))
     runs = (pages.select("user_id", "fetched_at").distinct()
-            .withColumn("_run", F.row_number().over(
-                Window.partitionBy("user_id").orderBy(F.desc("fetched_at"))))
-            .where(F.col("_run") <= 2))
-    with_two = runs.groupBy("user_id").agg(F.max("_run").alias("_runs")).where("_runs = 2")
-    listed = (distinct_pages(pages.join(runs, ["user_id", "fetched_at"], "left_semi"))
-              .transform(lambda p: unwrap_items(p, "body.items", ["user_id", "fetched_at"],
-                                                "track_rank"))
-              .where(F.col("item.id").isNotNull())
-              .join(runs, ["user_id", "fetched_at"])
-              .groupBy("user_id", "_run", F.col("item.id").alias("track_id"))
-              .agg(F.min("track_rank").alias("track_rank"))
-              .join(with_two.select("user_id"), "user_id", "left_semi"))
-    now = listed.where("_run = 1").select("user_id", "track_id", F.col("track_rank").alias("rank"))
-    before = listed.where("_run = 2").select("user_id", "track_id",
-                                             F.col("track_rank").alias("previous_rank"))
-    both = now.join(before, ["user_id", "track_id"], "full_outer")
+            .withColumn("_run", F.row_number().over(newest_first))
+            .where(F.col("_run") <= 2)
+            .withColumn("_runs", F.max("_run").over(Window.partitionBy("user_id")))
+            .where(F.col("_runs") == 2)
+            .drop("_runs"))
+    items = unwrap_items(distinct_pages(pages.join(runs, ["user_id", "fetched_at"])),
+                         "body.items", ["user_id", "_run"], "track_rank")
+    both = (items
+            .where(F.col("item.id").isNotNull())
+            .groupBy("user_id", F.col("item.id").alias("track_id"))
+            .agg(F.min(F.when(F.col("_run") == 1, F.col("track_rank"))).alias("rank"),
+                 F.min(F.when(F.col("_run") == 2, F.col("track_rank"))).alias("previous_rank")))
     change = F.col("previous_rank") - F.col("rank")
     status = (F.when(F.col("previous_rank").isNull(), "new")
               .when(F.col("rank").isNull(), "dropped")
