@@ -316,92 +316,55 @@ class _BuiltWarehouse(Warehouse):
                 future.result()
 
 
-#: What a check run stores: the inputs every check reads, not the projections over them.
-CHECK_INPUTS = {"audio_catalog", "artist_catalog", "ingest_songplays", "ingest_top_tracks",
-                "ingest_top_artists", "dim_tracks", "dim_artists", "dim_albums"}
-
-
-class StoredWarehouse(Warehouse):
-    """A warehouse that reads the tables a build stored under ``out_dir``.
-
-    Catalogues, feeds, dimensions and facts come from the stored Parquet tables (as
-    :meth:`Warehouse.refresh` left them); views and answers are computed over those, so
-    queries after a build do not re-derive anything from the landed pages.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(spark, out_dir)
-        self.out_dir = out_dir.rstrip("/")
-
-    def _stored(self, table: str) -> DataFrame:
-        return read_table(self.spark, f"{self.out_dir}/{table}")
-
-    @cached_property
-    def audio_catalog(self) -> DataFrame:
-        return self._stored("audio_catalog")
-
-    @cached_property
-    def artist_catalog(self) -> DataFrame:
-        return self._stored("artist_catalog")
-
-    @cached_property
-    def songplays(self) -> DataFrame:
-        return self._stored("ingest_songplays")
-
-    @cached_property
-    def top_tracks(self) -> DataFrame:
-        return self._stored("ingest_top_tracks")
-
-    @cached_property
-    def top_artists(self) -> DataFrame:
-        return self._stored("ingest_top_artists")
-
-    @cached_property
-    def playlists(self) -> DataFrame:
-        return self._stored("ingest_playlists")
-
-    @cached_property
-    def playlist_items(self) -> DataFrame:
-        return self._stored("ingest_playlist_items")
-
-    @cached_property
-    def dim_tracks(self) -> DataFrame:
-        return self._stored("dim_tracks")
-
-    @cached_property
-    def dim_artists(self) -> DataFrame:
-        return self._stored("dim_artists")
-
-    @cached_property
-    def dim_albums(self) -> DataFrame:
-        return self._stored("dim_albums")
-
-    @cached_property
-    def fct_songplays(self) -> DataFrame:
-        return self._stored("fct_songplays")
-
-    @cached_property
-    def fct_top_tracks(self) -> DataFrame:
-        return self._stored("fct_top_tracks")
-
-    @cached_property
-    def fct_top_artists(self) -> DataFrame:
-        return self._stored("fct_top_artists")
-
-
-def run_checks(warehouse: Warehouse, checks, work_dir: str) -> DataFrame:
+#: Stored inputs each checked table is derived from.
+CHECK_DEPENDS = {
+    "stg_songplays": {"ingest_songplays"},
+    "fct_songplays": {"ingest_songplays"},
+    "stg_top_tracks": {"ingest_top_tracks"},
+    "fct_top_tracks": {"ingest_top_tracks"},
+    "stg_top_artists": {"ingest_top_artists"},
+    "fct_top_artists": {"ingest_top_artists"},
+    "dim_tracks": {"dim_tracks", "ingest_songplays", "ingest_top_tracks"},
+    "dim_albums": {"dim_albums", "ingest_songplays", "ingest_top_tracks"},
+    "dim_artists": {"dim_artists", "ingest_songplays", "ingest_top_tracks",
+                    "ingest_top_artists"},
+    "vw_songplays_albums": {"ingest_songplays", "dim_tracks", "dim_albums",
+                            "ingest_top_tracks"},
+    "vw_songplays_genres": {"ingest_songplays", "dim_artists", "ingest_top_tracks",
+                            "ingest_top_artists"},
+    "vw_top_track_genres": {"ingest_top_tracks", "dim_artists", "ingest_songplays",
+                            "ingest_top_artists"},
+    "vw_top_artist_genres": {"ingest_top_artists", "dim_artists", "ingest_songplays",
+                             "ingest_top_tracks"},
+}
+
+
+def check_inputs(tables: set[str]) -> set[str]:
+    """The tables to store before checking ``tables`` (catalogues when a track feed is)."""
+    needed = set().union(*(CHECK_DEPENDS[t] for t in tables))
+    if needed & {"ingest_songplays", "ingest_top_tracks"}:
+        needed |= {"audio_catalog", "artist_catalog"}
+    return needed
+
+
+def run_checks(warehouse: Warehouse, checks, work_dir: str, declared=None) -> DataFrame:
     """Run ``checks`` (a function of the check tables, see :mod:`encore.plans.quality`).
 
-    The feeds and dimensions the checks read are stored once under ``work_dir`` (a folder
-    this call creates and removes), so the checks scan Parquet instead of re-deriving
-    nested pages per check. The report has one row per declared check (at most 31), so it
-    is collected and returned as a small local DataFrame.
+    The feeds and dimensions the ``declared`` checks (all by default) read are stored once
+    under ``work_dir`` (a folder this call creates and removes), so the checks scan Parquet
+    instead of re-deriving nested pages once per check. The report has one row per
+    declared check (at most 31), so it is collected and returned as a small local
+    DataFrame. Checks reading at most two tables derive each once anyway, so they run
+    directly over the lazy tables.
     """
     spark = warehouse.spark
-    built = _BuiltWarehouse(warehouse, work_dir, CHECK_INPUTS)
+    tables = set(warehouse.check_tables(declared))
+    if len(tables) <= 2:
+        return checks(warehouse.check_tables(declared))
+    built = _BuiltWarehouse(warehouse, work_dir, check_inputs(tables))
     for level in STORE_LEVELS:
         built.store_concurrently(level)
-    report = checks(built.check_tables())
+    report = checks(built.check_tables(declared))
     result = spark.createDataFrame(report.collect(), report.schema)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(work_dir)
