@@ -316,6 +316,74 @@ class _BuiltWarehouse(Warehouse):
                 future.result()
 
 
+class StoredWarehouse(Warehouse):
+    """A warehouse that reads the tables a build stored under ``out_dir``.
+
+    Catalogues, feeds, dimensions and facts come from the stored Parquet tables (as
+    :meth:`Warehouse.refresh` left them); views and answers are computed over those, so
+    queries after a build do not re-derive anything from the landed pages.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, out_dir)
+        self.out_dir = out_dir.rstrip("/")
+
+    def _stored(self, table: str) -> DataFrame:
+        return read_table(self.spark, f"{self.out_dir}/{table}")
+
+    @cached_property
+    def audio_catalog(self) -> DataFrame:
+        return self._stored("audio_catalog")
+
+    @cached_property
+    def artist_catalog(self) -> DataFrame:
+        return self._stored("artist_catalog")
+
+    @cached_property
+    def songplays(self) -> DataFrame:
+        return self._stored("ingest_songplays")
+
+    @cached_property
+    def top_tracks(self) -> DataFrame:
+        return self._stored("ingest_top_tracks")
+
+    @cached_property
+    def top_artists(self) -> DataFrame:
+        return self._stored("ingest_top_artists")
+
+    @cached_property
+    def playlists(self) -> DataFrame:
+        return self._stored("ingest_playlists")
+
+    @cached_property
+    def playlist_items(self) -> DataFrame:
+        return self._stored("ingest_playlist_items")
+
+    @cached_property
+    def dim_tracks(self) -> DataFrame:
+        return self._stored("dim_tracks")
+
+    @cached_property
+    def dim_artists(self) -> DataFrame:
+        return self._stored("dim_artists")
+
+    @cached_property
+    def dim_albums(self) -> DataFrame:
+        return self._stored("dim_albums")
+
+    @cached_property
+    def fct_songplays(self) -> DataFrame:
+        return self._stored("fct_songplays")
+
+    @cached_property
+    def fct_top_tracks(self) -> DataFrame:
+        return self._stored("fct_top_tracks")
+
+    @cached_property
+    def fct_top_artists(self) -> DataFrame:
+        return self._stored("fct_top_artists")
+
+
 #: Stored inputs each checked table is derived from.
 CHECK_DEPENDS = {
     "stg_songplays": {"ingest_songplays"},
