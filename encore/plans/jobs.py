@@ -153,29 +153,29 @@ def vw_top_artist_genres(spark: SparkSession, root: str) -> DataFrame:
 
 # checks ----------------------------------------------------------------------------------
 
-def _checks(spark: SparkSession, root: str, checks, declared) -> DataFrame:
+def _run_declared_checks(spark: SparkSession, root: str, checks, declared) -> DataFrame:
     work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
     return run_checks(_w(spark, root), lambda t: checks(t, declared), work_dir, declared)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the declared not-null columns."""
-    return _checks(spark, root, quality.check_not_null, quality.NOT_NULL)
+    return _run_declared_checks(spark, root, quality.check_not_null, quality.NOT_NULL)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values of the declared unique keys."""
-    return _checks(spark, root, quality.check_unique, quality.UNIQUE)
+    return _run_declared_checks(spark, root, quality.check_unique, quality.UNIQUE)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose foreign key matches no dimension row."""
-    return _checks(spark, root, quality.check_relationships, quality.RELATIONSHIPS)
+    return _run_declared_checks(spark, root, quality.check_relationships, quality.RELATIONSHIPS)
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
     """Rank rows that break the declared rank rules."""
-    return _checks(spark, root, quality.check_expression, quality.EXPRESSIONS)
+    return _run_declared_checks(spark, root, quality.check_expression, quality.EXPRESSIONS)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
