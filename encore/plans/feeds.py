@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import schemas
 from encore.functions import columns as C
@@ -109,6 +110,24 @@ def top_tracks_feed(top_track_pages: DataFrame, audio: DataFrame, artists: DataF
                        audio, artists, schemas.TOP_TRACKS)
 
 
+def top_tracks_all_ranges(top_track_pages: DataFrame, audio: DataFrame,
+                          artists: DataFrame) -> DataFrame:
+    """The top-track feed for every time range in one pass.
+
+    Like :func:`top_tracks_feed`, with the newest run taken per account *and range*, and a
+    ``time_range`` column after ``user_id`` (NULL ranges read as ``long_term``). One scan
+    and one set of shuffles serve all ranges instead of one per range.
+    """
+    ranged = top_track_pages.withColumn(
+        "time_range", F.coalesce(F.col("time_range"), F.lit(DEFAULT_RANGE)))
+    pages = distinct_pages(newest_run(ranged, ["user_id", "time_range"]))
+    schema = T.StructType([schemas.TOP_TRACKS["user_id"],
+                           T.StructField("time_range", T.StringType())]
+                          + [f for f in schemas.TOP_TRACKS.fields if f.name != "user_id"])
+    return _track_feed(pages, F.col("item"), "track_rank", {},
+                       ["user_id", "time_range", "fetched_at"], audio, artists, schema)
+
+
 def top_track_changes(top_track_pages: DataFrame,
                       time_range: str = DEFAULT_RANGE) -> DataFrame:
     """How each account's top tracks moved between its two newest lists for ``time_range``.
@@ -399,3 +418,29 @@ SELECT coalesce(n.user_id, b.user_id) AS user_id, coalesce(n.track_id, b.track_i
             WHEN b.previous_rank > n.rank THEN 'up' WHEN b.previous_rank < n.rank THEN 'down'
             ELSE 'same' END AS status
 FROM now n FULL OUTER JOIN before b ON n.user_id = b.user_id AND n.track_id = b.track_id"""
+
+TOP_TRACKS_ALL_RANGES_SQL = f"""WITH {AUDIO_CATALOG_CTE}, {ARTIST_CATALOG_CTE},
+ranged AS (SELECT * REPLACE (coalesce(time_range, 'long_term') AS time_range)
+           FROM top_track_pages),
+newest AS (
+    SELECT DISTINCT * FROM ranged p
+    WHERE fetched_at = (SELECT max(fetched_at) FROM ranged q
+                        WHERE q.user_id = p.user_id AND q.time_range = p.time_range)),
+items AS (
+    SELECT p.user_id, p.time_range, p.fetched_at,
+           CAST(coalesce(p.page_offset, 0) + g.pos AS INTEGER) AS track_rank, g.item
+    FROM newest p,
+         LATERAL (SELECT unnest(p.body.items) AS item,
+                         generate_subscripts(p.body.items, 1) AS pos) g
+),
+flat AS (
+    SELECT user_id, time_range, track_rank, {_track_sql("item")}, fetched_at
+    FROM items WHERE item.id IS NOT NULL AND item.artists[1].id IS NOT NULL
+)
+SELECT f.user_id, f.time_range, f.track_rank, f.track_id, f.track_name, f.track_duration,
+       f.track_is_explicit, f.track_popularity, f.album_id, f.album_name,
+       f.album_release_year, f.album_type, f.artist_name, f.artist_name_others,
+       f.artist_id, f.artist_id_others, {_ENRICHED_TAIL}, f.fetched_at
+FROM flat f
+LEFT JOIN audio_catalog c ON c.track_id = f.track_id
+LEFT JOIN artist_catalog r ON r.artist_id = f.artist_id"""

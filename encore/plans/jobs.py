@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import catalogs, history, insights, operations, quality
+from encore.plans import catalogs, feeds, history, insights, operations, quality
 from encore.plans.warehouse import Warehouse, run_checks
 from encore.session import shared_dir
 
@@ -54,6 +54,13 @@ def ingest_top_tracks(spark: SparkSession, root: str, time_range: str = "long_te
     return Warehouse(spark, root, time_range=time_range).top_tracks
 
 
+def ingest_top_tracks_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched top-track feed for all three time ranges, with a time_range column."""
+    w = _w(spark, root)
+    return feeds.top_tracks_all_ranges(w.landed("top_track_pages"), w.audio_catalog,
+                                       w.artist_catalog)
+
+
 def ingest_top_artists(spark: SparkSession, root: str, time_range: str = "long_term") -> DataFrame:
     """One row per ranked artist of each account's newest list for a range."""
     return Warehouse(spark, root, time_range=time_range).top_artists
@@ -276,8 +283,7 @@ def genre_trends(spark: SparkSession, root: str) -> DataFrame:
 def top_track_changes(spark: SparkSession, root: str,
                       time_range: str = "long_term") -> DataFrame:
     """How each account's top tracks moved between its two newest lists."""
-    from encore.plans.feeds import top_track_changes as changes
-    return changes(_w(spark, root).landed("top_track_pages"), time_range)
+    return feeds.top_track_changes(_w(spark, root).landed("top_track_pages"), time_range)
 
 
 def playlist_overlap_with_plays(spark: SparkSession, root: str) -> DataFrame:
