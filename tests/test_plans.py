@@ -78,3 +78,17 @@ def test_results_hold_on_shuffle_joins_with_skew_splitting(spark, data_dir, name
                 spark.conf.set(key, value)
     assert got == expected
     assert "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["ingest_songplays", "songplay_history", "daily_listening",
+                                  "late_landings", "artist_attribute_history", "genre_trends"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    root = f"{data_dir}/sf0.001"
+    in_utc = rows(getattr(jobs, name)(spark, root))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = rows(getattr(jobs, name)(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == elsewhere
