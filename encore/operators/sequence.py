@@ -42,3 +42,29 @@ def previous_along(df: DataFrame, key: str, bucket: str, order: Sequence[str],
     return (rows.join(across, [key, bucket], "left")
             .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
             .drop("_value", "_first", "_carry"))
+
+
+def fill_forward_along(df: DataFrame, key: str, bucket: str, order: Sequence[str],
+                       value: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of the same ``key`` at or before each row.
+
+    Within a (key, bucket) window the value is filled forward; rows before the bucket's
+    first non-NULL value take the last non-NULL value of the nearest earlier bucket that
+    has one, from a per-bucket aggregate and a window over buckets. ``bucket`` must be
+    monotone in ``order``.
+    """
+    sort = [F.col(c).asc() for c in order]
+    within = (Window.partitionBy(key, bucket).orderBy(*sort)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = df.withColumn(out, F.last(value, ignorenulls=True).over(within))
+    # One row per (key, bucket), also for buckets without a value (their _last is NULL).
+    newest_value = F.max(F.when(F.col(value).isNotNull(),
+                                F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+    lasts = df.groupBy(key, bucket).agg(newest_value.getField("_v").alias("_last"))
+    earlier = (Window.partitionBy(key).orderBy(bucket)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = lasts.select(key, bucket,
+                           F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    return (rows.join(carried, [key, bucket], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
+            .drop("_carry"))

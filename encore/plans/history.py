@@ -109,6 +109,36 @@ def playlist_overlap_with_plays(items: DataFrame, history: DataFrame) -> DataFra
             .withColumn("share", F.col("played_entries") / F.col("entries")))
 
 
+def listening_sessions(history: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Listening sessions per account: runs of plays with no gap over ``gap_minutes``.
+
+    A play starts a new session when more than ``gap_minutes`` passed since the account's
+    previous play. One row per session: ``session_start`` and ``session_end`` (first and
+    last play), ``plays`` and ``minutes`` (summed as whole milliseconds). The previous play
+    and the session each play belongs to are found per account and day, carrying values
+    across days with small per-day aggregates, so an account with a large share of all
+    plays never lands in one task.
+    """
+    from encore.operators.sequence import fill_forward_along, previous_along
+
+    plays = (history.select("user_id", "played_utc", "track_duration")
+             .withColumn("_day", F.to_date("played_utc")))
+    with_prev = previous_along(plays, "user_id", "_day", ["played_utc"],
+                               F.col("played_utc"), "_prev")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    starts = with_prev.withColumn(
+        "_start", F.when(F.col("_prev").isNull()
+                         | (F.col("played_utc") > F.col("_prev") + gap), F.col("played_utc")))
+    assigned = fill_forward_along(starts, "user_id", "_day", ["played_utc"], "_start",
+                                  "session_start")
+    ms = F.round(F.col("track_duration") * F.lit(60000)).cast("bigint")
+    return (assigned
+            .groupBy("user_id", "session_start")
+            .agg(F.max("played_utc").alias("session_end"),
+                 F.count(F.lit(1)).alias("plays"),
+                 (F.sum(ms) / F.lit(60000.0)).alias("minutes")))
+
+
 def daily_listening(history: DataFrame) -> DataFrame:
     """Plays, listening minutes and distinct tracks per account and UTC day.
 
@@ -281,3 +311,21 @@ PLAYLIST_OVERLAP_WITH_PLAYS_SQL = _overlap_sql()
 APPROX_TOP_TRACKS_SQL = f"""WITH {HISTORY_CTE}
 SELECT track_id, count(*) AS plays FROM songplay_history
 GROUP BY track_id ORDER BY plays DESC, track_id LIMIT 100"""
+
+LISTENING_SESSIONS_SQL = f"""WITH {HISTORY_CTE},
+marked AS (
+    SELECT *, CASE WHEN lag(played_utc) OVER w IS NULL
+                     OR played_utc > lag(played_utc) OVER w + INTERVAL 30 MINUTE
+                   THEN 1 ELSE 0 END AS is_start
+    FROM songplay_history
+    WINDOW w AS (PARTITION BY user_id ORDER BY played_utc)
+),
+numbered AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY played_utc
+                                  ROWS UNBOUNDED PRECEDING) AS session
+    FROM marked
+)
+SELECT user_id, min(played_utc) AS session_start, max(played_utc) AS session_end,
+       count(*) AS plays,
+       sum(CAST(round(track_duration * 60000) AS BIGINT)) / 60000.0 AS minutes
+FROM numbered GROUP BY user_id, session"""

@@ -292,6 +292,11 @@ def playlist_overlap_with_plays(spark: SparkSession, root: str) -> DataFrame:
                                                songplay_history(spark, root))
 
 
+def listening_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Per account, listening sessions (no gap over 30 minutes) with plays and minutes."""
+    return history.listening_sessions(songplay_history(spark, root), gap_minutes)
+
+
 def daily_listening(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day: plays, listening minutes, distinct tracks."""
     return history.daily_listening(songplay_history(spark, root))

@@ -47,3 +47,24 @@ def test_average_length_counts_empty_playlists_as_zero(spark):
     got = {r.user_id: (r.playlists, r.avg_tracks, r.avg_minutes)
            for r in insights.playlist_avg_length(playlists, items).collect()}
     assert got == {"u": (2, 7.0, 2.25), "v": (1, None, 0.0)}
+
+
+def test_listening_sessions_cross_midnight_and_split_on_gaps(spark):
+    import datetime as dt
+
+    from encore.plans import history
+
+    t = dt.datetime(2026, 1, 1, 23, 40)
+    minutes = [0, 30, 45, 76, 200]       # gaps: 30 (same), 15 (same), 31 (new), 124 (new)
+    plays = spark.createDataFrame(
+        [("u", t + dt.timedelta(minutes=m), 2.5) for m in minutes]
+        + [("v", t, None)],
+        "user_id string, played_utc timestamp_ntz, track_duration double")
+    got = sorted((r.user_id, r.session_start, r.session_end, r.plays, r.minutes)
+                 for r in history.listening_sessions(plays).collect())
+
+    def at(m):
+        return t + dt.timedelta(minutes=m)
+
+    assert got == [("u", at(0), at(45), 3, 7.5), ("u", at(76), at(76), 1, 2.5),
+                   ("u", at(200), at(200), 1, 2.5), ("v", t, t, 1, None)]

@@ -67,6 +67,7 @@ CASES = {
     "genre_trends": (jobs.genre_trends, history.GENRE_TRENDS_SQL),
     "top_track_changes": (jobs.top_track_changes, feeds.TOP_TRACK_CHANGES_SQL),
     "approx_top_tracks": (jobs.approx_top_tracks, history.APPROX_TOP_TRACKS_SQL),
+    "listening_sessions": (jobs.listening_sessions, history.LISTENING_SESSIONS_SQL),
     "ingest_top_tracks_ranges": (jobs.ingest_top_tracks_ranges, feeds.TOP_TRACKS_ALL_RANGES_SQL),
     "refresh_warehouse": (jobs.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
     "playlist_overlap_with_plays": (jobs.playlist_overlap_with_plays,
