@@ -92,3 +92,18 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert in_utc == elsewhere
+
+
+@pytest.mark.parametrize("name", ["vw_songplays_genres", "dim_artists", "playlist_avg_length",
+                                  "playlist_top_genres", "songplay_history", "artist_reach",
+                                  "artist_attribute_history", "build_artist_catalog",
+                                  "top_track_changes", "listening_sessions", "late_landings",
+                                  "unmatched_lookups", "genre_trends", "lookup_requests"])
+def test_pages_landed_twice_change_nothing(spark, data_dir, name):
+    import os
+
+    odd = f"{data_dir}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no sample with repeated pages")
+    job = getattr(jobs, name)
+    assert rows(job(spark, odd)) == rows(job(spark, f"{data_dir}/sf0.01"))
