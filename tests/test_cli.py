@@ -19,3 +19,10 @@ def test_run_writes_the_job_result(spark, data_dir, scratch):
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     assert "ingest_songplays" in capsys.readouterr().out
+
+
+def test_refresh_builds_the_warehouse(spark, data_dir, scratch, capsys):
+    root = f"{data_dir}/sf0.001"
+    assert main(["refresh", "--root", root, "--out", f"{scratch}/warehouse"], spark=spark) == 0
+    assert "dim_artists" in capsys.readouterr().out
+    assert spark.read.parquet(f"{scratch}/warehouse/quality_report").count() == 31
