@@ -146,8 +146,7 @@ def components(edges: DataFrame) -> DataFrame:
         return pairs.join(low, "a").withColumn("low", F.least("a", "low"))
 
     def state(frame: DataFrame) -> tuple:
-        return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 1024.0).cast(
-            "decimal(38,0)")).first())
+        return tuple(frame.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     now = stored(edges.where("member <> root").select(
         F.greatest("member", "root").alias("a"), F.least("member", "root").alias("b")).distinct(),
@@ -155,10 +154,9 @@ def components(edges: DataFrame) -> DataFrame:
     before = None
     while (after := state(now)) != before:
         before = after
-        both = stored(now.union(now.select("b", "a")), "edges")
-        now = stored(lowest(both).where("b > a").select(
-            F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "edges")
-        met = lowest(now)
+        both = now.union(now.select("b", "a"))
+        met = lowest(lowest(both).where("b > a").select(
+            F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         now = stored(met.select("a", F.col("low").alias("b")).union(
             met.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct(),
             "edges")
@@ -191,21 +189,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, depth:
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
         F.any_value("paths").alias("paths")), "members")
 
-    waiting = members.select("member", F.explode("paths").alias("path"))
-    leaves = None
-    for level in range(depth):
-        step = waiting.select("member", "path", F.get("path", F.lit(level)).alias("step"))
-        sizes = stored(step.groupBy("step").agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64("member")).alias("who")).where(
-            "size > 1"), "sizes")
-        met = stored(step.join(sizes, "step"), "buckets")
-        done = met if level == depth - 1 else met.where(F.col("size") <= SMALL_BUCKET)
-        # Buckets with the same members are one.
-        done = done.select("member", "size", F.xxhash64("size", "who").alias("bucket"))
-        leaves = done if leaves is None else leaves.union(done)
-        waiting = met.where(F.col("size") > SMALL_BUCKET)
-
-    wanted = leaves.groupBy("member").agg(F.collect_set(F.struct("bucket", "size")).alias("own"))
+    # All steps of all runs at once: a member's bucket in a run is the first one small enough.
+    steps = members.select("member", F.posexplode("paths").alias("run", "path")).select(
+        "member", "run", F.posexplode("path").alias("level", "step"))
+    sizes = stored(steps.groupBy("step").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("member")).alias("who")).where(
+        "size > 1"), "sizes")
+    ends = steps.join(sizes, "step").where(
+        (F.col("size") <= SMALL_BUCKET) | (F.col("level") == depth - 1))
+    # Buckets with the same members are one.
+    wanted = ends.groupBy("member").agg(F.collect_set(F.struct(
+        "run", "level", F.xxhash64("size", "who").alias("bucket"), "size")).alias("own"))
     wanted = wanted.join(members.select("member", "doc_id", "copies"), "member")
 
     def spread():
@@ -215,14 +209,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, depth:
                 return
             data = ngrams.astype(np.uint32)
             data = np.unique(data).tobytes()
-            buckets = [b["bucket"] for b in own]
-            for b in own:
-                blocks = -(-b["size"] // BLOCK) if b["size"] > SMALL_BUCKET else 1
+            ends = {}
+            for b in sorted(own, key=lambda b: b["level"]):
+                ends.setdefault(b["run"], (b["bucket"], b["size"]))
+            ends = {*ends.values()}
+            buckets = [bucket for bucket, _ in ends]
+            for bucket, size in ends:
+                blocks = -(-size // BLOCK) if size > SMALL_BUCKET else 1
                 side = known % blocks
                 for other in range(blocks):
                     pair = (min(side, other), max(side, other))
                     name = zlib.crc32(b"%d,%d" % pair) if blocks > 1 else 0
-                    yield (b["bucket"] ^ name, b["bucket"], side != other, side, known, copies,
+                    yield (bucket ^ name, bucket, side != other, side, known, copies,
                            buckets, data)
         return row
 
