@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 #: Separator used to pack the secondary values of a multi-valued attribute into one text.
 PACK_SEPARATOR = ", "
 
-_WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})"
-_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+#: Date, time and zone of a whole ISO-8601 text: an optional fraction, then Z, +HH, +HHMM or +HH:MM.
+_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.\d+)?(Z|[+-]\d{2}(?::?\d{2})?)?$"
 _RELEASE_DATE = r"^\d{4}(-\d{2}(-\d{2})?)?$"
 
 
@@ -61,11 +61,11 @@ def wall_clock(text: Column) -> Column:
     """The written date and time of an ISO-8601 text, fraction and zone dropped.
 
     ``2020-10-11T17:06:59.987Z`` and ``2020-10-11T17:06:59+02:00`` both give
-    ``2020-10-11 17:06:59``. Text without a valid date and time gives NULL. The result is
+    ``2020-10-11 17:06:59``. Text that is anything else, or goes on after it, gives NULL. The result is
     a ``timestamp_ntz`` and does not depend on the session time zone.
     """
-    date = F.regexp_extract(text, _WALL_CLOCK, 1)
-    time = F.regexp_extract(text, _WALL_CLOCK, 2)
+    date = F.regexp_extract(text, _INSTANT, 1)
+    time = F.regexp_extract(text, _INSTANT, 2)
     stamp = F.when(date != "", F.concat(date, F.lit(" "), time))
     return stamp.try_cast("timestamp_ntz")
 
@@ -73,14 +73,14 @@ def wall_clock(text: Column) -> Column:
 def utc_instant(text: Column) -> Column:
     """The instant of an ISO-8601 text in UTC, truncated to whole seconds.
 
-    A trailing ``Z`` or ``±HH:MM`` offset is applied; text without a zone is read as UTC.
+    A trailing ``Z``, ``±HH``, ``±HHMM`` or ``±HH:MM`` is applied; text without a zone is read as UTC.
     Returns ``timestamp_ntz`` (UTC wall clock), independent of the session time zone.
     """
-    zone = F.regexp_extract(text, _ZONE, 1)
+    zone = F.regexp_extract(text, _INSTANT, 3)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(zone, r"[^0-9]", "")
+    digits = F.rpad(F.regexp_replace(zone, r"[^0-9]", ""), 4, "0")
     offset_minutes = F.when(
-        F.length(digits) == 4,
+        F.length(zone) > 1,
         sign * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")),
     ).otherwise(F.lit(0))
     return F.timestamp_add("MINUTE", -offset_minutes, wall_clock(text))

@@ -1,5 +1,6 @@
 """Runnable jobs: each takes a Spark session and the landing-area folder and returns a
-DataFrame (lazily; an action or a sink runs it).
+DataFrame. Catalogues, feeds, dimensions and facts are stored first and can be queried by
+their names afterwards; other results are lazy.
 
 The landing area holds one folder or Parquet file per landed table
 (``played_pages``, ``top_track_pages``, ``top_artist_pages``, ``playlist_pages``,
@@ -16,146 +17,175 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.plans import catalogs, feeds, history, insights, operations, quality
 from encore.plans.warehouse import Warehouse, run_checks
 from encore.session import shared_dir
+from encore.sources.tables import keep_table
 
 LANDED_TABLES = ["played_pages", "top_track_pages", "top_artist_pages", "playlist_pages",
                  "playlist_item_pages", "audio_lookups", "artist_lookups"]
 
 
+class KeptWarehouse(Warehouse):
+    """A warehouse that stores the tables it derives and makes them queryable by name.
+
+    The catalogues are stored before feeds join them: adaptive execution can then split the
+    join at a track or artist that has very many rows. With ``only_catalogs`` the rest stays
+    lazy, for answers that read few columns of it.
+    """
+
+    only_catalogs = False
+
+    def _hold(self, name: str, df: DataFrame) -> DataFrame:
+        if self.only_catalogs and name not in ("audio_catalog", "artist_catalog"):
+            return df
+        return keep_table(df, self.root, name)
+
+
+class CatalogWarehouse(KeptWarehouse):
+    only_catalogs = True
+
+
 def _w(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` under ``name`` for SQL."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 # catalogues ------------------------------------------------------------------------------
 
 def build_audio_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One current audio-feature row per track id from every landed audio lookup."""
-    return _w(spark, root).audio_catalog
+    return KeptWarehouse(spark, root).audio_catalog
 
 
 def build_artist_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One current profile row per artist id from every landed artist lookup."""
-    return _w(spark, root).artist_catalog
+    return KeptWarehouse(spark, root).artist_catalog
 
 
 def artist_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each artist's popularity, followers and genres over time."""
-    return catalogs.artist_attribute_history(_w(spark, root).landed("artist_lookups"))
+    versions = catalogs.artist_attribute_history(_w(spark, root).landed("artist_lookups"))
+    return keep_table(versions, root, "artist_attribute_history")
 
 
 # feeds -----------------------------------------------------------------------------------
 
 def ingest_songplays(spark: SparkSession, root: str) -> DataFrame:
     """One enriched row per play of each account's newest recent-plays response."""
-    return _w(spark, root).songplays
+    return KeptWarehouse(spark, root).songplays
 
 
 def ingest_top_tracks(spark: SparkSession, root: str, time_range: str = "long_term") -> DataFrame:
     """One enriched row per ranked track of each account's newest list for a range."""
-    return Warehouse(spark, root, time_range=time_range).top_tracks
+    return KeptWarehouse(spark, root, time_range=time_range).top_tracks
 
 
 def ingest_top_tracks_ranges(spark: SparkSession, root: str) -> DataFrame:
     """The enriched top-track feed for all three time ranges, with a time_range column."""
-    w = _w(spark, root)
-    return feeds.top_tracks_all_ranges(w.landed("top_track_pages"), w.audio_catalog,
+    w = CatalogWarehouse(spark, root)
+    feed = feeds.top_tracks_all_ranges(w.landed("top_track_pages"), w.audio_catalog,
                                        w.artist_catalog)
+    return keep_table(feed, root, "ingest_top_tracks_ranges")
 
 
 def ingest_top_artists(spark: SparkSession, root: str, time_range: str = "long_term") -> DataFrame:
     """One row per ranked artist of each account's newest list for a range."""
-    return Warehouse(spark, root, time_range=time_range).top_artists
+    return KeptWarehouse(spark, root, time_range=time_range).top_artists
 
 
 def ingest_playlists(spark: SparkSession, root: str) -> DataFrame:
     """One header row per playlist of each account's newest playlist listing."""
-    return _w(spark, root).playlists
+    return KeptWarehouse(spark, root).playlists
 
 
 def ingest_playlist_items(spark: SparkSession, root: str) -> DataFrame:
     """One enriched row per entry of the playlists in each newest listing."""
-    return _w(spark, root).playlist_items
+    return KeptWarehouse(spark, root).playlist_items
 
 
 # models ----------------------------------------------------------------------------------
 
 def stg_songplays(spark: SparkSession, root: str) -> DataFrame:
     """The play feed without its fetch time, as the staging view of the warehouse."""
-    return _w(spark, root).stg_songplays
+    return _view(CatalogWarehouse(spark, root).stg_songplays, "stg_songplays")
 
 
 def stg_top_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The long-term top-track feed without its fetch time (staging view)."""
-    return _w(spark, root).stg_top_tracks
+    return _view(CatalogWarehouse(spark, root).stg_top_tracks, "stg_top_tracks")
 
 
 def stg_top_artists(spark: SparkSession, root: str) -> DataFrame:
     """The long-term top-artist feed without its fetch time (staging view)."""
-    return _w(spark, root).stg_top_artists
+    return _view(CatalogWarehouse(spark, root).stg_top_artists, "stg_top_artists")
 
 
 def dim_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Distinct track attribute rows from plays and top tracks."""
-    return _w(spark, root).dim_tracks
+    return KeptWarehouse(spark, root).dim_tracks
 
 
 def dim_artists(spark: SparkSession, root: str) -> DataFrame:
     """Distinct primary and top artist attribute rows."""
-    return _w(spark, root).dim_artists
+    return KeptWarehouse(spark, root).dim_artists
 
 
 def dim_albums(spark: SparkSession, root: str) -> DataFrame:
     """Distinct album attribute rows from plays and top tracks."""
-    return _w(spark, root).dim_albums
+    return KeptWarehouse(spark, root).dim_albums
 
 
 def dim_tracks_latest(spark: SparkSession, root: str) -> DataFrame:
     """One current row per track id, from the newest feed row carrying it."""
-    return _w(spark, root).dim_tracks_latest
+    return KeptWarehouse(spark, root).dim_tracks_latest
 
 
 def dim_artists_latest(spark: SparkSession, root: str) -> DataFrame:
     """One current row per artist id; top-artist rows win ties."""
-    return _w(spark, root).dim_artists_latest
+    return KeptWarehouse(spark, root).dim_artists_latest
 
 
 def dim_albums_latest(spark: SparkSession, root: str) -> DataFrame:
     """One current row per album id, from the newest feed row carrying it."""
-    return _w(spark, root).dim_albums_latest
+    return KeptWarehouse(spark, root).dim_albums_latest
 
 
 def fct_songplays(spark: SparkSession, root: str) -> DataFrame:
     """One row per play with its time, keys and secondary credits."""
-    return _w(spark, root).fct_songplays
+    return KeptWarehouse(spark, root).fct_songplays
 
 
 def fct_top_tracks(spark: SparkSession, root: str) -> DataFrame:
     """One row per ranked long-term top track with its keys."""
-    return _w(spark, root).fct_top_tracks
+    return KeptWarehouse(spark, root).fct_top_tracks
 
 
 def fct_top_artists(spark: SparkSession, root: str) -> DataFrame:
     """One row per ranked long-term top artist with its key."""
-    return _w(spark, root).fct_top_artists
+    return KeptWarehouse(spark, root).fct_top_artists
 
 
 def vw_songplays_albums(spark: SparkSession, root: str) -> DataFrame:
     """Each play widened with album and track attributes."""
-    return _w(spark, root).vw_songplays_albums
+    return _view(CatalogWarehouse(spark, root).vw_songplays_albums, "vw_songplays_albums")
 
 
 def vw_songplays_genres(spark: SparkSession, root: str) -> DataFrame:
     """Plays per account and genre of the primary artist."""
-    return _w(spark, root).vw_songplays_genres
+    return _view(CatalogWarehouse(spark, root).vw_songplays_genres, "vw_songplays_genres")
 
 
 def vw_top_track_genres(spark: SparkSession, root: str) -> DataFrame:
     """Long-term top tracks per account and genre, unweighted by rank."""
-    return _w(spark, root).vw_top_track_genres
+    return _view(CatalogWarehouse(spark, root).vw_top_track_genres, "vw_top_track_genres")
 
 
 def vw_top_artist_genres(spark: SparkSession, root: str) -> DataFrame:
     """Long-term top artists per account and genre, unweighted by rank."""
-    return _w(spark, root).vw_top_artist_genres
+    return _view(CatalogWarehouse(spark, root).vw_top_artist_genres, "vw_top_artist_genres")
 
 
 # checks ----------------------------------------------------------------------------------
@@ -188,18 +218,20 @@ def check_expression(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All 31 checks; their inputs are stored once under a folder of their own first."""
     work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
-    return run_checks(_w(spark, root), quality.quality_report, work_dir)
+    report = run_checks(_w(spark, root), quality.quality_report, work_dir)
+    return keep_table(report, root, "quality_report")
 
 
 def csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Export the five feeds as CSV (default: ``<spark.checkpoint.dir>/csv``); return plays."""
+    """Export the five feeds as CSV (default: a new shared folder); return plays."""
     from encore.plans.exports import export_feeds
-    return export_feeds(_w(spark, root), out_dir or f"{shared_dir(spark)}/csv")
+    return export_feeds(CatalogWarehouse(spark, root),
+                        out_dir or f"{shared_dir(spark)}/csv-{uuid.uuid4().hex}")
 
 
 def refresh_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole warehouse under ``out_dir`` (default ``<checkpoint dir>/warehouse``)."""
-    target = out_dir or f"{shared_dir(spark)}/warehouse"
+    """Rebuild the whole warehouse under ``out_dir`` (default: a new shared folder)."""
+    target = out_dir or f"{shared_dir(spark)}/warehouse-{uuid.uuid4().hex}"
     return _w(spark, root).refresh(target)
 
 
@@ -218,7 +250,7 @@ def playlist_avg_length(spark: SparkSession, root: str) -> DataFrame:
 
 def playlist_top_genres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per account, the k genres with the most playlist entries."""
-    return insights.playlist_top_genres(_w(spark, root).playlist_items, k)
+    return insights.playlist_top_genres(CatalogWarehouse(spark, root).playlist_items, k)
 
 
 def playlist_top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -233,7 +265,7 @@ def playlist_release_years(spark: SparkSession, root: str) -> DataFrame:
 
 def playlist_top_keys(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Per account, the k most common musical keys among playlist entries."""
-    return insights.playlist_top_keys(_w(spark, root).playlist_items, k)
+    return insights.playlist_top_keys(CatalogWarehouse(spark, root).playlist_items, k)
 
 
 def playlist_avg_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -243,24 +275,24 @@ def playlist_avg_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def cap_feed(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """Playlist entries cut to the first n of each playlist, as a fixed-size fetch."""
-    return insights.cap_feed(_w(spark, root).playlist_items, n)
+    return insights.cap_feed(CatalogWarehouse(spark, root).playlist_items, n)
 
 
 # listening profiles ------------------------------------------------------------------------
 
 def user_top_genres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per account, the k genres it plays most."""
-    return insights.user_top_genres(_w(spark, root).vw_songplays_genres, k)
+    return insights.user_top_genres(CatalogWarehouse(spark, root).vw_songplays_genres, k)
 
 
 def global_genre_counts(spark: SparkSession, root: str) -> DataFrame:
     """Plays and accounts per genre over all accounts."""
-    return insights.global_genre_counts(_w(spark, root).vw_songplays_genres)
+    return insights.global_genre_counts(CatalogWarehouse(spark, root).vw_songplays_genres)
 
 
 def audio_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per account, mean audio measures of the plays in its newest response."""
-    return insights.audio_profile(_w(spark, root).songplays)
+    return insights.audio_profile(CatalogWarehouse(spark, root).songplays)
 
 
 def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +309,7 @@ def songplay_history(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per account, month and genre, the plays in the merged history."""
-    return history.genre_trends(songplay_history(spark, root), _w(spark, root).artist_catalog)
+    return history.genre_trends(songplay_history(spark, root), CatalogWarehouse(spark, root).artist_catalog)
 
 
 def top_track_changes(spark: SparkSession, root: str,

@@ -20,6 +20,11 @@ PAGE_LIMITS = {"played_pages": 50, "top_track_pages": 50, "top_artist_pages": 50
                "artist_lookups": 50}
 
 
+#: Rules that a page may break and still be used: all its elements count, and one bad play
+#: time costs that play alone.
+WARNINGS = ["oversized_page", "unparseable_played_at"]
+
+
 def _delay_micros() -> Column:
     return F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
 
@@ -110,19 +115,20 @@ def _page_problems(pages: DataFrame, table: str) -> Column:
 def validate_pages(pages: DataFrame, table: str) -> DataFrame:
     """Every page of ``table`` with ``problems`` (rule names broken) and ``quarantined``.
 
-    A page is quarantined when it breaks any rule; it keeps all its columns, so valid
-    pages can go on to ingest with ``where(~quarantined)``.
+    A page is quarantined when it breaks a rule other than :data:`WARNINGS`; it keeps all
+    its columns, so usable pages can go on to ingest with ``where(~quarantined)``.
     """
     problems = _page_problems(pages, table)
     return (pages
             .withColumn("problems", problems)
-            .withColumn("quarantined", F.size("problems") > 0))
+            .withColumn("quarantined",
+                        F.size(F.array_except("problems", F.lit(WARNINGS))) > 0))
 
 
 def quarantine_report(landed: dict[str, DataFrame]) -> DataFrame:
-    """The quarantined pages of all landed tables with their envelope and reasons.
+    """The pages of all landed tables that break a rule, with their envelope and reasons.
 
-    One row per distinct quarantined page: ``table_name``, the envelope (``user_id``,
+    One row per distinct page: ``table_name``, the envelope (``user_id``,
     ``fetched_at``, ``landed_at``, ``page_offset``, ``time_range``, ``playlist_id``; NULL
     where a table has no such column), ``problems`` (the broken rules) and ``copies`` (how
     many times the page landed). Besides the per-page rules of :func:`validate_pages`:

@@ -8,9 +8,9 @@ logs - which appends new versions and closes the previous current one, and place
 lookup in time order - and replaces the touched buckets with dynamic partition overwrite.
 Versions of other artists in those buckets are carried over unchanged.
 
-An update is staged under ``staging/<run_id>`` and marked once staged, so repeating an
-update with the same ``run_id`` after a stop re-applies the same overwrite instead of
-merging twice.
+An update is staged under ``staging/<run_id>`` and recorded under ``committed`` once it is
+in the tables. One that stopped in between is completed before the next begins, and
+repeating a committed one changes nothing.
 """
 
 from __future__ import annotations
@@ -62,8 +62,16 @@ class ArtistHistoryStore:
         return self._stored().select(*HISTORY_COLUMNS)
 
     def update(self, artist_lookups: DataFrame, run_id: str) -> None:
-        """Merge newly landed artist lookups into the stored history."""
+        """Merge newly landed artist lookups into the stored history, once per ``run_id``."""
+        fs, staging = self._fs(f"{self.path}/staging")
+        for entry in fs.listStatus(staging) if fs.exists(staging) else []:
+            name = str(entry.getPath().getName())
+            if self._exists(f"{self.path}/staging/{name}/_STAGED") and not self._committed(name):
+                self._apply(name)
+        if self._committed(run_id):
+            return
         stage = f"{self.path}/staging/{run_id}"
+        made_here = not self._exists(stage)
         if not self._exists(f"{stage}/_STAGED"):
             new_obs = artist_observations(artist_lookups).withColumn("bucket", _bucket())
             buckets = [r[0] for r in new_obs.select("bucket").distinct().collect()]
@@ -80,8 +88,22 @@ class ArtistHistoryStore:
                 staged_log.join(touched, "artist_id", "left_semi").drop("bucket")
             ).withColumn("bucket", _bucket())
             kept.unionByName(rebuilt).write.mode("overwrite").parquet(f"{stage}/versions")
-            fs, hpath = self._fs(f"{stage}/_STAGED")
-            fs.create(hpath, True).close()
+            self._mark(f"{stage}/_STAGED")
+        self._apply(run_id)
+        if made_here:
+            fs, hpath = self._fs(stage)
+            fs.delete(hpath, True)
+
+    def _mark(self, path: str) -> None:
+        fs, hpath = self._fs(path)
+        fs.create(hpath, True).close()
+
+    def _committed(self, run_id: str) -> bool:
+        return self._exists(f"{self.path}/committed/{run_id}")
+
+    def _apply(self, run_id: str) -> None:
+        """Replace the touched buckets by the staged ones."""
+        stage = f"{self.path}/staging/{run_id}"
         for staged, target, schema in [(f"{stage}/observations", self.log_path, _OBS_SCHEMA),
                                        (f"{stage}/versions", self.table_path, _SCHEMA)]:
             (self.spark.read.schema(schema).parquet(staged)
@@ -89,3 +111,4 @@ class ArtistHistoryStore:
                                  "bucket", "artist_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(target))
+        self._mark(f"{self.path}/committed/{run_id}")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.session import shared_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table, read back.
@@ -18,6 +23,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def keep_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Store ``df`` as the table ``name`` of the landing area ``root`` and return it read back.
+
+    Each call writes a version folder of its own under the shared folder and then points the
+    session's view ``name`` at it, so results of earlier calls stay readable.
+    """
+    spark = df.sparkSession
+    area = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    path = f"{shared_dir(spark)}/tables/{area}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    kept.createOrReplaceTempView(name)
+    return kept
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -95,18 +95,33 @@ class PlayHistoryStore:
                 .select("user_id", "artist_id", "plays"))
 
     # --- one micro-batch -----------------------------------------------------------------
-    def upsert(self, pages: DataFrame, batch_id: int) -> None:
+    def _finish_staged(self) -> None:
+        """Complete what an earlier run staged before it stopped, before anything new."""
+        fs, staging = self._fs(self.staging_path)
+        if fs.exists(staging):
+            for entry in sorted(str(e.getPath().getName()) for e in fs.listStatus(staging)):
+                if (self._exists(f"{self.staging_path}/{entry}/_MERGED")
+                        and not self._exists(f"{self.path}/committed/{entry}")):
+                    self._apply(entry)
+
+    def upsert(self, pages: DataFrame, batch_id: int, source: str = "batch") -> None:
         """Merge a batch of landed recent-plays pages into the stored tables.
 
+        A batch is known by its ``source`` and number; once committed, a repeat does nothing.
         Steps: (1) stage the merged rows of the touched days and the change in plays per
         account and artist; (2) replace the touched day partitions of the history; (3)
-        stage the new counts of the touched account buckets; (4) replace those buckets.
-        Steps 1 and 3 are skipped when a replay finds them staged; 2 and 4 are
-        idempotent overwrites. The touched days and buckets are bounded lists (days of
-        the batch's plays, at most :data:`ACCOUNT_BUCKETS` buckets), used to prune the
-        reads of the stored tables to those partitions.
+        stage the new counts of the touched account buckets; (4) replace those buckets;
+        (5) record the batch as committed. A batch that stopped after step 1 is completed
+        from its staged rows before the next one begins, so staged days are never older than
+        the stored ones. The touched days and buckets are bounded lists (days of the batch's
+        plays, at most :data:`ACCOUNT_BUCKETS` buckets), used to prune the reads of the
+        stored tables to those partitions.
         """
-        stage = f"{self.staging_path}/batch-{batch_id}"
+        name = f"{source}-{batch_id}"
+        stage = f"{self.staging_path}/{name}"
+        self._finish_staged()
+        if self._exists(f"{self.path}/committed/{name}"):
+            return
         made_here = not self._exists(stage)
 
         if not self._exists(f"{stage}/_MERGED"):
@@ -131,7 +146,13 @@ class PlayHistoryStore:
                      .withColumn("bucket", _bucket("user_id")))
             delta.write.mode("overwrite").parquet(f"{stage}/delta")
             self._mark(f"{stage}/_MERGED")
+        self._apply(name)
+        if made_here:
+            self._remove(stage)
 
+    def _apply(self, name: str) -> None:
+        """Steps 2 to 5 of :meth:`upsert`; doing them again gives the same tables."""
+        stage = f"{self.staging_path}/{name}"
         # Range-partitioned by (day, account): each task writes a run of whole days, so a
         # day gets few files, while a day too big for one task splits by account ranges.
         (self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{stage}/merged")
@@ -156,9 +177,7 @@ class PlayHistoryStore:
          .repartitionByRange(self._tasks(), "bucket", "user_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.counts_path))
-
-        if made_here:
-            self._remove(stage)
+        self._mark(f"{self.path}/committed/{name}")
 
 
 def _state_dir(spark: SparkSession, root: str, name: str) -> str:
@@ -177,6 +196,8 @@ def stream_plays(spark: SparkSession, root: str, state_dir: str,
     """
     store = PlayHistoryStore(spark, f"{state_dir}/tables")
     reader = spark.readStream.schema(schemas.PLAYED_PAGES)
+    # By default Spark skips files a week older than the newest; a late page may be older.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A one-element glob: the file source then accepts a single landed file as well as a
@@ -185,7 +206,7 @@ def stream_plays(spark: SparkSession, root: str, state_dir: str,
     path = f"{parent}/{{{name}}}"
     pages = reader.json(path) if fmt == "json" else reader.format(fmt).load(path)
     writer = (pages.writeStream
-              .foreachBatch(lambda batch, batch_id: store.upsert(batch, batch_id))
+              .foreachBatch(lambda batch, batch_id: store.upsert(batch, batch_id, "stream"))
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), store

@@ -83,3 +83,11 @@ def test_flatten_select_and_unfold(spark):
     assert (row["genre"], row["genre_others"]) == ("x", "y, z")
     assert "genres" not in unfolded.columns
     assert unfold_list_column(df, "missing", "m").columns == df.columns
+
+
+def test_play_times_are_read_whole(spark):
+    texts = ["2026-01-01T10:00:00+02", "2026-01-01T10:00:00+0200", "2026-01-01T10:00:00.5+02:00",
+             "2026-01-01T08:00:00Z", "2026-01-01T10:00:00garbage"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        C.utc_instant(F.col("t")).cast("string").alias("at")).collect()
+    assert [r.at for r in found] == ["2026-01-01 08:00:00"] * 4 + [None]

@@ -71,3 +71,20 @@ def test_validated_warehouse_leaves_out_quarantined_pages(spark, scratch):
     plain = {r.user_id for r in Warehouse(spark, scratch).songplays.collect()}
     checked = {r.user_id for r in Warehouse(spark, scratch, validate=True).songplays.collect()}
     assert (plain, checked) == ({"u1", "u2"}, {"u1"})
+
+
+def test_validation_keeps_large_pages_and_good_plays_beside_a_bad_time(spark, scratch):
+    from encore.plans.warehouse import Warehouse
+
+    many = [(P.track(f"t{i}", ["A"]), f"2026-03-01T10:{i:02}:00Z") for i in range(51)]
+    P.played(spark, [
+        ("u1", P.T0, 0, many),
+        ("u2", P.T0, 0, [(P.track("t1", ["A"]), "not a time"),
+                         (P.track("t2", ["A"]), "2026-03-01T10:00:00Z")]),
+    ]).write.parquet(f"{scratch}/played_pages.parquet")
+    P.audio_lookups(spark, [(P.T0, ["t1"])]).write.parquet(f"{scratch}/audio_lookups.parquet")
+    P.artist_lookups(spark, [(P.T0, [P.artist("A", ["rock"])])]).write.parquet(
+        f"{scratch}/artist_lookups.parquet")
+    plays = Warehouse(spark, scratch, validate=True).songplays.collect()
+    assert sum(r.user_id == "u1" for r in plays) == 51
+    assert sorted(r.track_played_at is None for r in plays if r.user_id == "u2") == [False, True]

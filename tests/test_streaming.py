@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 
+import pages as P
 from conftest import duck, rows
 from encore import schemas
 from encore.plans import catalogs, history
@@ -57,3 +60,49 @@ def test_replayed_batch_is_not_counted_twice(spark, data_dir, scratch):
     assert rows(store.history()) == first_history
     assert rows(store.artist_plays()) == first_counts
     assert first_history == rows(history.songplay_history(pages))
+
+
+def test_a_file_older_than_those_already_read_is_still_merged(spark, scratch):
+    folder = f"{scratch}/played_pages.parquet"
+    play = lambda user: (user, P.T0, 0, [(P.track("t1", ["A"]), "2026-03-01T10:00:00Z")])
+    P.played(spark, [play("u1")]).coalesce(1).write.parquet(folder)
+    query, _ = plays.stream_plays(spark, scratch, f"{scratch}/state")
+    query.awaitTermination()
+    known = set(os.listdir(folder))
+    P.played(spark, [play("u2")]).coalesce(1).write.mode("append").parquet(folder)
+    for name in set(os.listdir(folder)) - known:
+        os.utime(f"{folder}/{name}", (time.time() - 10 * 86_400,) * 2)
+    query, store = plays.stream_plays(spark, scratch, f"{scratch}/state")
+    query.awaitTermination()
+    assert {r.user_id for r in store.history().collect()} == {"u1", "u2"}
+
+
+def test_a_stopped_batch_is_finished_and_numbers_of_other_sources_do_not_clash(
+        spark, scratch, monkeypatch):
+    page = lambda user: P.played(
+        spark, [(user, P.T0, 0, [(P.track("t1", ["A"]), "2026-03-01T10:00:00Z")])])
+    store = plays.PlayHistoryStore(spark, f"{scratch}/tables")
+
+    def stop(name):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_apply", stop)
+        try:
+            store.upsert(page("u1"), 0)
+        except RuntimeError:
+            pass
+    store.upsert(page("u2"), 0, source="other")
+    store.upsert(page("u1"), 0)
+    assert {r.user_id for r in store.history().collect()} == {"u1", "u2"}
+    assert [r.plays for r in store.artist_plays().collect()] == [1, 1]
+
+
+def test_repeating_an_old_artist_update_keeps_later_ones(spark, scratch):
+    from encore.plans.versions import ArtistHistoryStore
+
+    lookup = lambda name: P.artist_lookups(spark, [(P.T0, [P.artist(name, ["rock"])])])
+    store = ArtistHistoryStore(spark, scratch)
+    for run, name in [("run-1", "A"), ("run-2", "B"), ("run-1", "A")]:
+        store.update(lookup(name), run)
+    assert {r.artist_id for r in store.read().collect()} == {"A", "B"}
