@@ -5,7 +5,7 @@
     python -m encore refresh --root LANDING --out WAREHOUSE [--fail-on-check]
     python -m encore stream --root LANDING --state STATE_DIR [--once]
 
-``run`` writes the job's result as Parquet to ``--out`` (replacing it) or prints the first
+``run`` writes the job's result as Parquet to the new folder ``--out`` or prints the first
 ``--show`` rows. The session comes from :func:`encore.session.build_session`; pass Spark
 settings with ``spark-submit --conf`` as usual.
 """
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if args.command == "run":
         df = getattr(jobs, args.job)(spark, args.root)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(args.show, truncate=False)
     elif args.command == "refresh":

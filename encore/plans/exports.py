@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from encore import schemas
 from encore.plans.feeds import FEEDS_CTE
-from encore.plans.warehouse import Warehouse
+from encore.plans.warehouse import StoredWarehouse, Warehouse
 from encore.sources.csv import read_csv, write_csv
 
 #: Feed tables by the folder name they are exported under.
@@ -31,6 +31,16 @@ def export_feeds(warehouse: Warehouse, out_dir: str) -> DataFrame:
     return read_csv(warehouse.spark, f"{out}/current_user_recently_played", schemas.SONGPLAYS)
 
 
+def build_and_export(warehouse: Warehouse, build_dir: str, out_dir: str) -> DataFrame:
+    """Rebuild the warehouse under ``build_dir`` and export its feeds if all checks pass.
+
+    A failing check raises :class:`~encore.plans.warehouse.QualityCheckFailed`: its report is
+    stored, and nothing is exported.
+    """
+    warehouse.refresh(build_dir, fail_on_check=True)
+    return export_feeds(StoredWarehouse(warehouse.spark, build_dir), out_dir)
+
+
 # --- the results as DuckDB statements ---------------------------------------------
 # The play feed as it reads back from CSV: empty text becomes NULL.
 

@@ -13,6 +13,8 @@ artist id, with left joins: a missing lookup leaves NULLs and never adds or drop
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ from encore.sources.landed import distinct_pages
 
 DEFAULT_RANGE = "long_term"
 
+AUDIO_COLUMNS = [c for c in schemas.names(schemas.AUDIO_CATALOG)
+                 if c not in ("track_id", "fetched_at")]
+PROFILE_COLUMNS = ["artist_popularity", "artist_followers", "artist_genre", "artist_genre_others"]
+
 #: Playlist header columns: path in the unwrapped element row -> output name.
 PLAYLIST_COLUMNS = {
     "user_id": "user_id",
@@ -56,36 +62,38 @@ def track_columns(track: Column) -> dict[str, Column]:
     }
 
 
-def enrich(tracks: DataFrame, audio: DataFrame, artists: DataFrame,
+def enrich(tracks: DataFrame, audio: DataFrame | None, artists: DataFrame | None,
            schema) -> DataFrame:
     """Add audio measures by ``track_id`` and the primary artist's profile by ``artist_id``.
 
     Both are left joins on a key that is unique in the catalogue, so the feed keeps its
-    row count. The catalogues grow with the data and are not broadcast blindly; adaptive
-    execution broadcasts one only when its measured size is small, and otherwise splits
-    the skewed partitions of popular tracks and artists on the feed side.
+    row count; without a catalogue its columns are left out. The catalogues grow with the
+    data and are not broadcast blindly; adaptive execution broadcasts one only when its
+    measured size is small. Over stored catalogues it otherwise splits the skewed partitions
+    of popular tracks and artists on the feed side.
     """
-    audio_cols = audio.select("track_id", *[c for c in schemas.names(schemas.AUDIO_CATALOG)
-                                            if c.startswith("track_") and c != "track_id"])
-    profile_cols = artists.select("artist_id", "artist_popularity", "artist_followers",
-                                  "artist_genre", "artist_genre_others")
-    joined = (tracks
-              .join(audio_cols, "track_id", "left")
-              .join(profile_cols, "artist_id", "left"))
-    return joined.select(*schemas.names(schema))
+    if audio is not None:
+        tracks = tracks.join(audio.select("track_id", *AUDIO_COLUMNS), "track_id", "left")
+    if artists is not None:
+        tracks = tracks.join(artists.select("artist_id", *PROFILE_COLUMNS), "artist_id", "left")
+    return tracks.select(*[c for c in schemas.names(schema) if c in tracks.columns])
 
 
 def _track_feed(pages: DataFrame, track: Column, rank: str, extra: dict[str, Column],
-                keep: list[str], audio: DataFrame, artists: DataFrame, schema) -> DataFrame:
+                keep: list[str], audio: DataFrame | None, artists: DataFrame | None, schema,
+                columns: Iterable[str] | None = None) -> DataFrame:
+    """Rows of a track feed; with ``columns`` only those of them that tracks have."""
+    made = {n: c for n, c in track_columns(track).items()
+            if columns is None or n in {*columns, "track_id", "artist_id"}}
     items = unwrap_items(pages, "body.items", keep, rank)
     flat = (items
             .where(has_primary_credit(track))
-            .select(*keep, rank, *[c.alias(n) for n, c in track_columns(track).items()],
-                    *[c.alias(n) for n, c in extra.items()]))
+            .select(*keep, rank, *[c.alias(n) for n, c in (made | extra).items()]))
     return enrich(flat, audio, artists, schema)
 
 
-def songplays_feed(played_pages: DataFrame, audio: DataFrame, artists: DataFrame) -> DataFrame:
+def songplays_feed(played_pages: DataFrame, audio: DataFrame | None, artists: DataFrame | None,
+                   columns: Iterable[str] | None = None) -> DataFrame:
     """One enriched row per play of each account's newest recent-plays response.
 
     Tracks without an id or without a primary credit id are dropped after ranking, so
@@ -95,19 +103,20 @@ def songplays_feed(played_pages: DataFrame, audio: DataFrame, artists: DataFrame
     item = F.col("item")
     return _track_feed(pages, item.getField("track"), "songplays_id",
                        {"track_played_at": C.wall_clock(item.getField("played_at"))},
-                       ["user_id", "fetched_at"], audio, artists, schemas.SONGPLAYS)
+                       ["user_id", "fetched_at"], audio, artists, schemas.SONGPLAYS, columns)
 
 
 def _in_range(pages: DataFrame, time_range: str) -> DataFrame:
     return pages.where(F.coalesce(F.col("time_range"), F.lit(DEFAULT_RANGE)) == time_range)
 
 
-def top_tracks_feed(top_track_pages: DataFrame, audio: DataFrame, artists: DataFrame,
-                    time_range: str = DEFAULT_RANGE) -> DataFrame:
+def top_tracks_feed(top_track_pages: DataFrame, audio: DataFrame | None,
+                    artists: DataFrame | None, time_range: str = DEFAULT_RANGE,
+                    columns: Iterable[str] | None = None) -> DataFrame:
     """One enriched row per ranked track of each account's newest list for ``time_range``."""
     pages = distinct_pages(newest_run(_in_range(top_track_pages, time_range)))
     return _track_feed(pages, F.col("item"), "track_rank", {}, ["user_id", "fetched_at"],
-                       audio, artists, schemas.TOP_TRACKS)
+                       audio, artists, schemas.TOP_TRACKS, columns)
 
 
 def top_tracks_all_ranges(top_track_pages: DataFrame, audio: DataFrame,
@@ -203,7 +212,8 @@ def listed_playlists(playlist_pages: DataFrame) -> DataFrame:
 
 
 def playlist_items_feed(playlist_pages: DataFrame, playlist_item_pages: DataFrame,
-                        audio: DataFrame, artists: DataFrame) -> DataFrame:
+                        audio: DataFrame | None, artists: DataFrame | None,
+                        columns: Iterable[str] | None = None) -> DataFrame:
     """One enriched row per entry of the playlists in each account's newest listing.
 
     Entry pages must come from the same run as the listing (equal ``fetched_at``) and
@@ -215,7 +225,7 @@ def playlist_items_feed(playlist_pages: DataFrame, playlist_item_pages: DataFram
         playlist_item_pages.join(listed, ["user_id", "fetched_at", "playlist_id"], "left_semi"))
     return _track_feed(pages, F.col("item").getField("track"), "track_rank", {},
                        ["user_id", "fetched_at", "playlist_id"], audio, artists,
-                       schemas.PLAYLIST_ITEMS)
+                       schemas.PLAYLIST_ITEMS, columns)
 
 
 # --- the results as DuckDB statements ---------------------------------------------

@@ -14,6 +14,7 @@ from encore.functions import columns as C
 from encore.plans.catalogs import ARTIST_CATALOG_CTE
 from encore.operators.pages import has_primary_credit, unwrap_items
 
+#: What the history keeps of the played track.
 HISTORY_VALUES = ["track_id", "album_id", "artist_id", "track_duration"]
 HISTORY_COLUMNS = ["user_id", "played_utc"] + HISTORY_VALUES + ["first_fetched_at",
                                                                 "last_fetched_at"]

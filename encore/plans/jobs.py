@@ -191,8 +191,7 @@ def vw_top_artist_genres(spark: SparkSession, root: str) -> DataFrame:
 # checks ----------------------------------------------------------------------------------
 
 def _run_declared_checks(spark: SparkSession, root: str, checks, declared) -> DataFrame:
-    work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
-    return run_checks(_w(spark, root), lambda t: checks(t, declared), work_dir, declared)
+    return run_checks(_w(spark, root), lambda t: checks(t, declared), declared)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -217,9 +216,7 @@ def check_expression(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All 31 checks; their inputs are stored once under a folder of their own first."""
-    work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
-    report = run_checks(_w(spark, root), quality.quality_report, work_dir)
-    return keep_table(report, root, "quality_report")
+    return keep_table(run_checks(_w(spark, root), quality.quality_report), root, "quality_report")
 
 
 def csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -239,38 +236,45 @@ def refresh_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
 
 def playlist_common_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per account, the k tracks with the most playlist entries."""
-    return insights.playlist_common_tracks(_w(spark, root).playlist_items, k)
+    return insights.playlist_common_tracks(_w(spark, root).part(
+        "playlist_items", ["user_id", "playlist_id", "track_id", "track_name"]), k)
 
 
 def playlist_avg_length(spark: SparkSession, root: str) -> DataFrame:
     """Per account, the mean playlist length in tracks and in minutes."""
     w = _w(spark, root)
-    return insights.playlist_avg_length(w.playlists, w.playlist_items)
+    return insights.playlist_avg_length(w.playlists, w.part(
+        "playlist_items", ["user_id", "playlist_id", "track_duration"]))
 
 
 def playlist_top_genres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per account, the k genres with the most playlist entries."""
-    return insights.playlist_top_genres(CatalogWarehouse(spark, root).playlist_items, k)
+    return insights.playlist_top_genres(CatalogWarehouse(spark, root).part(
+        "playlist_items", ["user_id", "artist_genre", "artist_genre_others"]), k)
 
 
 def playlist_top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per account, the k primary artists with the most playlist entries."""
-    return insights.playlist_top_artists(_w(spark, root).playlist_items, k)
+    return insights.playlist_top_artists(_w(spark, root).part(
+        "playlist_items", ["user_id", "artist_id", "artist_name"]), k)
 
 
 def playlist_release_years(spark: SparkSession, root: str) -> DataFrame:
     """Per account, playlist entries per release year, ranked, with decade totals."""
-    return insights.playlist_release_years(_w(spark, root).playlist_items)
+    return insights.playlist_release_years(_w(spark, root).part(
+        "playlist_items", ["user_id", "album_release_year"]))
 
 
 def playlist_top_keys(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Per account, the k most common musical keys among playlist entries."""
-    return insights.playlist_top_keys(CatalogWarehouse(spark, root).playlist_items, k)
+    return insights.playlist_top_keys(CatalogWarehouse(spark, root).part(
+        "playlist_items", ["user_id", "track_key"]), k)
 
 
 def playlist_avg_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Per account, entries and mean track popularity of its playlists."""
-    return insights.playlist_avg_popularity(_w(spark, root).playlist_items)
+    return insights.playlist_avg_popularity(_w(spark, root).part(
+        "playlist_items", ["user_id", "track_popularity"]))
 
 
 def cap_feed(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -292,66 +296,75 @@ def global_genre_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def audio_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per account, mean audio measures of the plays in its newest response."""
-    return insights.audio_profile(CatalogWarehouse(spark, root).songplays)
+    return insights.audio_profile(CatalogWarehouse(spark, root).part(
+        "songplays", ["user_id", *feeds.AUDIO_COLUMNS]))
 
 
 def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each account's newest play track ids in lookup batches of 50."""
-    return insights.lookup_requests(_w(spark, root).songplays)
+    return insights.lookup_requests(_w(spark, root).part(
+        "songplays", ["user_id", "songplays_id", "track_id"]))
 
 
 # play history ----------------------------------------------------------------------------
 
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return history.songplay_history(
+        _w(spark, root).landed("played_pages", history.HISTORY_VALUES))
+
+
 def songplay_history(spark: SparkSession, root: str) -> DataFrame:
     """Every landed play response merged into one row per account and play instant."""
-    return history.songplay_history(_w(spark, root).landed("played_pages"))
+    return keep_table(_history(spark, root), root, "songplay_history")
 
 
 def genre_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per account, month and genre, the plays in the merged history."""
-    return history.genre_trends(songplay_history(spark, root), CatalogWarehouse(spark, root).artist_catalog)
+    return history.genre_trends(_history(spark, root),
+                                CatalogWarehouse(spark, root).artist_catalog)
 
 
 def top_track_changes(spark: SparkSession, root: str,
                       time_range: str = "long_term") -> DataFrame:
     """How each account's top tracks moved between its two newest lists."""
-    return feeds.top_track_changes(_w(spark, root).landed("top_track_pages"), time_range)
+    pages = _w(spark, root).landed("top_track_pages", ["track_id"])
+    return feeds.top_track_changes(pages, time_range)
 
 
 def playlist_overlap_with_plays(spark: SparkSession, root: str) -> DataFrame:
     """Per account, how many playlist entries are tracks it has played."""
-    return history.playlist_overlap_with_plays(_w(spark, root).playlist_items,
-                                               songplay_history(spark, root))
+    entries = _w(spark, root).part("playlist_items", ["user_id", "track_id"])
+    return history.playlist_overlap_with_plays(entries, _history(spark, root))
 
 
 def listening_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Per account, listening sessions (no gap over 30 minutes) with plays and minutes."""
-    return history.listening_sessions(songplay_history(spark, root), gap_minutes)
+    return history.listening_sessions(_history(spark, root), gap_minutes)
 
 
 def daily_listening(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day: plays, listening minutes, distinct tracks."""
-    return history.daily_listening(songplay_history(spark, root))
+    return history.daily_listening(_history(spark, root))
 
 
 def artist_reach(spark: SparkSession, root: str) -> DataFrame:
     """Per primary artist: plays, distinct listeners, first and last play."""
-    return history.artist_reach(songplay_history(spark, root))
+    return history.artist_reach(_history(spark, root))
 
 
 def user_most_played_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per account, the k tracks it played most often."""
-    return history.user_most_played_tracks(songplay_history(spark, root), k)
+    return history.user_most_played_tracks(_history(spark, root), k)
 
 
 def approx_track_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Distinct accounts that played each track (counted exactly)."""
-    return history.track_listeners(songplay_history(spark, root))
+    return history.track_listeners(_history(spark, root))
 
 
 def approx_top_tracks(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most played tracks over all accounts, with play counts."""
-    return history.top_tracks_overall(songplay_history(spark, root), k)
+    return history.top_tracks_overall(_history(spark, root), k)
 
 
 def approx_playlist_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -370,9 +383,10 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Feed track and artist ids that no landed lookup covers yet."""
     w = _w(spark, root)
-    return operations.unmatched_lookups(w.landed("played_pages"), w.landed("top_track_pages"),
-                                        w.landed("playlist_item_pages"),
-                                        w.landed("audio_lookups"), w.landed("artist_lookups"))
+    ids = ["track_id", "artist_id"]
+    return operations.unmatched_lookups(
+        *[w.landed(t, ids) for t in ("played_pages", "top_track_pages", "playlist_item_pages")],
+        w.landed("audio_lookups"), w.landed("artist_lookups"))
 
 
 def validate_landed_pages(spark: SparkSession, root: str) -> DataFrame:

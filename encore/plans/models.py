@@ -25,8 +25,9 @@ from encore.functions import columns as C
 from encore.operators.latest import latest_per_key
 from encore.plans.feeds import FEEDS_CTE
 
-TRACK_DIM_COLUMNS = ["track_id", "track_name", "track_duration", "track_is_explicit",
-                     "track_popularity"] + [
+TRACK_OWN_COLUMNS = ["track_id", "track_name", "track_duration", "track_is_explicit",
+                     "track_popularity"]
+TRACK_DIM_COLUMNS = TRACK_OWN_COLUMNS + [
     f"track_{f}" for f in ("danceability", "energy", "key", "loudness", "mode", "speechiness",
                            "acousticness", "instrumentalness", "liveness", "valence")]
 ARTIST_DIM_COLUMNS = ["artist_id", "artist_name", "artist_popularity", "artist_followers",
@@ -58,15 +59,32 @@ def distinct_union(frames: list[DataFrame], columns: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, [f.select(*columns) for f in frames]).distinct()
 
 
-def dim_tracks(stg_songplays: DataFrame, stg_top_tracks: DataFrame) -> DataFrame:
-    """Distinct track attribute rows from plays and top tracks (one row per combination)."""
-    return distinct_union([stg_songplays, stg_top_tracks], TRACK_DIM_COLUMNS)
+def dim_tracks(stg_songplays: DataFrame, stg_top_tracks: DataFrame,
+               audio: DataFrame | None = None) -> DataFrame:
+    """Distinct track attribute rows from plays and top tracks (one row per combination).
+
+    With ``audio`` the measures come from that catalogue: it then meets each distinct track
+    once, not each play.
+    """
+    frames = [stg_songplays, stg_top_tracks]
+    if audio is None:
+        return distinct_union(frames, TRACK_DIM_COLUMNS)
+    return distinct_union(frames, TRACK_OWN_COLUMNS).join(audio, "track_id", "left").select(
+        *TRACK_DIM_COLUMNS)
 
 
-def dim_artists(stg_songplays: DataFrame, stg_top_tracks: DataFrame,
-                stg_top_artists: DataFrame) -> DataFrame:
-    """Distinct primary and top artist attribute rows; secondary credits add none."""
-    return distinct_union([stg_songplays, stg_top_tracks, stg_top_artists], ARTIST_DIM_COLUMNS)
+def dim_artists(stg_songplays: DataFrame, stg_top_tracks: DataFrame, stg_top_artists: DataFrame,
+                profiles: DataFrame | None = None) -> DataFrame:
+    """Distinct primary and top artist attribute rows; secondary credits add none.
+
+    With ``profiles`` what is known of primary artists comes from that catalogue: it then
+    meets each distinct artist once, not each play.
+    """
+    frames = [stg_songplays, stg_top_tracks]
+    if profiles is not None:
+        named = distinct_union(frames, ["artist_id", "artist_name"])
+        frames = [named.join(profiles.drop("artist_name"), "artist_id", "left")]
+    return distinct_union([*frames, stg_top_artists], ARTIST_DIM_COLUMNS)
 
 
 def dim_albums(stg_songplays: DataFrame, stg_top_tracks: DataFrame) -> DataFrame:

@@ -1,114 +1,34 @@
 """The stored artist attribute history, extended as new artist lookups land.
 
-Two Parquet tables, both partitioned by a hash bucket of the artist id: the observation
-log (one row per looked-up artist: time, list position, popularity, followers, genres)
-and the versions. An update reads only the buckets of the artists in the new lookups, adds
-the new observations to their logs, recomputes those artists' versions from their whole
-logs - which appends new versions and closes the previous current one, and places a late
-lookup in time order - and replaces the touched buckets with dynamic partition overwrite.
-Versions of other artists in those buckets are carried over unchanged.
-
-An update is staged under ``staging/<run_id>`` and recorded under ``committed`` once it is
-in the tables. One that stopped in between is completed before the next begins, and
-repeating a committed one changes nothing.
+New lookups are appended as observations (one row per looked-up artist: time, list position,
+popularity, followers, genres). The versions follow from the observations when they are read,
+so that a late lookup takes its place in time order, an update writes no more than it brings,
+and one that is repeated or was stopped half-way changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.plans.catalogs import HISTORY_COLUMNS, artist_observations, attribute_versions
 
-BUCKETS = 64
-
-_SCHEMA = ("artist_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
-           "artist_popularity int, artist_followers bigint, artist_genres string, pos int, "
-           "genres array<string>, bucket int")
-_OBS_SCHEMA = ("artist_id string, fetched_at timestamp_ntz, pos int, artist_popularity int, "
-               "artist_followers bigint, genres array<string>, bucket int")
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("artist_id"), F.lit(BUCKETS)).cast("int")
+_SCHEMA = ("artist_id string, fetched_at timestamp_ntz, pos int, artist_popularity int, "
+           "artist_followers bigint, genres array<string>")
 
 
 class ArtistHistoryStore:
-    """Artist attribute versions stored under ``path``."""
+    """Artist attribute versions, from the observations stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.table_path = f"{self.path}/versions"
-        self.log_path = f"{self.path}/observations"
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+        self.path = path
+        spark.createDataFrame([], _SCHEMA).write.mode("ignore").parquet(path)
 
-    def _exists(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return bool(fs.exists(hpath))
-
-    def _stored(self, path: str | None = None, schema: str = _SCHEMA) -> DataFrame:
-        path = path or self.table_path
-        if self._exists(path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+    def update(self, artist_lookups: DataFrame) -> None:
+        """Add newly landed artist lookups."""
+        artist_observations(artist_lookups).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The stored history with the columns of ``artist_attribute_history``."""
-        return self._stored().select(*HISTORY_COLUMNS)
-
-    def update(self, artist_lookups: DataFrame, run_id: str) -> None:
-        """Merge newly landed artist lookups into the stored history, once per ``run_id``."""
-        fs, staging = self._fs(f"{self.path}/staging")
-        for entry in fs.listStatus(staging) if fs.exists(staging) else []:
-            name = str(entry.getPath().getName())
-            if self._exists(f"{self.path}/staging/{name}/_STAGED") and not self._committed(name):
-                self._apply(name)
-        if self._committed(run_id):
-            return
-        stage = f"{self.path}/staging/{run_id}"
-        made_here = not self._exists(stage)
-        if not self._exists(f"{stage}/_STAGED"):
-            new_obs = artist_observations(artist_lookups).withColumn("bucket", _bucket())
-            buckets = [r[0] for r in new_obs.select("bucket").distinct().collect()]
-            log = (self._stored(self.log_path, _OBS_SCHEMA)
-                   .where(F.col("bucket").isin(buckets))
-                   .unionByName(new_obs)
-                   .dropDuplicates(["artist_id", "fetched_at", "pos"]))
-            log.write.mode("overwrite").parquet(f"{stage}/observations")
-            staged_log = self.spark.read.schema(_OBS_SCHEMA).parquet(f"{stage}/observations")
-            touched = new_obs.select("artist_id").distinct()
-            kept = (self._stored().where(F.col("bucket").isin(buckets))
-                    .join(touched, "artist_id", "left_anti"))
-            rebuilt = attribute_versions(
-                staged_log.join(touched, "artist_id", "left_semi").drop("bucket")
-            ).withColumn("bucket", _bucket())
-            kept.unionByName(rebuilt).write.mode("overwrite").parquet(f"{stage}/versions")
-            self._mark(f"{stage}/_STAGED")
-        self._apply(run_id)
-        if made_here:
-            fs, hpath = self._fs(stage)
-            fs.delete(hpath, True)
-
-    def _mark(self, path: str) -> None:
-        fs, hpath = self._fs(path)
-        fs.create(hpath, True).close()
-
-    def _committed(self, run_id: str) -> bool:
-        return self._exists(f"{self.path}/committed/{run_id}")
-
-    def _apply(self, run_id: str) -> None:
-        """Replace the touched buckets by the staged ones."""
-        stage = f"{self.path}/staging/{run_id}"
-        for staged, target, schema in [(f"{stage}/observations", self.log_path, _OBS_SCHEMA),
-                                       (f"{stage}/versions", self.table_path, _SCHEMA)]:
-            (self.spark.read.schema(schema).parquet(staged)
-             .repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-                                 "bucket", "artist_id")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(target))
-        self._mark(f"{self.path}/committed/{run_id}")
+        """The history with the columns of ``artist_attribute_history``."""
+        seen = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        return attribute_versions(seen.distinct()).select(*HISTORY_COLUMNS)

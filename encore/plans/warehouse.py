@@ -10,6 +10,9 @@ the checks and records the report.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import catalogs, feeds, models, operations, quality
+from encore.session import shared_dir
 from encore.sources.landed import read_landed
 from encore.sources.tables import read_table, write_table
 
@@ -93,8 +97,9 @@ class Warehouse:
         """Hook for a built warehouse to store ``df`` as table ``name``."""
         return df
 
-    def landed(self, table: str) -> DataFrame:
-        pages = read_landed(self.spark, self.root, table, self.fmt)
+    def landed(self, table: str, columns: Iterable[str] | None = None) -> DataFrame:
+        """Landed pages; with ``columns`` their tracks have only what these are made of."""
+        pages = read_landed(self.spark, self.root, table, self.fmt, columns)
         if not self.validate:
             return pages
         checked = operations.validate_pages(pages, table)
@@ -112,17 +117,38 @@ class Warehouse:
         return self._hold("artist_catalog", catalogs.artist_catalog(lookups))
 
     # feeds
+    def _track_feed(self, feed: str, columns: Iterable[str] | None = None) -> DataFrame:
+        wants = lambda known: columns is None or not set(known).isdisjoint(columns)
+        lookups = (self.audio_catalog if wants(feeds.AUDIO_COLUMNS) else None,
+                   self.artist_catalog if wants(feeds.PROFILE_COLUMNS) else None)
+        if feed == "songplays":
+            return feeds.songplays_feed(self.landed("played_pages", columns), *lookups, columns)
+        if feed == "top_tracks":
+            return feeds.top_tracks_feed(self.landed("top_track_pages", columns), *lookups,
+                                         self.time_range, columns)
+        return feeds.playlist_items_feed(self.landed("playlist_pages"),
+                                         self.landed("playlist_item_pages", columns), *lookups,
+                                         columns)
+
+    def part(self, feed: str, columns: Iterable[str]) -> DataFrame:
+        """``columns`` of ``songplays``, ``top_tracks`` or ``playlist_items``.
+
+        Reads only the fields that these columns are made of and joins a catalogue only for
+        columns that come from it.
+        """
+        return self._track_feed(feed, columns).select(*columns)
+
     @cached_property
     def songplays(self) -> DataFrame:
-        feed = feeds.songplays_feed(self.landed("played_pages"), self.audio_catalog,
-                                    self.artist_catalog)
-        return self._hold("ingest_songplays", feed)
+        return self._hold("ingest_songplays", self._track_feed("songplays"))
 
     @cached_property
     def top_tracks(self) -> DataFrame:
-        feed = feeds.top_tracks_feed(self.landed("top_track_pages"), self.audio_catalog,
-                                     self.artist_catalog, self.time_range)
-        return self._hold("ingest_top_tracks", feed)
+        return self._hold("ingest_top_tracks", self._track_feed("top_tracks"))
+
+    @cached_property
+    def playlist_items(self) -> DataFrame:
+        return self._hold("ingest_playlist_items", self._track_feed("playlist_items"))
 
     @cached_property
     def top_artists(self) -> DataFrame:
@@ -133,13 +159,6 @@ class Warehouse:
     def playlists(self) -> DataFrame:
         return self._hold("ingest_playlists", feeds.playlists_feed(self.landed("playlist_pages")))
 
-    @cached_property
-    def playlist_items(self) -> DataFrame:
-        feed = feeds.playlist_items_feed(self.landed("playlist_pages"),
-                                         self.landed("playlist_item_pages"),
-                                         self.audio_catalog, self.artist_catalog)
-        return self._hold("ingest_playlist_items", feed)
-
     # staging
     @property
     def stg_songplays(self) -> DataFrame:
@@ -158,21 +177,24 @@ class Warehouse:
     def dim_tracks(self) -> DataFrame:
         if self.resolve == "latest":
             return self._hold("dim_tracks", self.dim_tracks_latest.drop("fetched_at"))
-        dim = models.dim_tracks(self.stg_songplays, self.stg_top_tracks)
+        tracks = [self.part(f, models.TRACK_OWN_COLUMNS) for f in ("songplays", "top_tracks")]
+        dim = models.dim_tracks(*tracks, self.audio_catalog)
         return self._hold("dim_tracks", dim)
 
     @cached_property
     def dim_artists(self) -> DataFrame:
         if self.resolve == "latest":
             return self._hold("dim_artists", self.dim_artists_latest.drop("fetched_at"))
-        dim = models.dim_artists(self.stg_songplays, self.stg_top_tracks, self.stg_top_artists)
+        credits = [self.part(f, ["artist_id", "artist_name"]) for f in ("songplays", "top_tracks")]
+        dim = models.dim_artists(*credits, self.stg_top_artists, self.artist_catalog)
         return self._hold("dim_artists", dim)
 
     @cached_property
     def dim_albums(self) -> DataFrame:
         if self.resolve == "latest":
             return self._hold("dim_albums", self.dim_albums_latest.drop("fetched_at"))
-        dim = models.dim_albums(self.stg_songplays, self.stg_top_tracks)
+        dim = models.dim_albums(*[self.part(f, models.ALBUM_DIM_COLUMNS)
+                                  for f in ("songplays", "top_tracks")])
         return self._hold("dim_albums", dim)
 
     @cached_property
@@ -187,17 +209,18 @@ class Warehouse:
 
     @cached_property
     def dim_albums_latest(self) -> DataFrame:
-        dim = models.dim_albums_latest(self.songplays, self.top_tracks)
+        dim = models.dim_albums_latest(*[self.part(f, [*models.ALBUM_DIM_COLUMNS, "fetched_at"])
+                                         for f in ("songplays", "top_tracks")])
         return self._hold("dim_albums_latest", dim)
 
     # facts
     @cached_property
     def fct_songplays(self) -> DataFrame:
-        return self._hold("fct_songplays", models.fct_songplays(self.stg_songplays))
+        return self._hold("fct_songplays", self.part("songplays", models.FCT_SONGPLAYS_COLUMNS))
 
     @cached_property
     def fct_top_tracks(self) -> DataFrame:
-        return self._hold("fct_top_tracks", models.fct_top_tracks(self.stg_top_tracks))
+        return self._hold("fct_top_tracks", self.part("top_tracks", models.FCT_TOP_TRACKS_COLUMNS))
 
     @cached_property
     def fct_top_artists(self) -> DataFrame:
@@ -245,20 +268,23 @@ class Warehouse:
                 current_dimensions: bool = False) -> DataFrame:
         """Rebuild every table under ``out_dir`` and return row counts per built table.
 
-        Catalogues, feeds and marts are written as Parquet tables, each fully replaced;
-        staging and analysis views are registered as temporary views under their names.
-        The checks then run over the stored tables and the report is written to
-        ``<out_dir>/quality_report``. Everything is rebuilt from the landed pages, so a
-        rerun after a stop or failure gives the same tables. With ``fail_on_check`` a
-        failing check raises :class:`QualityCheckFailed` after the report is stored, so
-        later steps (such as exports) do not run. With ``current_dimensions`` the
+        Catalogues, feeds and marts are written as Parquet tables to a new folder for each
+        build; staging and analysis views are registered as temporary views under their
+        names. The checks then run over the stored tables and their report is stored beside
+        them. A finished build is recorded under ``<out_dir>/builds``, and readers
+        (:class:`StoredWarehouse`, :func:`stored`) turn to the newest recorded one, so they
+        never see half a build. With ``fail_on_check`` a failing check raises
+        :class:`QualityCheckFailed` after the report is stored: the build is not recorded,
+        and later steps (such as exports) do not run. With ``current_dimensions`` the
         one-row-per-id dimensions (``dim_*_latest``) are stored and counted too.
 
         Returns ``(table_name, row_count, failed_checks)`` as a small local DataFrame.
         """
         spark = self.spark
+        started = dt.datetime.now(dt.timezone.utc).isoformat()
+        build = f"{out_dir.rstrip('/')}/build-{uuid.uuid4().hex}"
         order = BUILD_ORDER + (CURRENT_DIMENSIONS if current_dimensions else [])
-        built = _BuiltWarehouse(self, out_dir, STORED | {n for n, _ in CURRENT_DIMENSIONS})
+        built = _BuiltWarehouse(self, build, STORED | {n for n, _ in CURRENT_DIMENSIONS})
         levels = list(STORE_LEVELS)
         if current_dimensions:
             levels.append([n for n, _ in CURRENT_DIMENSIONS])
@@ -271,21 +297,32 @@ class Warehouse:
                 df.createOrReplaceTempView(name)
             counts.append((name, df.count()))
         report = write_table(quality.quality_report(built.check_tables()),
-                             f"{out_dir}/quality_report")
+                             f"{build}/quality_report")
         failed = report.where(~F.col("passed")).count()
         result = spark.createDataFrame(
             [(n, c, failed) for n, c in counts],
             "table_name string, row_count bigint, failed_checks bigint")
         if fail_on_check and failed:
             raise QualityCheckFailed(
-                f"{failed} quality checks failed; see {out_dir}/quality_report")
+                f"{failed} quality checks failed; see {build}/quality_report")
+        spark.createDataFrame([(started, build)], _BUILDS).coalesce(1).write.mode(
+            "append").json(f"{out_dir.rstrip('/')}/builds")
         return result
 
 
+_BUILDS = "started string, folder string"
+
+
+def newest_build(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the build under ``out_dir`` that started last among the finished ones."""
+    builds = spark.read.schema(_BUILDS).json(f"{out_dir.rstrip('/')}/builds")
+    return builds.agg(F.max_by("folder", "started")).first()[0]
+
+
 class _BuiltWarehouse(Warehouse):
     """A warehouse whose catalogues, feeds and marts are stored under ``out_dir``.
 
-    Each stored table is written once (replacing any earlier copy) and read back, which
+    Each stored table is written once and read back, which
     cuts the lineage: later steps scan Parquet instead of re-deriving nested pages.
     """
 
@@ -300,6 +337,9 @@ class _BuiltWarehouse(Warehouse):
             return df
         return write_table(df, f"{self.out_dir}/{name}")
 
+    def part(self, feed: str, columns: Iterable[str]) -> DataFrame:
+        return getattr(self, feed).select(*columns)
+
     def store_concurrently(self, names: list[str]) -> None:
         """Store independent tables (one dependency level) as concurrent Spark jobs.
 
@@ -326,10 +366,13 @@ class StoredWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.out_dir = out_dir.rstrip("/")
+        self.build = newest_build(spark, out_dir)
+
+    def part(self, feed: str, columns: Iterable[str]) -> DataFrame:
+        return getattr(self, feed).select(*columns)
 
     def _stored(self, table: str) -> DataFrame:
-        return read_table(self.spark, f"{self.out_dir}/{table}")
+        return read_table(self.spark, f"{self.build}/{table}")
 
     @cached_property
     def audio_catalog(self) -> DataFrame:
@@ -415,34 +458,30 @@ def check_inputs(tables: set[str]) -> set[str]:
     return needed
 
 
-def run_checks(warehouse: Warehouse, checks, work_dir: str, declared=None) -> DataFrame:
+def run_checks(warehouse: Warehouse, checks, declared=None) -> DataFrame:
     """Run ``checks`` (a function of the check tables, see :mod:`encore.plans.quality`).
 
     The feeds and dimensions the ``declared`` checks (all by default) read are stored once
-    under ``work_dir`` (a folder this call creates and removes), so the checks scan Parquet
-    instead of re-deriving nested pages once per check. The report has one row per
-    declared check (at most 31), so it is collected and returned as a small local
-    DataFrame. Checks reading at most two tables derive each once anyway, so they run
-    directly over the lazy tables.
+    in a folder that this call makes and removes, so the checks scan Parquet instead of
+    re-deriving nested pages once per check. The report has one row per declared check (at
+    most 31), so it is collected and returned as a small local DataFrame.
     """
     spark = warehouse.spark
-    tables = set(warehouse.check_tables(declared))
-    if len(tables) <= 2:
-        return checks(warehouse.check_tables(declared))
-    built = _BuiltWarehouse(warehouse, work_dir, check_inputs(tables))
-    for level in STORE_LEVELS:
-        built.store_concurrently(level)
-    report = checks(built.check_tables(declared))
-    result = spark.createDataFrame(report.collect(), report.schema)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(work_dir)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    return result
+    work_dir = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex}"
+    built = _BuiltWarehouse(warehouse, work_dir, check_inputs(set(warehouse.check_tables(declared))))
+    try:
+        for level in STORE_LEVELS:
+            built.store_concurrently(level)
+        report = checks(built.check_tables(declared))
+        return spark.createDataFrame(report.collect(), report.schema)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work_dir)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read a table that :meth:`Warehouse.refresh` stored."""
-    return read_table(spark, f"{out_dir.rstrip('/')}/{name}")
+    """Read a table of the newest build that :meth:`Warehouse.refresh` stored."""
+    return read_table(spark, f"{newest_build(spark, out_dir)}/{name}")
 
 
 # --- the results as DuckDB statements ---------------------------------------------

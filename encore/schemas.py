@@ -6,6 +6,8 @@ infers types and unused nested fields are pruned before they reach memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 # --- shared nested shapes of the listening API -----------------------------
@@ -63,6 +65,48 @@ PLAYLIST = T.StructType([
 ])
 
 
+#: Fields of ``TRACK`` by the flat column that is made of them.
+TRACK_FIELDS = {
+    "track_id": "id",
+    "track_name": "name",
+    "track_duration": "duration_ms",
+    "track_is_explicit": "explicit",
+    "track_popularity": "popularity",
+    "album_id": "album.id",
+    "album_name": "album.name",
+    "album_release_year": "album.release_date",
+    "album_type": "album.type",
+    "artist_id": "artists.id",
+    "artist_id_others": "artists.id",
+    "artist_name": "artists.name",
+    "artist_name_others": "artists.name",
+}
+
+
+def track_fields(columns: Iterable[str]) -> set[str]:
+    """The track fields to read for these flat columns; the ids tell which rows count."""
+    return {"id", "artists.id"} | {TRACK_FIELDS[c] for c in columns if c in TRACK_FIELDS}
+
+
+def with_fields(kind: T.DataType, fields: set[str], inside: bool = False) -> T.DataType:
+    """``kind`` with every ``TRACK`` in it reduced to ``fields`` (dotted paths).
+
+    A scan with such a schema reads only these columns of a Parquet file, and what follows
+    it (dropping copies of pages, shuffles) carries no others.
+    """
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(with_fields(kind.elementType, fields, inside))
+    if not isinstance(kind, T.StructType):
+        return kind
+    if not inside and kind != TRACK:
+        return T.StructType([T.StructField(f.name, with_fields(f.dataType, fields))
+                             for f in kind])
+    below = {f.name: {p.removeprefix(f.name + ".") for p in fields if p.startswith(f.name + ".")}
+             for f in kind}
+    return T.StructType([T.StructField(f.name, with_fields(f.dataType, below[f.name], True))
+                         for f in kind if f.name in fields or below[f.name]])
+
+
 def _items(element: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("items", T.ArrayType(element))])
 

@@ -1,7 +1,6 @@
 """CSV export and import of the flat feeds.
 
-Export writes each feed as a folder of UTF-8 CSV files with a header, replacing earlier
-files. Text keeps quotes, commas, line breaks, outer spaces and non-ASCII characters; empty
+Export writes each feed as a new folder of UTF-8 CSV files with a header. Text keeps quotes, commas, line breaks, outer spaces and non-ASCII characters; empty
 text is written as an empty field, so it reads back as NULL. Each task writes its own file:
 multi-line CSV cannot be split on read, so many moderate files keep the read parallel.
 
@@ -44,8 +43,8 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with ``df`` (header row, UTF-8)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` to the new CSV folder ``path`` (header row, UTF-8)."""
+    df.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -10,6 +10,8 @@ malformed lines.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
@@ -20,9 +22,16 @@ def landed_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{table}{suffix}"
 
 
-def read_landed(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one landed table (``played_pages``, ``audio_lookups``, ...) with its schema."""
+def read_landed(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
+                columns: Iterable[str] | None = None) -> DataFrame:
+    """Read one landed table (``played_pages``, ``audio_lookups``, ...) with its schema.
+
+    With ``columns`` the tracks in its pages have only the fields that these flat columns
+    are made of.
+    """
     schema = schemas.LANDED[table]
+    if columns is not None:
+        schema = schemas.with_fields(schema, schemas.track_fields(columns))
     reader = spark.read.schema(schema)
     path = landed_path(root, table, fmt)
     if fmt == "json":
@@ -35,8 +44,8 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
     A hash aggregation over the whole row: no sort of page bodies, each task drops its
     own copies before the shuffle, and the shuffle is keyed by the whole page, so one
-    busy account still spreads over many tasks. Callers that need only envelope
-    columns select them first; rows equal in the page keys of
+    busy account still spreads over many tasks. Callers that need few columns read only
+    those; rows equal in the page keys of
     :data:`encore.schemas.PAGE_KEYS` are copies, so envelope columns suffice then.
     """
     return pages.distinct()

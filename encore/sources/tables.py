@@ -1,4 +1,4 @@
-"""Stored tables: Parquet folders that a build replaces as a whole."""
+"""Stored tables: Parquet folders that are written once and never replaced."""
 
 from __future__ import annotations
 
@@ -10,17 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.session import shared_dir
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table, read back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` in the new folder ``path`` and return the stored table, read back.
 
     Reading back cuts the lineage, so later steps scan the stored columns instead of
-    recomputing ``df``. The folder must not be an input of ``df``.
+    recomputing ``df``.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def keep_table(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -32,8 +29,7 @@ def keep_table(df: DataFrame, root: str, name: str) -> DataFrame:
     spark = df.sparkSession
     area = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     path = f"{shared_dir(spark)}/tables/{area}/{name}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    kept = spark.read.schema(df.schema).parquet(path)
+    kept = write_table(df, path)
     kept.createOrReplaceTempView(name)
     return kept
 
@@ -43,6 +39,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Replace a database table with ``df`` over JDBC (driver jar and credentials are the
+    """Write ``df`` to a new database table over JDBC (driver jar and credentials are the
     caller's; ``numPartitions`` in ``properties`` bounds the concurrent connections)."""
-    df.write.mode("overwrite").jdbc(url, table, properties=properties)
+    df.write.jdbc(url, table, properties=properties)

@@ -1,23 +1,13 @@
 """Keep the play history and per-account genre counts current while play pages stream in.
 
 Landed recent-plays pages are read with Structured Streaming (file source, explicit
-schema). Each micro-batch is merged into two stored Parquet tables:
-
-* ``history``      - one row per account and play instant, partitioned by UTC play day.
-  Only the days a batch touches are read, merged (:func:`encore.plans.history.merge_plays`)
-  and replaced with dynamic partition overwrite.
-* ``artist_plays`` - plays per account and primary artist, partitioned by a hash bucket of
-  the account. It changes by the difference between the merged and the previous history
-  rows of the touched days, so a play seen again in a later response adds nothing.
-
-Genre counts are derived from ``artist_plays`` and the current artist catalogue when read,
-so a later lookup that changes an artist's genres is reflected without replaying plays.
-
-Exactly once: Structured Streaming replays an unfinished batch after a stop. Every batch
-stages its merged rows and deltas under ``staging/batch-<id>`` before touching the stored
-tables and marks each finished step; a replay skips staged steps and re-applies the
-overwrites, which are idempotent. Pages may arrive in any order and late: merging is
-associative, and there is no watermark that would drop a late page.
+schema). Each micro-batch is merged by itself and appended to a stored log of plays; reading
+the history merges the log (:func:`encore.plans.history.merge_plays`). Merging is
+associative and a repeated play changes nothing, so pages may arrive in any order and late,
+a batch that is replayed after a stop counts once, and a batch writes no more than it brings.
+
+Genre counts are derived from the history and the current artist catalogue when read, so a
+later lookup that changes an artist's genres is reflected without replaying plays.
 """
 
 from __future__ import annotations
@@ -29,155 +19,45 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.plans import catalogs, models
-from encore.plans.history import HISTORY_COLUMNS, merge_plays, play_candidates
+from encore.plans.history import HISTORY_COLUMNS, HISTORY_VALUES, merge_plays, play_candidates
 from encore.session import shared_dir
 from encore.sources.landed import landed_path
 
-ACCOUNT_BUCKETS = 64
-
-_HISTORY_SCHEMA = ("user_id string, played_utc timestamp_ntz, track_id string, "
-                   "album_id string, artist_id string, track_duration double, "
-                   "first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, "
-                   "position int, played_day date")
-_COUNTS_SCHEMA = "user_id string, artist_id string, plays bigint, bucket int"
-
-
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(ACCOUNT_BUCKETS)).cast("int")
+_LOG_SCHEMA = ("user_id string, played_utc timestamp_ntz, track_id string, album_id string, "
+               "artist_id string, track_duration double, first_fetched_at timestamp_ntz, "
+               "last_fetched_at timestamp_ntz, position int")
 
 
 class PlayHistoryStore:
-    """The stored play history and artist play counts under ``path``."""
+    """The play history, from the log of plays stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.history_path = f"{self.path}/history"
-        self.counts_path = f"{self.path}/artist_plays"
-        self.staging_path = f"{self.path}/staging"
-
-    # --- file system helpers (Hadoop API, so any cluster file system works) ---------------
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hpath.getFileSystem(conf), hpath
-
-    def _exists(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return bool(fs.exists(hpath))
-
-    def _mark(self, path: str) -> None:
-        fs, hpath = self._fs(path)
-        fs.create(hpath, True).close()
-
-    def _remove(self, path: str) -> None:
-        fs, hpath = self._fs(path)
-        fs.delete(hpath, True)
-
-    def _tasks(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    # --- reads ---------------------------------------------------------------------------
-    def _read(self, path: str, schema: str) -> DataFrame:
-        if self._exists(path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+        self.path = path
+        spark.createDataFrame([], _LOG_SCHEMA).write.mode("ignore").parquet(path)
+
+    def _merged(self) -> DataFrame:
+        return merge_plays(self.spark.read.schema(_LOG_SCHEMA).parquet(self.path))
 
     def history(self) -> DataFrame:
         """The merged play history: one row per account and play instant."""
-        return self._read(self.history_path, _HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+        return self._merged().select(*HISTORY_COLUMNS)
 
     def artist_plays(self) -> DataFrame:
         """History plays per account and primary artist."""
-        return (self._read(self.counts_path, _COUNTS_SCHEMA)
-                .where(F.col("plays") != 0)
-                .select("user_id", "artist_id", "plays"))
-
-    # --- one micro-batch -----------------------------------------------------------------
-    def _finish_staged(self) -> None:
-        """Complete what an earlier run staged before it stopped, before anything new."""
-        fs, staging = self._fs(self.staging_path)
-        if fs.exists(staging):
-            for entry in sorted(str(e.getPath().getName()) for e in fs.listStatus(staging)):
-                if (self._exists(f"{self.staging_path}/{entry}/_MERGED")
-                        and not self._exists(f"{self.path}/committed/{entry}")):
-                    self._apply(entry)
-
-    def upsert(self, pages: DataFrame, batch_id: int, source: str = "batch") -> None:
-        """Merge a batch of landed recent-plays pages into the stored tables.
-
-        A batch is known by its ``source`` and number; once committed, a repeat does nothing.
-        Steps: (1) stage the merged rows of the touched days and the change in plays per
-        account and artist; (2) replace the touched day partitions of the history; (3)
-        stage the new counts of the touched account buckets; (4) replace those buckets;
-        (5) record the batch as committed. A batch that stopped after step 1 is completed
-        from its staged rows before the next one begins, so staged days are never older than
-        the stored ones. The touched days and buckets are bounded lists (days of the batch's
-        plays, at most :data:`ACCOUNT_BUCKETS` buckets), used to prune the reads of the
-        stored tables to those partitions.
-        """
-        name = f"{source}-{batch_id}"
-        stage = f"{self.staging_path}/{name}"
-        self._finish_staged()
-        if self._exists(f"{self.path}/committed/{name}"):
-            return
-        made_here = not self._exists(stage)
-
-        if not self._exists(f"{stage}/_MERGED"):
-            candidates = (play_candidates(pages)
-                          .withColumn("first_fetched_at", F.col("fetched_at"))
-                          .withColumnRenamed("fetched_at", "last_fetched_at"))
-            days = [r[0] for r in candidates.select(F.to_date("played_utc")).distinct()
-                    .collect()]
-            old = (self._read(self.history_path, _HISTORY_SCHEMA)
-                   .where(F.col("played_day").isin(days))
-                   .drop("played_day"))
-            merged = (merge_plays(old.unionByName(candidates))
-                      .withColumn("played_day", F.to_date("played_utc")))
-            merged.write.mode("overwrite").parquet(f"{stage}/merged")
-            staged = self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{stage}/merged")
-            delta = (staged.select("user_id", "artist_id", F.lit(1).alias("d"))
-                     .unionByName(old.select("user_id", "artist_id", F.lit(-1).alias("d")))
-                     .where(F.col("artist_id").isNotNull())
-                     .groupBy("user_id", "artist_id")
-                     .agg(F.sum("d").cast("bigint").alias("plays"))
-                     .where(F.col("plays") != 0)
-                     .withColumn("bucket", _bucket("user_id")))
-            delta.write.mode("overwrite").parquet(f"{stage}/delta")
-            self._mark(f"{stage}/_MERGED")
-        self._apply(name)
-        if made_here:
-            self._remove(stage)
-
-    def _apply(self, name: str) -> None:
-        """Steps 2 to 5 of :meth:`upsert`; doing them again gives the same tables."""
-        stage = f"{self.staging_path}/{name}"
-        # Range-partitioned by (day, account): each task writes a run of whole days, so a
-        # day gets few files, while a day too big for one task splits by account ranges.
-        (self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{stage}/merged")
-         .repartitionByRange(self._tasks(), "played_day", "user_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("played_day").parquet(self.history_path))
-
-        if not self._exists(f"{stage}/_COUNTED"):
-            delta = self.spark.read.schema(_COUNTS_SCHEMA).parquet(f"{stage}/delta")
-            buckets = [r[0] for r in delta.select("bucket").distinct().collect()]
-            current = (self._read(self.counts_path, _COUNTS_SCHEMA)
-                       .where(F.col("bucket").isin(buckets)))
-            counts = (current.unionByName(delta)
-                      .groupBy("bucket", "user_id", "artist_id")
-                      .agg(F.sum("plays").cast("bigint").alias("plays")))
-            # Zero rows are kept: a touched bucket must keep at least one row to be
-            # replaced; readers skip them.
-            counts.write.mode("overwrite").parquet(f"{stage}/counts")
-            self._mark(f"{stage}/_COUNTED")
-
-        (self.spark.read.schema(_COUNTS_SCHEMA).parquet(f"{stage}/counts")
-         .repartitionByRange(self._tasks(), "bucket", "user_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.counts_path))
-        self._mark(f"{self.path}/committed/{name}")
+        return (self._merged()
+                .where(F.col("artist_id").isNotNull())
+                .groupBy("user_id", "artist_id")
+                .agg(F.count(F.lit(1)).alias("plays")))
+
+    def upsert(self, pages: DataFrame) -> None:
+        """Add a batch of landed recent-plays pages."""
+        merge_plays(play_candidates(pages)).write.mode("append").parquet(self.path)
+
+    def compacted(self, path: str) -> PlayHistoryStore:
+        """A new store under ``path`` with the same history in one row per play."""
+        self._merged().write.parquet(path)
+        return PlayHistoryStore(self.spark, path)
 
 
 def _state_dir(spark: SparkSession, root: str, name: str) -> str:
@@ -187,15 +67,17 @@ def _state_dir(spark: SparkSession, root: str, name: str) -> str:
 
 def stream_plays(spark: SparkSession, root: str, state_dir: str,
                  fmt: str = "parquet", files_per_batch: int | None = None,
-                 available_now: bool = True):
+                 available_now: bool = True, store: PlayHistoryStore | None = None):
     """Start (or resume) the stream of landed play pages into a :class:`PlayHistoryStore`.
 
     Progress is kept in ``<state_dir>/checkpoint``; a restart resumes after the last
-    committed batch. With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running. Returns ``(query, store)``.
+    committed batch. Plays go to ``store``, by default the one under ``<state_dir>/plays``;
+    name another to go on with a compacted one. With ``available_now`` the query processes
+    what has landed and stops; otherwise it keeps running. Returns ``(query, store)``.
     """
-    store = PlayHistoryStore(spark, f"{state_dir}/tables")
-    reader = spark.readStream.schema(schemas.PLAYED_PAGES)
+    store = store or PlayHistoryStore(spark, f"{state_dir}/plays")
+    reader = spark.readStream.schema(schemas.with_fields(
+        schemas.PLAYED_PAGES, schemas.track_fields(HISTORY_VALUES)))
     # By default Spark skips files a week older than the newest; a late page may be older.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
@@ -206,7 +88,7 @@ def stream_plays(spark: SparkSession, root: str, state_dir: str,
     path = f"{parent}/{{{name}}}"
     pages = reader.json(path) if fmt == "json" else reader.format(fmt).load(path)
     writer = (pages.writeStream
-              .foreachBatch(lambda batch, batch_id: store.upsert(batch, batch_id, "stream"))
+              .foreachBatch(lambda batch, _: store.upsert(batch))
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), store

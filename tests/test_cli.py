@@ -5,6 +5,7 @@ from __future__ import annotations
 from conftest import rows
 from encore.__main__ import job_names, main
 from encore.plans import jobs
+from encore.plans.warehouse import stored
 
 
 def test_run_writes_the_job_result(spark, data_dir, scratch):
@@ -25,4 +26,4 @@ def test_refresh_builds_the_warehouse(spark, data_dir, scratch, capsys):
     root = f"{data_dir}/sf0.001"
     assert main(["refresh", "--root", root, "--out", f"{scratch}/warehouse"], spark=spark) == 0
     assert "dim_artists" in capsys.readouterr().out
-    assert spark.read.parquet(f"{scratch}/warehouse/quality_report").count() == 31
+    assert stored(spark, f"{scratch}/warehouse", "quality_report").count() == 31

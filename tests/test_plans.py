@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 
 from conftest import rows
@@ -16,6 +18,38 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def _forced_splitting(spark, **more):
+    """Shuffle joins only, and every partition above the median counts as skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        **more,
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _read_schemas(df) -> list:
+    """The schemas of all file scans in the optimised plan."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    found = [leaves.apply(i) for i in range(leaves.size())]
+    return [leaf.requiredSchema() for leaf in found if leaf.nodeName().startswith("Scan parquet")]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_python_or_cartesian_nodes(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
@@ -31,6 +65,27 @@ def test_scan_prunes_and_pushes_filters(spark, data_dir):
     assert "ReadSchema" in plan
 
 
+@pytest.mark.parametrize("name, fields", [
+    ("playlist_release_years", "track:struct<id:string,artists:array<struct<id:string>>,"
+                               "album:struct<release_date:string>>"),
+    ("unmatched_lookups", "track:struct<id:string,artists:array<struct<id:string>>>"),
+])
+def test_only_the_needed_track_fields_are_read(spark, data_dir, name, fields):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    scans = [s.catalogString() for s in _read_schemas(df)]
+    assert any(fields in s for s in scans)
+    assert not any("duration_ms" in s for s in scans)
+
+
+def test_both_enrichment_joins_split_hot_keys(spark, data_dir):
+    """Over stored catalogues, a track or artist with very many rows is dealt to many tasks."""
+    with _forced_splitting(spark, **{"spark.sql.shuffle.partitions": "64"}):
+        feed = jobs.CatalogWarehouse(spark, f"{data_dir}/sf0.1").playlist_items
+        feed.collect()
+        plan = _plan(feed)
+    assert plan.split("== Initial Plan ==")[0].count("SortMergeJoin(skew=true)") >= 2
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.playlist_common_tracks(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
@@ -56,26 +111,10 @@ def test_results_hold_on_shuffle_joins_with_skew_splitting(spark, data_dir, name
     """Force the large-data plan: no broadcast, every partition counted as skewed."""
     root = f"{data_dir}/sf0.01"
     expected = rows(getattr(jobs, name)(spark, root))
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+    with _forced_splitting(spark):
         df = getattr(jobs, name)(spark, root)
         got = rows(df)
         plan = _plan(df)
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
     assert got == expected
     assert "BroadcastHashJoin" not in plan
 

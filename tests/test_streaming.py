@@ -49,17 +49,30 @@ def test_stream_in_batches_with_restart_equals_batch_history(spark, data_dir, sc
         con.sql(plays.STREAM_GENRE_COUNTS_SQL).df()))
 
 
-def test_replayed_batch_is_not_counted_twice(spark, data_dir, scratch):
+def test_repeated_batches_and_compaction_change_nothing(spark, data_dir, scratch):
     src = f"{data_dir}/sf0.001"
     pages = spark.read.schema(schemas.PLAYED_PAGES).parquet(f"{src}/played_pages.parquet")
-    store = plays.PlayHistoryStore(spark, f"{scratch}/tables")
-    store.upsert(pages, 0)
+    store = plays.PlayHistoryStore(spark, f"{scratch}/plays")
+    store.upsert(pages)
     first_history, first_counts = rows(store.history()), rows(store.artist_plays())
-    store.upsert(pages, 0)   # the same batch again, as after a stop before its commit
-    store.upsert(pages, 1)   # the same pages landing again in a later batch
+    store.upsert(pages)   # the same pages again, as after a stop before the commit
     assert rows(store.history()) == first_history
     assert rows(store.artist_plays()) == first_counts
     assert first_history == rows(history.songplay_history(pages))
+    smaller = store.compacted(f"{scratch}/compacted")
+    assert rows(smaller.history()) == first_history
+    assert spark.read.parquet(smaller.path).count() == sum(first_history.values())
+
+
+def test_a_batch_writes_no_more_than_it_brings(spark, data_dir, scratch):
+    pages = spark.read.schema(schemas.PLAYED_PAGES).parquet(
+        f"{data_dir}/sf0.001/played_pages.parquet")
+    store = plays.PlayHistoryStore(spark, f"{scratch}/plays")
+    store.upsert(pages)
+    before = spark.read.parquet(store.path).count()
+    store.upsert(P.played(
+        spark, [("u1", P.T0, 0, [(P.track("t1", ["A"]), "2026-03-01T10:00:00Z")])]))
+    assert spark.read.parquet(store.path).count() == before + 1
 
 
 def test_a_file_older_than_those_already_read_is_still_merged(spark, scratch):
@@ -77,32 +90,11 @@ def test_a_file_older_than_those_already_read_is_still_merged(spark, scratch):
     assert {r.user_id for r in store.history().collect()} == {"u1", "u2"}
 
 
-def test_a_stopped_batch_is_finished_and_numbers_of_other_sources_do_not_clash(
-        spark, scratch, monkeypatch):
-    page = lambda user: P.played(
-        spark, [(user, P.T0, 0, [(P.track("t1", ["A"]), "2026-03-01T10:00:00Z")])])
-    store = plays.PlayHistoryStore(spark, f"{scratch}/tables")
-
-    def stop(name):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "_apply", stop)
-        try:
-            store.upsert(page("u1"), 0)
-        except RuntimeError:
-            pass
-    store.upsert(page("u2"), 0, source="other")
-    store.upsert(page("u1"), 0)
-    assert {r.user_id for r in store.history().collect()} == {"u1", "u2"}
-    assert [r.plays for r in store.artist_plays().collect()] == [1, 1]
-
-
 def test_repeating_an_old_artist_update_keeps_later_ones(spark, scratch):
     from encore.plans.versions import ArtistHistoryStore
 
     lookup = lambda name: P.artist_lookups(spark, [(P.T0, [P.artist(name, ["rock"])])])
-    store = ArtistHistoryStore(spark, scratch)
-    for run, name in [("run-1", "A"), ("run-2", "B"), ("run-1", "A")]:
-        store.update(lookup(name), run)
+    store = ArtistHistoryStore(spark, f"{scratch}/artists")
+    for name in ["A", "B", "A"]:
+        store.update(lookup(name))
     assert {r.artist_id for r in store.read().collect()} == {"A", "B"}

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
+import pages as P
+import pytest
+
 from conftest import rows
+from encore import schemas
 from encore.plans import jobs
-from encore.plans.warehouse import BUILD_ORDER, Warehouse, stored
+from encore.plans.warehouse import BUILD_ORDER, QualityCheckFailed, Warehouse, stored
 from encore.sources import csv as csv_io
 
 
@@ -21,12 +28,31 @@ def test_refresh_twice_gives_the_same_tables(spark, data_dir, scratch):
     assert rows(stored(spark, scratch, "dim_albums")) == rows(jobs.dim_albums(spark, root))
 
 
-def test_failing_check_stops_the_build(spark, data_dir, scratch):
-    import pytest
+def test_failing_check_leaves_a_report_and_no_export(spark, data_dir, scratch):
+    from encore.plans.exports import build_and_export
 
-    from encore.plans.warehouse import QualityCheckFailed
     with pytest.raises(QualityCheckFailed):
-        Warehouse(spark, f"{data_dir}/sf0.01").refresh(scratch, fail_on_check=True)
+        build_and_export(Warehouse(spark, f"{data_dir}/sf0.01"), f"{scratch}/built",
+                         f"{scratch}/csv")
+    assert not os.path.exists(f"{scratch}/csv")
+    [report] = glob.glob(f"{scratch}/built/build-*/quality_report")
+    assert spark.read.parquet(report).where("NOT passed").count() > 0
+
+
+def test_build_and_export_writes_the_feeds_when_checks_pass(spark, scratch):
+    from encore.plans.exports import build_and_export
+
+    root = f"{scratch}/landing"
+    P.played(spark, [("u1", P.T0, 0, [(P.track("t1", ["A"]), "2026-03-01T10:00:00Z")])]) \
+        .write.parquet(f"{root}/played_pages.parquet")
+    P.audio_lookups(spark, [(P.T0, ["t1"])]).write.parquet(f"{root}/audio_lookups.parquet")
+    P.artist_lookups(spark, [(P.T0, [P.artist("A", ["rock"])])]).write.parquet(
+        f"{root}/artist_lookups.parquet")
+    for table in ["top_track_pages", "top_artist_pages", "playlist_pages", "playlist_item_pages"]:
+        spark.createDataFrame([], schemas.LANDED[table]).write.parquet(f"{root}/{table}.parquet")
+    back = build_and_export(Warehouse(spark, root), f"{scratch}/built", f"{scratch}/csv")
+    assert [(r.user_id, r.track_id, r.artist_genre) for r in back.collect()] == [
+        ("u1", "t1", "rock")]
 
 
 def test_csv_export_round_trip(spark, data_dir, scratch):

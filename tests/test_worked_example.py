@@ -117,10 +117,10 @@ def test_artist_history_store_appends_and_closes_versions(spark, scratch):
     late = P.artist_lookups(spark, [(t2, [P.artist("A", ["rock"], followers=2),
                                           P.artist("B", [], followers=5)])])
     store = ArtistHistoryStore(spark, f"{scratch}/artists")
-    store.update(first, "run-1")
+    store.update(first)
     assert [(r.valid_from, r.valid_to) for r in store.read().collect()] == [(t1, None)]
-    store.update(late, "run-2")
-    store.update(late, "run-2")
+    store.update(late)
+    store.update(late)
     got = sorted((r.artist_id, r.valid_from, r.valid_to, r.artist_followers)
                  for r in store.read().collect())
     assert got == [("A", t1, t2, 1), ("A", t2, t3, 2), ("A", t3, None, 1), ("B", t2, None, 5)]
