@@ -90,7 +90,8 @@ def check_not_null(tables: dict[str, DataFrame], declared=NOT_NULL) -> DataFrame
     frames = []
     for table, cols in by_table.items():
         counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        frames += [_row(counts, table, c, F.col(c)) for c in cols]
+        frames.append(counts.unpivot([], cols, "column_name", "failures").select(
+            F.lit(table).alias("table_name"), "column_name", "failures"))
     return _union(frames)
 
 
