@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -20,13 +22,16 @@ from encore.llm.common import map_rows
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-#: Kinds in the order in which they are tried at a place.
-PATTERN = re.compile(
+#: Kinds that their form and value settle.
+PLAIN = re.compile(
     r"(?P<date>(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-]|[./]\d))"
-    r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d))"
-    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
-    r"|(?P<phone>(?:(?<!\w)\+\d{1,3}[ .-]?)?(?:(?<!\d)\(\d{3}\)[ .-]?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"(?!\d))", re.ASCII)
+    r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d))", re.ASCII)
+#: Digits and marks in which cards and telephone numbers may stand side by side.
+NUMBERS = re.compile(r"[+(]?\d[\d ().+-]{10,}\d", re.ASCII)
+START = re.compile(r"[+(]|(?<!\d)\d", re.ASCII)
+CARD = re.compile(r"\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
+PHONE = re.compile(r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?:(?<!\d)\(\d{3}\)[ .-]?|(?<!\d)\d{3}[ .-])\d{3}[ .-]"
+                   r"\d{4}(?!\d)", re.ASCII)
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 
 
@@ -59,19 +64,29 @@ def _refill(shape: str, digits: str) -> str:
     return "".join([next(new) if c.isdigit() else c for c in shape])
 
 
-def card(text: str, key: bytes, back: bool) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    if checksum(digits[:-1]) != int(digits[-1]):
-        return None
-    size = len(digits) - 1
-    body = f"{permute(int(digits[:-1]), 10 ** size, key, back):0{size}}"
-    return _refill(text, body + str(checksum(body)))
+def _change_digits(digits: str, key: bytes, back: bool) -> str:
+    """Other digits with the same two check sums, doubling from the last or the one before.
+
+    A longer number around them is then valid exactly if it was before, so that the new text
+    is read like the old one.
+    """
+    size, body, last = len(digits) - 1, digits[:-1], int(digits[-1])
+    rest, after = last - checksum(body), checksum(digits)
+    while True:
+        body = f"{permute(int(body), 10 ** size, key, back):0{size}}"
+        new = body + str((checksum(body) + rest) % 10)
+        if checksum(new) == after:
+            return new
+
+
+def card(text: str, key: bytes, back: bool) -> str:
+    return _refill(text, _change_digits(re.sub(r"\D", "", text), key, back))
 
 
 def phone(text: str, key: bytes, back: bool) -> str:
     """The country code stays, the ten digits after it change."""
     digits = re.sub(r"\D", "", text)
-    return _refill(text, f"{digits[:-10]}{permute(int(digits[-10:]), 10 ** 10, key, back):010}")
+    return _refill(text, digits[:-10] + _change_digits(digits[-10:], key, back))
 
 
 def ip(text: str, key: bytes, back: bool) -> str | None:
@@ -83,16 +98,28 @@ def ip(text: str, key: bytes, back: bool) -> str | None:
 
 
 def date(text: str, key: bytes, back: bool) -> str | None:
-    """Days from 1900 to 2099; equal days are equal whatever way they are written."""
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-    try:
-        day = datetime.datetime.strptime(text, form).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, back)
-    return datetime.date.fromordinal(day).strftime(form)
+    """Days from 1900 to 2099; equal days are equal whatever way they are written.
+
+    With slashes the day comes first, or the month where that is no date. Days after the 12th
+    become such days, so that a date with the month first is read like that again.
+    """
+    forms = ["%Y-%m-%d"] if text[4] == "-" else [f"%d{text[2]}%m{text[5]}%Y"]
+    if text[2] == text[5] == "/":
+        forms.append("%m/%d/%Y")
+    for form in forms:
+        try:
+            day = datetime.datetime.strptime(text, form)
+        except ValueError:
+            continue
+        late, number = day.day > 12, day.toordinal()
+        if not FIRST_DAY <= number <= LAST_DAY:
+            return None
+        while True:
+            number = FIRST_DAY + permute(number - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, back)
+            new = datetime.date.fromordinal(number)
+            if (new.day > 12) == late:
+                return new.strftime(form)
+    return None
 
 
 def email_name(text: str, key: bytes, back: bool) -> str:
@@ -113,6 +140,57 @@ def email_name(text: str, key: bytes, back: bool) -> str:
 CHANGES = {"card": card, "phone": phone, "ip": ip, "date": date, "email": email_name}
 
 
+def _cards(text: str, start: int, first: bool) -> Iterator[int]:
+    """Where valid card numbers from ``start`` end.
+
+    Groups of one or two digits are read as a card only where a row of digits begins
+    (``first``); further on they are columns of figures.
+    """
+    longest = CARD.match(text, start)
+    for end in range(longest.end() if longest else 0, start + 12, -1):
+        if text[end - 1] in " -" or end < longest.end() and text[end] not in " -":
+            continue
+        groups = re.split("[ -]", text[start:end])
+        digits = "".join(groups)
+        if len(digits) < 13:
+            return
+        if (first or min(map(len, groups)) > 2) and checksum(digits[:-1]) == int(digits[-1]):
+            yield end
+
+
+def numbers(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """``start, end, kind`` of cards and telephone numbers outside the ``taken`` places.
+
+    Where they could be read in several ways, the one that covers the most digits counts, and
+    of equal ones the one with the most numbers.
+    """
+    out = []
+    for run in NUMBERS.finditer(text):
+        near = [t for t in taken if t[0] < run.end() and run.start() < t[1]]
+        found = []
+        for at in START.finditer(text, run.start(), run.end()):
+            start = at.start()
+            if number := PHONE.match(text, start):
+                found.append((number.end(), start, "phone"))
+            if at[0] not in "+(":
+                first = not re.search(r"[0-9][ -]$", text[max(0, start - 2):start])
+                found += [(end, start, "card") for end in _cards(text, start, first)]
+        found = sorted(f for f in found if not any(f[1] < t[1] and t[0] < f[0] for t in near))
+        ends, best = [0], [(0, 0, None, 0)]  # digits, numbers, the last one, what is before it
+        for one in found:
+            before = bisect_right(ends, one[1]) - 1
+            digits = len(re.sub(r"\D", "", text[one[1]:one[0]]))
+            way = (best[before][0] + digits, best[before][1] + 1, one, before)
+            ends.append(one[0])
+            best.append(way if way[:2] > best[-1][:2] else (*best[-1][:2], None, len(best) - 1))
+        at = len(best) - 1
+        while at:
+            _, _, one, at = best[at]
+            if one:
+                out.append((one[1], one[0], one[2]))
+    return out
+
+
 class Pseudonyms:
     """Replaces personal data in texts under one key, or puts it back."""
 
@@ -132,18 +210,17 @@ class Pseudonyms:
         A pseudonym is as long as what it replaces, but for network addresses; the places are
         those in the old text.
         """
-        found = [(m.start(), m.end(), m.lastgroup) for m in PATTERN.finditer(text)]
-        if "@" in text:
-            names = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)]
-            found = sorted(names + [f for f in found if not any(
-                f[0] < n[1] and n[0] < f[1] for n in names)])
+        found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
+        names = [*found]
+        for m in PLAIN.finditer(text):
+            if (self.change(m.lastgroup, m[0]) is not None
+                    and not any(m.start() < n[1] and n[0] < m.end() for n in names)):
+                found.append((m.start(), m.end(), m.lastgroup))
         parts, spans, last = [], [], 0
-        for start, end, kind in found:
-            new = self.change(kind, text[start:end])
-            if new is not None:
-                parts += [text[last:start], new]
-                spans.append((kind, start, end))
-                last = end
+        for start, end, kind in sorted(found + numbers(text, found)):
+            parts += [text[last:start], self.change(kind, text[start:end])]
+            spans.append((kind, start, end))
+            last = end
         return "".join([*parts, text[last:]]), spans
 
 

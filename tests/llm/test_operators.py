@@ -168,6 +168,19 @@ def test_pseudonyms_keep_format_and_turn_back():
     assert sorted(pii.permute(i, 77, b"k") for i in range(77)) == list(range(77))
 
 
+@pytest.mark.parametrize("text, kinds", [  # made-up numbers
+    ("4111 1111 1111 1111 12/27", ["card"]), ("4111111111111111 123", ["card"]),
+    ("4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1 12/27", ["card"]),
+    ("555-123-4567 555-987-6543", ["phone", "phone"]),
+    ("4111-1111-1111-1111 555-123-4567", ["card", "phone"]),
+    ("12/31/1985", ["date"]), ("31/12/1985 and 1985-12-31", ["date", "date"])])
+def test_personal_data_side_by_side_is_replaced(text, kinds):
+    for key in map(str, range(40)):
+        new, spans = pii.Pseudonyms(key).replace(text)
+        assert [s[0] for s in spans] == kinds
+        assert pii.Pseudonyms(key, back=True).replace(new)[0] == text
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language.fit(docs.where(~queries.held_out()))
