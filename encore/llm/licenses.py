@@ -59,13 +59,13 @@ def words(text: Column) -> Column:
 
 
 def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOTICES,
-                  max_shift: int = 2) -> DataFrame:
+                  max_shift: int = 4) -> DataFrame:
     """Every document with the spans that match a template.
 
     Returns ``doc_id, n_words, spans``; a span has ``template`` (its number in ``templates``),
     ``label``, ``first`` and ``last`` (words from 0) and ``cover`` (share of the template's
     word pairs that are there). ``max_shift`` is how many diagonals apart two runs of one
-    notice may lie. Templates have two words or more. A null text counts as empty; rows that
+    notice may lie; for longer templates it is half their length. Templates have two words or more. A null text counts as empty; rows that
     repeat both id and text count once.
     """
     pairs = [(i, t.label, t.least_cover, len(w) - 1, at, *w[at:at + 2])
@@ -91,8 +91,13 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOT
     # A diagonal with less than a quarter of the template is chance.
     votes = votes.where(F.col("template").isNull() | (F.size("hits") * 4 >= F.col("pairs")))
     along = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(
-        F.col("least") < 1, max_shift).otherwise(0)
+    shift = F.when(F.col("least") < 1, F.least(
+        F.col("pairs"), F.greatest(F.lit(max_shift), F.col("pairs") / 2))).otherwise(0)
+    # A run that is enough by itself doesn't take in repeats of its own words.
+    whole = F.size("hits") >= F.col("least") * F.col("pairs")
+    repeats = F.arrays_overlap("hits", F.lag("hits").over(along)) & (
+        whole | F.lag(whole).over(along))
+    apart = (F.col("diagonal") - F.lag("diagonal").over(along) > shift) | repeats
     votes = votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
     merged = votes.withColumn("group", F.sum("apart").over(along)).groupBy(
         *document, *about, "group").agg(
@@ -101,7 +106,8 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOT
         F.max(F.col("diagonal") + F.array_max("hits") + 1).alias("last"))
     cover = F.col("covered") / F.col("pairs")
     length = F.col("last") - F.col("first")
-    verified = (cover >= F.col("least")) & (length <= F.col("pairs") * 1.5)
+    verified = (cover >= F.col("least")) & (length <= F.col("pairs") + F.greatest(
+        F.lit(max_shift), F.col("pairs") / 2))
     span = F.struct("template", "label", F.col("first").cast("long").alias("first"),
                     F.col("last").cast("long").alias("last"), cover.alias("cover"))
     return merged.groupBy(*document).agg(F.array_sort(F.collect_list(

@@ -57,6 +57,15 @@ def test_a_notice_with_an_inserted_word_is_one_span(spark):
     assert [(s.label, s.first) for s in row.first().spans] == [("mit", 0)]
 
 
+def test_notices_with_several_inserted_words_are_found(spark):
+    terms = "licensed under the terms of the "
+    texts = [terms + "GNU General Public License version 3", terms + "Apache License, Version 2.0",
+             f"{licenses.NOTICES[1].text[:49]} " * 3 + licenses.NOTICES[1].text]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [s.label for s in r.spans] for r in licenses.find_licenses(docs).collect()}
+    assert found == {0: ["gpl", "gpl-3.0"], 1: ["apache", "apache-2.0"], 2: ["bsd"]}
+
+
 def test_targets_are_shared_out_below_the_limit():
     assert mixing.targets([100, 100, 100], [5, 2, 1]) == pytest.approx([187.5, 75, 37.5])
     assert mixing.targets([10, 100, 0], [9, 1, 5]) == pytest.approx([30, 80, 0])
