@@ -57,15 +57,15 @@ def member(ngrams: np.ndarray) -> int:
 
 
 def chosen_paths(ngrams: np.ndarray, runs: int, depth: int) -> list[list[int]]:
-    """For each run the path after one step, two steps and so on."""
+    """For each run the path after one step, two steps and so on.
+
+    Every step is drawn from all n-grams, so that two texts share it with the probability of
+    their similarity, however short they are.
+    """
     path = _mix(np.arange(1, runs + 1, dtype=np.uint64))
-    used = np.zeros((runs, len(ngrams)), bool)
     steps = []
     for _ in range(depth):
-        draws = _mix(ngrams[None, :] ^ path[:, None])
-        draws[used] = np.iinfo(np.uint64).max
-        chosen = draws.argmin(axis=1)
-        used[np.arange(runs), chosen] = True
+        chosen = _mix(ngrams[None, :] ^ path[:, None]).argmin(axis=1)
         path = _mix(path + ngrams[chosen])
         steps.append(path.view(np.int64))
     return np.stack(steps, axis=1).tolist()
@@ -176,17 +176,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, depth:
     runs = runs_for(recall, similarity, depth)
 
     def scan():
-        def row(doc_id, text):
+        def row(doc_id, text, text_key):
             ngrams = word_ngrams(text, n)
             if not len(ngrams):
-                return [(doc_id, None, None)]
-            return [(doc_id, member(ngrams), chosen_paths(ngrams, runs, depth))]
+                return [(doc_id, text_key, None, None)]
+            return [(doc_id, text_key, member(ngrams), chosen_paths(ngrams, runs, depth))]
         return row
 
-    scanned = stored(map_rows(docs.select("doc_id", "text"), "doc_id bigint, member bigint, "
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    scanned = stored(map_rows(keyed, "doc_id bigint, text_key bigint, member bigint, "
                               "paths array<array<bigint>>", scan), "scanned")
     members = stored(scanned.where("member is not null").groupBy("member").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
+        F.coalesce(F.min_by("text_key", "doc_id"), F.min("text_key")).alias("text_key"),
         F.any_value("paths").alias("paths")), "members")
 
     # All steps of all runs at once: a member's bucket in a run is the first one small enough.
@@ -200,12 +202,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, depth:
     # Buckets with the same members are one.
     wanted = ends.groupBy("member").agg(F.collect_set(F.struct(
         "run", "level", F.xxhash64("size", "who").alias("bucket"), "size")).alias("own"))
-    wanted = wanted.join(members.select("member", "doc_id", "copies"), "member")
+    wanted = wanted.join(members.select(
+        "member", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "copies"), "member")
 
     def spread():
-        def row(doc_id, text, known, copies, own):
+        def row(text, known, copies, own):
             ngrams = word_ngrams(text, n)
-            if member(ngrams) != known:  # another row with this id
+            if member(ngrams) != known:  # another text with this key
                 return
             data = ngrams.astype(np.uint32)
             data = np.unique(data).tobytes()
@@ -226,8 +229,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, depth:
 
     schema = ("comparison bigint, bucket bigint, across boolean, side int, member bigint, "
               "copies bigint, buckets array<bigint>, ngrams binary")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    spread_out = map_rows(texts.select("doc_id", "text", "member", "copies", "own"), schema, spread)
+    # Copies without an id can't be told apart, so one of them stands for all.
+    texts = keyed.where("doc_id is not null").union(
+        keyed.where("doc_id is null").dropDuplicates(["text"]))
+    texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))
+                       & (F.col("text_key") == F.col("_key")))
+    spread_out = map_rows(texts.select("text", "member", "copies", "own"), schema, spread)
     arrow = to_arrow_schema(StructType.fromDDL("member bigint, links bigint, root bigint"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

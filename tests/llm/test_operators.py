@@ -167,6 +167,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found[0].class_id == 0 and {r.class_id for i, r in found.items() if links[i]} == {1}
 
 
+def test_short_texts_share_steps_as_often_as_they_are_similar():
+    ngrams = jaccard.word_ngrams("a b c d e f g h i")
+    paths = [jaccard.chosen_paths(g, 20_000, 3) for g in (ngrams, ngrams[:4])]
+    met = sum(a[-1] == b[-1] for a, b in zip(*paths)) / 20_000
+    assert len(ngrams) == 5 and met == pytest.approx(0.8 ** 3, abs=0.02)
+
+
+def test_near_duplicates_without_ids_keep_their_links(spark):
+    texts = [ENGLISH * 3, ENGLISH * 3, ENGLISH * 3 + "today", GERMAN]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert sorted(r.links for r in jaccard.near_duplicates(docs).collect()) == [0, 2, 2, 2]
+
+
 def test_pseudonyms_keep_format_and_turn_back():
     new, spans = pii.Pseudonyms("key").replace(PRIVATE)
     assert [s[0] for s in spans] == ["phone", "email", "card", "date", "ip"]
