@@ -158,6 +158,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has a language, with all their columns."""
+    """The documents whose text has a language, with all their columns.
+
+    When the model has learned no language, every text with a letter counts as having one.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predictor(docs.sparkSession, model)(F.col("text"))["lang_pred"]
                       != UNDETERMINED)

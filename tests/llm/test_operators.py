@@ -203,6 +203,12 @@ def test_personal_data_side_by_side_is_replaced(text, kinds):
         assert pii.Pseudonyms(key, back=True).replace(new)[0] == text
 
 
+def test_without_any_label_texts_with_letters_stay(docs):
+    plain = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(plain, language.fit(plain))
+    assert {r.doc_id for r in kept.collect()} == {*range(len(TEXTS))} - {4, 5, 6}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language.fit(docs.where(~queries.held_out()))
