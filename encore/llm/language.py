@@ -7,8 +7,8 @@ none of that length is known, the next shorter one is tried.
 
 from __future__ import annotations
 
-import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -100,16 +100,20 @@ def _log_shares(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
 
 def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000,
         max_runs: int = 60_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``max_documents`` labelled documents.
+    """Learn from ``text`` and ``lang`` of about ``max_documents`` documents of each language.
 
     The documents are those whose ``doc_id`` has the smallest hashes, whatever their order
-    in storage. The ``max_words`` most frequent words and ``max_runs`` most frequent letter
-    runs are kept, which bounds the model. Rows without text or language teach nothing.
+    in storage. Of each language up to ``max_words`` most frequent words and ``max_runs`` most
+    frequent letter runs are kept, so that a rare one is learned beside any other. Rows without
+    text or language teach nothing.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
-    share = min(1.0, max_documents / max(1, labelled.count()))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), max_documents / F.count("*")).alias(
+        "share")).collect()
+    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30))
-    chosen = labelled.where(F.col("text").isNotNull() & (draw <= math.ceil(share * (1 << 30))))
+    chosen = labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(
+        draw <= F.ceil(F.col("share") * (1 << 30)))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))
     words = chosen.select("lang", F.explode(letters).alias("item")).groupBy(
         "lang", "item").agg(F.count("*").alias("n")).persist()
@@ -120,14 +124,24 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000,
         lambda n: F.substring(padded, i, n))))
     short = words.where(F.length("item") <= 64)
     runs = short.select("lang", "n", F.explode(pieces).alias("item")).groupBy("lang", "item").agg(
-        F.sum("n").alias("n"))
+        F.sum("n").alias("n")).persist()
 
     def most(counts: DataFrame, limit: int, least: int) -> list:
-        return counts.where(F.col("n") >= least).orderBy(
-            F.desc("n"), "lang", "item").limit(limit).select("lang", "item", "n").collect()
+        """Items from the count on from which all of a language fit; its highest always does."""
+        counts = counts.where(F.col("n") >= least)
+        kept, cuts = Counter(), {}
+        for language, n, items in sorted(counts.groupBy("lang", "n").agg(
+                F.count("*")).collect(), key=lambda r: -r[1]):
+            kept[language] += items
+            if kept[language] <= limit or language not in cuts:
+                cuts[language] = n
+        cuts = counts.sparkSession.createDataFrame([*cuts.items()], "lang string, cut long")
+        return counts.join(F.broadcast(cuts), "lang").where("n >= cut").select(
+            "lang", "item", "n").collect()
 
     top_words, top_runs = most(words, max_words, 3), most(runs, max_runs, 1)
     words.unpersist()
+    runs.unpersist()
     languages = sorted({row[0] for row in top_runs})
     return LanguageModel(languages, _log_shares(top_words, languages),
                          _log_shares(top_runs, languages))

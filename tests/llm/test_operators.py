@@ -209,6 +209,14 @@ def test_without_any_label_texts_with_letters_stay(docs):
     assert {r.doc_id for r in kept.collect()} == {*range(len(TEXTS))} - {4, 5, 6}
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    docs = spark.createDataFrame([(i, GERMAN if i < 3 else ENGLISH, "de" if i < 3 else "en")
+                                  for i in range(900)], "doc_id long, text string, lang string")
+    model = language.fit(docs, max_documents=10, max_words=20, max_runs=60)
+    assert model.languages == ["de", "en"]
+    assert language.Identifier(model).predict("der hund und die katze")[0] == "de"
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language.fit(docs.where(~queries.held_out()))
