@@ -1,7 +1,7 @@
 """Mix sources to target weights, in blocks of words.
 
-The documents of a source are packed into blocks of a fixed number of words. Every output
-shard draws how many of its slots each source fills, and the n-th slot that a source fills
+The documents of a source are packed into blocks of a fixed number of words. A source's target
+fixes how many slots it fills, spread over all output shards, and the n-th slot that it fills
 anywhere holds the block at place n of a pseudorandom permutation of its blocks; when all
 have been used, the next permutation begins. Slots and blocks meet in a join by index.
 """
@@ -96,32 +96,36 @@ class Mix:
         self.places = stored(running_total(
             named.select("doc_id", "text_key", "size", "number", "source_size", "target"),
             ["number"], F.col("size"), [F.col("doc_id"), F.col("text_key")], "start"), "places")
-        self.slots = self._slots(draws, shard_blocks, limit, seed)
+        self.slots = self._slots(draws, blocks, shard_blocks, limit, seed)
 
-    def _slots(self, draws: list[float], shard_blocks: int, limit: float, seed: int) -> DataFrame:
-        """``shard, number, block``: which block fills each slot."""
-        total = max(0, round(sum(draws)))
-        shares = np.array(draws) / (sum(draws) or 1)
+    def _slots(self, draws: list[float], blocks: list[int], shard_blocks: int, limit: float,
+               seed: int) -> DataFrame:
+        """``shard, number, turn, block``: which block fills each slot.
+
+        Every source has its slots from its target; shards have about ``shard_blocks`` each.
+        """
+        most = np.floor(limit * np.array(blocks) + 1e-9)
+        # Rounded along the running total, so that small sources together keep their share.
+        sums = np.floor(np.cumsum([0.0, *draws]) + 0.5 + 1e-6)
+        slots = np.minimum(np.diff(sums), most)
+        total = int(slots.sum())
+        shards = math.ceil(total / shard_blocks)
 
         def make():
+            offset = np.random.default_rng(seed).random(len(slots)) * 0.999
+
             def row(shard):
-                wanted = shares * min(shard_blocks, total - shard * shard_blocks)
-                sure = np.floor(wanted + 1e-9)
-                rest = np.maximum(wanted - sure, 0)
-                left = round(wanted.sum() - sure.sum())
-                if left > 0:  # whole parts are certain, so only the rest is drawn
-                    rng = np.random.default_rng([seed, shard])
-                    sure = sure + rng.multinomial(left, rest / rest.sum())
-                return [(shard, i, int(n)) for i, n in enumerate(sure) if n]
+                # A source's slots are spread evenly; its offset says where a part of one falls.
+                before, after = (np.floor(slots * (s / shards) + offset).astype(int)
+                                 for s in (shard, shard + 1))
+                return [(shard, i, int(a), int(b)) for i, (a, b) in enumerate(zip(before, after))
+                        if b > a]
             return row
 
-        shards = self.docs.sparkSession.range(math.ceil(total / shard_blocks))
-        counts = map_rows(shards, "shard bigint, number int, n bigint", make)
-        counts = running_total(counts, ["number"], F.col("n"), [F.col("shard")], "before")
-        turns = counts.withColumn("turn", F.explode(
-            F.sequence(F.col("before"), F.col("before") + F.col("n") - 1)))
-        turns = turns.join(F.broadcast(self.sources.select("number", "blocks")), "number").where(
-            F.col("turn") < F.floor(F.lit(limit) * F.col("blocks")))
+        counts = map_rows(self.docs.sparkSession.range(shards),
+                          "shard bigint, number int, before bigint, after bigint", make)
+        turns = counts.withColumn("turn", F.explode(F.sequence("before", F.col("after") - 1)))
+        turns = turns.join(F.broadcast(self.sources.select("number", "blocks")), "number")
 
         @F.pandas_udf("long")
         def place(turn: pd.Series, blocks: pd.Series, key: pd.Series) -> pd.Series:

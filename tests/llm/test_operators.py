@@ -87,6 +87,15 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert words == sum(r.taken for r in rows)
 
 
+def test_small_sources_reach_their_targets_over_many_shards(spark):
+    docs = spark.range(312).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 32).alias("text"),
+        F.when(F.col("id") < 12, F.concat(F.lit("s"), "id")).otherwise("big").alias("source"))
+    mix = mixing.Mix(docs, lambda names: [1.0] * len(names), block_words=32, shard_blocks=4)
+    assert [r.taken for r in mix.taken().where("doc_id < 12").collect()] == [96] * 12
+    assert mix.slots.select("shard").distinct().count() > 50
+
+
 def test_fingerprints_locate_an_edit():
     lines = [f"{ENGLISH} line {i}" for i in range(40)]
     old = fingerprints.fingerprint("\n".join(lines))
