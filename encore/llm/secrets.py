@@ -69,8 +69,7 @@ class Automaton:
         scores = sorted(self.score(e) for e in examples)
         #: Nineteen in twenty examples score at least this.
         self.usual = scores[len(scores) // 20] if scores else 0.0
-        lengths = sorted(map(len, examples)) or [0]
-        self.lengths = (lengths[0], lengths[-1])
+        self.shortest = min(map(len, examples), default=0)
 
     def _grow(self, example: str) -> None:
         state = 0
@@ -148,8 +147,7 @@ class Automaton:
 
     def likelihood(self, text: str) -> float:
         """1 for a string as likely as the examples, towards 0 the less likely it is."""
-        short, long = self.lengths
-        if not short <= len(text) <= 2 * long:
+        if len(text) < self.shortest:
             return 0.0
         return min(1.0, math.exp(self.score(text) - self.usual))
 

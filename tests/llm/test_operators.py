@@ -156,6 +156,11 @@ def test_secrets_are_found_by_learned_format():
     assert max(map(learned.likelihood, ["international-1999", "ABCDEFGH12345678"])) < 0.1
 
 
+def test_long_secrets_are_found_by_learned_format():
+    keys = [hashlib.sha256(str(i).encode()).hexdigest()[:20] for i in range(300)]  # made up
+    assert secrets.Automaton(keys).likelihood("".join(keys[:10])) > 0.8
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = [f"w{i}" for i in range(120)]
     texts = {0: "", 1: " ".join(base), 2: " ".join(base).upper()}
