@@ -31,12 +31,34 @@ WORDS_PER_PIECE = 4
 #: Hexadecimal digits of a piece's hash in the written fingerprint.
 PIECE_DIGITS = 6
 WORDS = re.compile(r"\s*\S+\s*")
+#: Longer words, as in text without spaces, are cut inside: after one character in so many,
+#: by the checksum of the last few, and at the latest after so many.
+LONG_WORD, CHARS_PER_PIECE, LAST_CHARS, MOST_CHARS = 24, 8, 4, 64
+
+
+def _cut(word: str) -> list[str]:
+    """A long word in pieces; the last one is what is left."""
+    out, start = [], 0
+    for end in range(LAST_CHARS, len(word)):
+        if end - start >= LAST_CHARS and (end - start == MOST_CHARS or zlib.crc32(
+                word[end - LAST_CHARS:end].encode("utf-8", "replace")) % CHARS_PER_PIECE == 0):
+            out.append(word[start:end])
+            start = end
+    return [*out, word[start:]]
 
 
 def pieces(paragraph: str) -> list[str]:
-    """A paragraph cut after every word whose checksum says so; joined, it is whole again."""
+    """A paragraph cut after every word whose checksum says so; joined, it is whole again.
+
+    Long words are cut inside as well.
+    """
     out, rest = [], []
     for word in WORDS.findall(paragraph) or [paragraph]:
+        if len(word) > LONG_WORD and len(word.strip()) > LONG_WORD:
+            *before, word = _cut(word)
+            if before:
+                out += ["".join([*rest, before[0]]), *before[1:]]
+                rest = []
         rest.append(word)
         if zlib.crc32(word.strip().encode("utf-8", "replace")) % WORDS_PER_PIECE == 0:
             out.append("".join(rest))

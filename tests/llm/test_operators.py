@@ -105,6 +105,14 @@ def test_fingerprints_locate_an_edit():
     assert 0.9 < fingerprints.likeness(old, new) < 1 == fingerprints.likeness(old, old)
 
 
+def test_an_edit_of_text_without_spaces_keeps_the_rest():
+    text = "".join(chr(0x4E00 + i * i * 7 % 5000) for i in range(600))  # made up
+    for line, other in ((text, text[::-1]), ("x" * 3000, "y" * 3000)):
+        assert "".join(fingerprints.pieces(line)) == line
+        old, new = (fingerprints.fingerprint(t) for t in (line, fingerprints.edit(line, other)))
+        assert 0.5 < fingerprints.likeness(old, new) < 1
+
+
 def test_documents_meet_their_neighbour_across_buckets(spark):
     docs = spark.createDataFrame([(i * i, f"text number {i} " * 3) for i in range(50)],
                                  "doc_id long, text string").repartition(7)
