@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import (bpe, exact_dedup, fingerprints, jaccard, language, licenses, mixing, pii,
-                        secrets, sharding)
+from encore.llm import (alignment, bpe, contamination, exact_dedup, fingerprints, jaccard, language,
+                        licenses, mixing, pii, secrets, sharding)
 
 #: Vocabulary file of the encoding job, in the folder that ``TOKENIZER_DIR`` names.
 VOCABULARY = "word_bpe_49k.json"
+#: Files of the two tokenizers that are aligned, in the same folder.
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Weights of the sources in code-point order, repeating.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SHARDS = 8
@@ -21,8 +23,8 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +121,22 @@ def language_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near duplicates of every document and its number of links."""
     return jaccard.near_duplicates(documents(spark, sf_dir))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stands in items of the benchmark, and in which.
+
+    ``items_sha256`` is the digest of the ids of these items as text, sorted and comma-joined.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = contamination.find_passages(documents(spark, sf_dir), items)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align(documents(spark, sf_dir), vocabulary_path(BYTE_LEVEL),
+                           vocabulary_path(PIECES))
