@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from encore.llm import alignment, queries
 
@@ -58,3 +60,13 @@ def test_pieces_of_long_texts_encode_alike(paths, monkeypatch):
     monkeypatch.setattr(alignment, "PIECE_CHARS", 40)
     assert len([*alignment._pieces(text)]) > 40
     assert alignment.encode_both(text, *encoders) == whole and whole[0]
+
+
+def test_byte_level_ids_equal_the_tokenizers_library(paths):
+    tokenizer = Tokenizer.from_file(paths[0])
+    tokenizer.encode_special_tokens = True
+    encoder, draw = alignment.ByteLevel(paths[0]), random.Random(2)
+    letters = [*map(chr, range(0xD800)), *"ab 1.'\n" * 4000]
+    for _ in range(3000):
+        text = "".join(draw.choices(letters, k=20))
+        assert encoder.encode(text) == tokenizer.encode(" " + text, add_special_tokens=False).ids
