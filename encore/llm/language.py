@@ -13,11 +13,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import share_package
+from encore.llm.common import share_package, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: What a text without letters gets.
@@ -30,29 +31,28 @@ REMEMBERED_WORDS = 300_000
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and letter runs, one number per language."""
+    """Log frequencies of words and letter runs: a row of ``scores`` for each, by language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray] = field(default_factory=dict)
-    runs: dict[str, np.ndarray] = field(default_factory=dict)
+    words: dict[str, int] = field(default_factory=dict)
+    runs: dict[str, int] = field(default_factory=dict)
+    scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
 
     def word(self, word: str) -> np.ndarray:
         """Score of one lower-case word in each language."""
         known = self.words.get(word)
         if known is not None:
-            return known
-        total, at, runs = np.zeros(len(self.languages)), 0, f" {word} "
-        found = 0
+            return self.scores[known]
+        found, at, runs = [], 0, f" {word} "
         while at < len(runs):
             for length in range(min(LONGEST_RUN, len(runs) - at), 0, -1):
-                score = self.runs.get(runs[at:at + length])
-                if score is not None:
-                    total += score
-                    found += 1
+                place = self.runs.get(runs[at:at + length])
+                if place is not None:
+                    found.append(place)
                     at += length - 1
                     break
             at += 1
-        return total / max(1, found)
+        return self.scores[found].sum(axis=0, dtype=float) / max(1, len(found))
 
 
 class Identifier:
@@ -88,14 +88,14 @@ class Identifier:
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def _log_shares(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log share of each item among all items of a language."""
-    place = {language: i for i, language in enumerate(languages)}
-    counts: dict[str, np.ndarray] = {}
-    for language, item, count in rows:
-        counts.setdefault(item, np.zeros(len(languages)))[place[language]] = count
-    totals = sum(counts.values()) if counts else np.zeros(len(languages))
-    return {item: np.log((c + 0.1) / (totals + 0.1 * len(counts))) for item, c in counts.items()}
+def _log_shares(counts: pa.Table, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The items of ``counts`` (``lang, item, n``) and their smoothed log shares by language."""
+    items = counts["item"].combine_chunks().dictionary_encode()
+    table = np.zeros((len(items.dictionary), len(languages)))
+    place = pc.index_in(counts["lang"], pa.array(languages, pa.string()))
+    table[items.indices.to_numpy(), place.to_numpy()] = counts["n"].to_numpy()
+    shares = np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * max(1, len(table))))
+    return items.dictionary.to_pylist(), shares.astype(np.float32)
 
 
 def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000,
@@ -115,18 +115,18 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000,
     chosen = labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(
         draw <= F.ceil(F.col("share") * (1 << 30)))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))
-    words = chosen.select("lang", F.explode(letters).alias("item")).groupBy(
-        "lang", "item").agg(F.count("*").alias("n")).persist()
+    words = stored(chosen.select("lang", F.explode(letters).alias("item")).groupBy(
+        "lang", "item").agg(F.count("*").alias("n")), "language-words")
     padded = F.concat(F.lit(" "), "item", F.lit(" "))
     starts = F.sequence(F.lit(1), F.length("item") + 2)
     pieces = F.flatten(F.transform(starts, lambda i: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(LONGEST_RUN), F.length("item") + 3 - i)),
         lambda n: F.substring(padded, i, n))))
     short = words.where(F.length("item") <= 64)
-    runs = short.select("lang", "n", F.explode(pieces).alias("item")).groupBy("lang", "item").agg(
-        F.sum("n").alias("n")).persist()
+    runs = stored(short.select("lang", "n", F.explode(pieces).alias("item")).groupBy(
+        "lang", "item").agg(F.sum("n").alias("n")), "language-runs")
 
-    def most(counts: DataFrame, limit: int, least: int) -> list:
+    def most(counts: DataFrame, limit: int, least: int) -> pa.Table:
         """Items from the count on from which all of a language fit; its highest always does."""
         counts = counts.where(F.col("n") >= least)
         kept, cuts = Counter(), {}
@@ -137,30 +137,35 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000,
                 cuts[language] = n
         cuts = counts.sparkSession.createDataFrame([*cuts.items()], "lang string, cut long")
         return counts.join(F.broadcast(cuts), "lang").where("n >= cut").select(
-            "lang", "item", "n").collect()
+            "lang", "item", "n").orderBy("item", "lang").toArrow()
 
     top_words, top_runs = most(words, max_words, 3), most(runs, max_runs, 1)
-    words.unpersist()
-    runs.unpersist()
-    languages = sorted({row[0] for row in top_runs})
-    return LanguageModel(languages, _log_shares(top_words, languages),
-                         _log_shares(top_runs, languages))
+    languages = sorted(pc.unique(top_runs["lang"]).to_pylist())
+    (words, word_scores), (runs, run_scores) = (
+        _log_shares(top, languages) for top in (top_words, top_runs))
+    return LanguageModel(
+        languages, {w: i for i, w in enumerate(words)},
+        {r: i for i, r in enumerate(runs, len(words))}, np.concatenate([word_scores, run_scores]))
 
 
 def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
     """A function that turns a text column into ``lang_pred`` and ``score``.
 
     A null text, or one without a letter, gets ``und`` and score 0, as does every text when
-    the model has learned no language. Ties go to the language that sorts first.
+    the model has learned no language. Ties go to the language that sorts first. Texts become
+    Python strings one at a time, so that long ones don't add up.
     """
     share_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Identifier(shared.value)
         for texts in batches:
-            yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
+            found = [own.predict(text.as_py()) for text in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array([f[0] for f in found], pa.string()),
+                 pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
     return predict
 
@@ -172,11 +177,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has a language, with all their columns.
+    """The documents whose text has a language, which goes into ``lang``; other columns stay.
 
-    When the model has learned no language, every text with a letter counts as having one.
+    When the model has learned no language, every text with a letter counts as having one and
+    keeps its ``lang``.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predictor(docs.sparkSession, model)(F.col("text"))["lang_pred"]
-                      != UNDETERMINED)
+    found = docs.withColumn("lang", predictor(docs.sparkSession, model)(F.col("text"))["lang_pred"])
+    return found.where(F.col("lang") != UNDETERMINED)
