@@ -167,7 +167,8 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column], C
                 [pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
-    return predict
+    # Else a filter on the result would be moved below it and run everything a second time.
+    return predict.asNondeterministic()
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
