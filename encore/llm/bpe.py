@@ -13,12 +13,11 @@ import hashlib
 import json
 import unicodedata
 from array import array
-from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
 
-from encore.llm.common import map_rows
+from encore.llm.common import kept_in_worker, map_rows
 
 #: Distinct words that one Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
@@ -153,10 +152,9 @@ def remembered(known: dict[str, bytes], key: str, encode) -> bytes:
     return ids
 
 
-@lru_cache(maxsize=2)
 def codec(path: str) -> BytePairCodec:
-    """The codec of a file, read once per Python process."""
-    return BytePairCodec(path)
+    """The codec of a file, read once for all tasks of a Python worker."""
+    return kept_in_worker(("codec", path), lambda: BytePairCodec(path))
 
 
 def little_endian(ids: array) -> bytes:

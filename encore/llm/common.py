@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +34,21 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([own, *filter(None, paths)])
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept_in_worker(owner: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept for later tasks of the same ``owner`` in this Python worker.
+
+    Workers serve one stage after another. What another owner has kept is dropped first, so
+    that the memories of several stages don't add up.
+    """
+    if owner not in _kept:
+        _kept.clear()
+        _kept[owner] = make()
+    return _kept[owner]
+
+
 def map_rows(frame: DataFrame, schema: str,
              make: Callable[[], Callable[..., Iterable[tuple]]]) -> DataFrame:
     """Run every row of ``frame`` through a Python function that yields rows of ``schema``.

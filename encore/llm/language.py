@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import share_package, stored
+from encore.llm.common import kept_in_worker, share_package, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: What a text without letters gets.
@@ -160,7 +160,8 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column], C
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = Identifier(shared.value)
+        model = shared.value
+        own = kept_in_worker(("language", id(model)), lambda: Identifier(model))
         for texts in batches:
             found = [own.predict(text.as_py()) for text in texts]
             yield pa.StructArray.from_arrays(
