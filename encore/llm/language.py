@@ -8,6 +8,7 @@ none of that length is known, the next shorter one is tried.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -26,7 +27,7 @@ UNDETERMINED = "und"
 #: Longest letter run that stands in for an unseen word.
 LONGEST_RUN = 4
 #: Distinct words that one task remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 @dataclass
@@ -109,8 +110,7 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000,
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), max_documents / F.count("*")).alias(
-        "share")).collect()
-    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+        "share"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30))
     chosen = labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(
         draw <= F.ceil(F.col("share") * (1 << 30)))
@@ -135,7 +135,8 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_words: int = 60_000,
             kept[language] += items
             if kept[language] <= limit or language not in cuts:
                 cuts[language] = n
-        cuts = counts.sparkSession.createDataFrame([*cuts.items()], "lang string, cut long")
+        cuts = counts.sparkSession.createDataFrame(pa.table({
+            "lang": pa.array([*cuts], pa.string()), "cut": pa.array([*cuts.values()], pa.int64())}))
         return counts.join(F.broadcast(cuts), "lang").where("n >= cut").select(
             "lang", "item", "n").orderBy("item", "lang").toArrow()
 
@@ -156,12 +157,11 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column], C
     Python strings one at a time, so that long ones don't add up.
     """
     share_package(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared, owner = spark.sparkContext.broadcast(model), ("language", uuid.uuid4().hex)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
-        own = kept_in_worker(("language", id(model)), lambda: Identifier(model))
+        own = kept_in_worker(owner, lambda: Identifier(shared.value))
         for texts in batches:
             found = [own.predict(text.as_py()) for text in texts]
             yield pa.StructArray.from_arrays(
