@@ -68,3 +68,21 @@ def fill_forward_along(df: DataFrame, key: str, bucket: str, order: Sequence[str
     return (rows.join(carried, [key, bucket], "left")
             .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
             .drop("_carry"))
+
+
+def greatest_before(df: DataFrame, key: str, bucket: str, order: str, value: str,
+                    out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the same ``key`` in all rows before this one.
+
+    ``order`` must be unique within a key and ``bucket`` monotone in it; ``bucket`` is dropped.
+    Each bucket has a window of its own and starts from the greatest value of the buckets
+    before it.
+    """
+    so_far = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy(key, bucket).agg(F.max(value).alias("_greatest")).select(
+        key, bucket, F.max("_greatest").over(
+            so_far(Window.partitionBy(key).orderBy(bucket))).alias("_carried"))
+    within = F.max(value).over(so_far(Window.partitionBy(key, bucket).orderBy(order)))
+    return (df.withColumn("_within", within).join(carried, [key, bucket])
+            .withColumn(out, F.greatest("_within", "_carried"))
+            .drop("_within", "_carried", bucket))

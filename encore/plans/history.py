@@ -221,7 +221,7 @@ def playlist_size_quantiles(playlists: DataFrame, accuracy: int = 10000) -> Data
 # Independent statements over the landed tables registered as views under their names.
 
 _STAMP = "'^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})'"
-_PLAYED_UTC_SQL = f"""
+PLAYED_UTC_SQL = f"""
     try_cast(CASE WHEN regexp_extract(e.played_at, {_STAMP}, 1) <> ''
                   THEN regexp_extract(e.played_at, {_STAMP}, 1) || ' ' ||
                        regexp_extract(e.played_at, {_STAMP}, 2)
@@ -243,7 +243,7 @@ history_candidates AS (
                          generate_subscripts(p.body.items, 1) AS pos) g
 ),
 history_plays AS (
-    SELECT user_id, {_PLAYED_UTC_SQL} AS played_utc,
+    SELECT user_id, {PLAYED_UTC_SQL} AS played_utc,
            e.track.id AS track_id, e.track.album.id AS album_id,
            e.track.artists[1].id AS artist_id, e.track.duration_ms / 60000 AS track_duration,
            fetched_at, position

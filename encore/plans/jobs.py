@@ -11,13 +11,15 @@ defaults of the underlying steps unless given.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import catalogs, feeds, history, insights, operations, quality
-from encore.plans.warehouse import Warehouse, run_checks
+from encore.plans import (catalogs, feeds, history, insights, moods, operations, playlists,
+                          quality, reviews)
+from encore.plans.warehouse import Warehouse, needed_for, run_checks
 from encore.session import shared_dir
-from encore.sources.tables import keep_table
+from encore.sources.tables import keep_table, table_folder, write_table
 
 LANDED_TABLES = ["played_pages", "top_track_pages", "top_artist_pages", "playlist_pages",
                  "playlist_item_pages", "audio_lookups", "artist_lookups"]
@@ -232,6 +234,36 @@ def refresh_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
     return _w(spark, root).refresh(target)
 
 
+def publish_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Build with one current row per dimension key; publish only if every check passes."""
+    from encore.plans.exports import publish
+    return publish(Warehouse(spark, root, resolve="latest"),
+                   out_dir or table_folder(spark, root, "published"))
+
+
+class ModelWarehouse(KeptWarehouse):
+    """Stores only what is asked for under its name; models read the stored feeds."""
+
+    def _hold(self, name: str, df: DataFrame) -> DataFrame:
+        if name in ("audio_catalog", "artist_catalog"):  # part of the feeds, not a table here
+            return write_table(df, f"{shared_dir(self.spark)}/{name}-{uuid.uuid4().hex}")
+        return super()._hold(name, df)
+
+    def part(self, feed: str, columns: Iterable[str]) -> DataFrame:
+        return getattr(self, feed).select(*columns)
+
+
+def build_model(spark: SparkSession, root: str, model: str = "vw_songplays_genres") -> DataFrame:
+    """Build one model with all that it rests on, and nothing else; count each table."""
+    w, built = ModelWarehouse(spark, root), []
+    for name, kind in needed_for(model):
+        table = w.table(name)
+        if kind == "view":
+            _view(table, name)
+        built.append((name, "view" if kind == "view" else "table", table.count()))
+    return spark.createDataFrame(built, "table_name string, stored_as string, row_count bigint")
+
+
 # playlist questions ------------------------------------------------------------------------
 
 def playlist_common_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -282,6 +314,32 @@ def cap_feed(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     return insights.cap_feed(CatalogWarehouse(spark, root).playlist_items, n)
 
 
+def _entries(spark: SparkSession, root: str) -> DataFrame:
+    """Account, playlist and track of every playlist entry, stored for the joins that follow."""
+    entries = _w(spark, root).part("playlist_items", ["user_id", "playlist_id", "track_id"])
+    return keep_table(entries, root, "playlist_entries")
+
+
+def track_neighbours(spark: SparkSession, root: str, k: int = 50, at_least: int = 2) -> DataFrame:
+    """For every track, the k tracks that most typically share playlists with it."""
+    return keep_table(playlists.track_neighbours(_entries(spark, root), k, at_least), root,
+                      "track_neighbours")
+
+
+def recommended_tracks(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Per account, the k tracks it doesn't know yet that best match what it plays."""
+    entries = _entries(spark, root)
+    neighbours = keep_table(playlists.track_neighbours(entries), root, "track_neighbours")
+    return playlists.recommended_tracks(_history(spark, root), entries, neighbours, k)
+
+
+def playlist_track_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which tracks each playlist held, from which run to which, over all runs."""
+    w = _w(spark, root)
+    return playlists.playlist_track_history(
+        w.landed("playlist_pages"), w.landed("playlist_item_pages", ["track_id"]))
+
+
 # listening profiles ------------------------------------------------------------------------
 
 def user_top_genres(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -306,6 +364,12 @@ def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
         "songplays", ["user_id", "songplays_id", "track_id"]))
 
 
+def track_moods(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """All tracks with audio features in k groups by how they sound."""
+    return keep_table(moods.track_moods(KeptWarehouse(spark, root).audio_catalog, k), root,
+                      "track_moods")
+
+
 # play history ----------------------------------------------------------------------------
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -342,6 +406,17 @@ def listening_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) ->
     return history.listening_sessions(_history(spark, root), gap_minutes)
 
 
+def year_in_review(spark: SparkSession, root: str, year: int = 2026) -> DataFrame:
+    """Per account, its listening year in one row: plays, favourites, longest daily streak."""
+    plays = keep_table(_history(spark, root), root, "songplay_history")
+    return reviews.year_in_review(plays, CatalogWarehouse(spark, root).artist_catalog, year)
+
+
+def missed_play_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which plays may be lost, as a full response didn't reach back far enough."""
+    return reviews.missed_play_gaps(_w(spark, root).landed("played_pages", []))
+
+
 def daily_listening(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day: plays, listening minutes, distinct tracks."""
     return history.daily_listening(_history(spark, root))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from encore.plans import catalogs, feeds, models, operations, quality
 from encore.session import shared_dir
 from encore.sources.landed import read_landed
-from encore.sources.tables import read_table, write_table
+from encore.sources.tables import newest_version, read_table, record_version, write_table
 
 #: Tables of a build, in dependency order, with the kind of object each one is.
 BUILD_ORDER = [
@@ -60,6 +60,35 @@ STORE_LEVELS = [
 CURRENT_DIMENSIONS = [("dim_tracks_latest", "table"), ("dim_artists_latest", "table"),
                       ("dim_albums_latest", "table")]
 
+#: What each model is built from directly.
+RESTS_ON = {
+    "stg_songplays": ["ingest_songplays"],
+    "stg_top_tracks": ["ingest_top_tracks"],
+    "stg_top_artists": ["ingest_top_artists"],
+    "dim_tracks": ["stg_songplays", "stg_top_tracks"],
+    "dim_albums": ["stg_songplays", "stg_top_tracks"],
+    "dim_artists": ["stg_songplays", "stg_top_tracks", "stg_top_artists"],
+    "fct_songplays": ["stg_songplays"],
+    "fct_top_tracks": ["stg_top_tracks"],
+    "fct_top_artists": ["stg_top_artists"],
+    "vw_songplays_albums": ["fct_songplays", "dim_tracks", "dim_albums"],
+    "vw_songplays_genres": ["fct_songplays", "dim_artists"],
+    "vw_top_track_genres": ["fct_top_tracks", "dim_artists"],
+    "vw_top_artist_genres": ["fct_top_artists", "dim_artists"],
+}
+
+
+def needed_for(model: str) -> list[tuple[str, str]]:
+    """``model`` and all that it rests on, with the kind of each, in dependency order."""
+    if model not in RESTS_ON:
+        raise ValueError(f"{model} is no model; choose one of {', '.join(RESTS_ON)}")
+    needed, left = set(), [model]
+    while left:
+        needed.add(name := left.pop())
+        left += RESTS_ON.get(name, [])
+    return [(name, kind) for name, kind in BUILD_ORDER if name in needed]
+
+
 #: Tables a build stores; the rest are views over them.
 STORED = {"audio_catalog", "artist_catalog", "ingest_songplays", "ingest_top_tracks",
           "ingest_top_artists", "ingest_playlists", "ingest_playlist_items", "dim_tracks",
@@ -280,43 +309,37 @@ class Warehouse:
 
         Returns ``(table_name, row_count, failed_checks)`` as a small local DataFrame.
         """
-        spark = self.spark
-        started = dt.datetime.now(dt.timezone.utc).isoformat()
-        build = f"{out_dir.rstrip('/')}/build-{uuid.uuid4().hex}"
-        order = BUILD_ORDER + (CURRENT_DIMENSIONS if current_dimensions else [])
-        built = _BuiltWarehouse(self, build, STORED | {n for n, _ in CURRENT_DIMENSIONS})
-        levels = list(STORE_LEVELS)
-        if current_dimensions:
-            levels.append([n for n, _ in CURRENT_DIMENSIONS])
-        for level in levels:
-            built.store_concurrently(level)
-        counts = []
-        for name, kind in order:
-            df = built.table(name)
-            if kind == "view":
-                df.createOrReplaceTempView(name)
-            counts.append((name, df.count()))
-        report = write_table(quality.quality_report(built.check_tables()),
-                             f"{build}/quality_report")
-        failed = report.where(~F.col("passed")).count()
-        result = spark.createDataFrame(
-            [(n, c, failed) for n, c in counts],
-            "table_name string, row_count bigint, failed_checks bigint")
-        if fail_on_check and failed:
+        built = self.build(out_dir, current_dimensions)
+        if fail_on_check and built.failed:
             raise QualityCheckFailed(
-                f"{failed} quality checks failed; see {build}/quality_report")
-        spark.createDataFrame([(started, build)], _BUILDS).coalesce(1).write.mode(
-            "append").json(f"{out_dir.rstrip('/')}/builds")
-        return result
+                f"{built.failed} quality checks failed; see {built.out_dir}/quality_report")
+        built.publish()
+        return self.spark.createDataFrame(
+            [(n, c, built.failed) for n, c in built.counts.items()],
+            "table_name string, row_count bigint, failed_checks bigint")
 
+    def build(self, out_dir: str, current_dimensions: bool = False) -> _BuiltWarehouse:
+        """Store all tables and the check report in a new folder that no reader turns to yet."""
+        folder = f"{out_dir.rstrip('/')}/build-{uuid.uuid4().hex}"
+        built = _BuiltWarehouse(self, folder, STORED | {n for n, _ in CURRENT_DIMENSIONS})
+        latest = [n for n, _ in CURRENT_DIMENSIONS] if current_dimensions else []
+        for level in [*STORE_LEVELS, latest]:
+            built.store_concurrently(level)
+        built.counts = {n: built.table(n).count() for n in [*(n for n, _ in BUILD_ORDER), *latest]}
+        report = write_table(quality.quality_report(built.check_tables()),
+                             f"{folder}/quality_report")
+        built.failed = report.where(~F.col("passed")).count()
+        return built
 
-_BUILDS = "started string, folder string"
+    def register(self) -> None:
+        """Make every table of the build queryable by its name in this session."""
+        for name, _ in BUILD_ORDER:
+            self.table(name).createOrReplaceTempView(name)
 
 
 def newest_build(spark: SparkSession, out_dir: str) -> str:
     """The folder of the build under ``out_dir`` that started last among the finished ones."""
-    builds = spark.read.schema(_BUILDS).json(f"{out_dir.rstrip('/')}/builds")
-    return builds.agg(F.max_by("folder", "started")).first()[0]
+    return newest_version(spark, f"{out_dir.rstrip('/')}/builds")
 
 
 class _BuiltWarehouse(Warehouse):
@@ -331,6 +354,15 @@ class _BuiltWarehouse(Warehouse):
                          source.resolve, source.validate)
         self.out_dir = out_dir.rstrip("/")
         self.stored = stored
+        self.started = dt.datetime.now(dt.timezone.utc).isoformat()
+        self.counts: dict[str, int] = {}
+        self.failed = 0
+
+    def publish(self) -> None:
+        """Let readers turn to this build, in this session and in others."""
+        builds = f"{self.out_dir.rpartition('/')[0]}/builds"
+        record_version(self.spark, builds, self.started, self.out_dir)
+        self.register()
 
     def _hold(self, name: str, df: DataFrame) -> DataFrame:
         if name not in self.stored:

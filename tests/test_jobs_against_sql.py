@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_matches_sql, duck
 from encore.plans import (catalogs, exports, feeds, history, insights, jobs, models,
-                          operations, quality, warehouse)
+                          operations, playlists, quality, reviews, warehouse)
 from encore.streaming import plays
 
 CASES = {
@@ -72,6 +72,11 @@ CASES = {
     "refresh_warehouse": (jobs.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
     "playlist_overlap_with_plays": (jobs.playlist_overlap_with_plays,
                                     history.PLAYLIST_OVERLAP_WITH_PLAYS_SQL),
+    "track_neighbours": (jobs.track_neighbours, playlists.TRACK_NEIGHBOURS_SQL),
+    "recommended_tracks": (jobs.recommended_tracks, playlists.RECOMMENDED_TRACKS_SQL),
+    "playlist_track_history": (jobs.playlist_track_history, playlists.PLAYLIST_TRACK_HISTORY_SQL),
+    "missed_play_gaps": (jobs.missed_play_gaps, reviews.MISSED_PLAY_GAPS_SQL),
+    "year_in_review": (jobs.year_in_review, reviews.YEAR_IN_REVIEW_SQL),
     "stream_songplays": (plays.stream_songplays_job, history.SONGPLAY_HISTORY_SQL),
     "stream_genre_counts": (plays.stream_genre_counts_job, plays.STREAM_GENRE_COUNTS_SQL),
 }
