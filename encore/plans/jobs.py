@@ -15,11 +15,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import (catalogs, feeds, history, insights, moods, operations, playlists,
-                          quality, reviews)
+from encore.plans import (catalogs, charts, feeds, history, insights, moods, operations, playlists,
+                          quality, reviews, songs)
+from encore.plans.versions import ArtistHistoryStore
 from encore.plans.warehouse import Warehouse, needed_for, run_checks
 from encore.session import shared_dir
+from encore.sources import compacted
 from encore.sources.tables import keep_table, table_folder, write_table
+from encore.streaming.plays import PlayHistoryStore
 
 LANDED_TABLES = ["played_pages", "top_track_pages", "top_artist_pages", "playlist_pages",
                  "playlist_item_pages", "audio_lookups", "artist_lookups"]
@@ -68,9 +71,14 @@ def build_artist_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_attribute_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versions of each artist's popularity, followers and genres over time."""
-    versions = catalogs.artist_attribute_history(_w(spark, root).landed("artist_lookups"))
-    return keep_table(versions, root, "artist_attribute_history")
+    """Versions of each artist's popularity, followers and genres over time.
+
+    Lookups that landed since the last run are added to the stored observations.
+    """
+    name = "artist_attribute_history"
+    store = ArtistHistoryStore(spark, f"{table_folder(spark, root, name)}/observations")
+    store.add_new(_w(spark, root).landed("artist_lookups"))
+    return keep_table(store.read(), root, name)
 
 
 # feeds -----------------------------------------------------------------------------------
@@ -264,6 +272,26 @@ def build_model(spark: SparkSession, root: str, model: str = "vw_songplays_genre
     return spark.createDataFrame(built, "table_name string, stored_as string, row_count bigint")
 
 
+# credits -----------------------------------------------------------------------------------
+
+def _tracks(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return songs.track_elements(*[w.landed(t, ["track_id", "track_name", "artist_id"]) for t in (
+        "played_pages", "top_track_pages", "playlist_item_pages")])
+
+
+def song_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The song of every track id, so that several releases can be counted as one."""
+    return keep_table(songs.song_versions(_tracks(spark, root)), root, "song_versions")
+
+
+def infer_artist_genres(spark: SparkSession, root: str) -> DataFrame:
+    """A genre for artists without one, from those they make music with."""
+    catalog = catalogs.artist_catalog(_w(spark, root).landed("artist_lookups"))
+    return keep_table(songs.infer_artist_genres(_tracks(spark, root), catalog), root,
+                      "inferred_artist_genres")
+
+
 # playlist questions ------------------------------------------------------------------------
 
 def playlist_common_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -378,8 +406,26 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songplay_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed play response merged into one row per account and play instant."""
-    return keep_table(_history(spark, root), root, "songplay_history")
+    """Every landed play response merged into one row per account and play instant.
+
+    Pages that landed since the last run are merged into the stored history.
+    """
+    store = PlayHistoryStore(spark, f"{table_folder(spark, root, 'songplay_history')}/plays")
+    store.add_new(_w(spark, root).landed("played_pages", history.HISTORY_VALUES))
+    return keep_table(store.history(), root, "songplay_history")
+
+
+def weekly_charts(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most played tracks of every week, with last week's and their best rank."""
+    return charts.weekly_charts(_history(spark, root), k)
+
+
+def artist_discoveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and artist, how popular the artist was at the first play and is now."""
+    versions = catalogs.artist_attribute_history(_w(spark, root).landed("artist_lookups"))
+    return charts.artist_discoveries(
+        _history(spark, root), write_table(
+            versions, f"{shared_dir(spark)}/artist-versions-{uuid.uuid4().hex}"))
 
 
 def genre_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -449,6 +495,13 @@ def approx_playlist_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # operations ------------------------------------------------------------------------------
 
+def compact_landing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store every landed page once, by fetch day; later runs add only days with new pages."""
+    w = _w(spark, root)
+    return compacted.compact_landing(spark, out_dir or table_folder(spark, root, "landed"),
+                                     {t: w.landed(t) for t in LANDED_TABLES})
+
+
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
     """Per landed table: pages, pages landed over a day late, worst delay."""
     w = _w(spark, root)

@@ -28,6 +28,12 @@ class ArtistHistoryStore:
         """Add newly landed artist lookups."""
         artist_observations(artist_lookups).write.mode("append").parquet(self.path)
 
+    def add_new(self, artist_lookups: DataFrame) -> None:
+        """Add those of all landed lookups whose fetch time isn't stored yet."""
+        stored = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        self.update(artist_lookups.join(stored.select("fetched_at").distinct(), "fetched_at",
+                                        "left_anti"))
+
     def read(self) -> DataFrame:
         """The history with the columns of ``artist_attribute_history``."""
         seen = self.spark.read.schema(_SCHEMA).parquet(self.path)

@@ -13,6 +13,7 @@ later lookup that changes an artist's genres is reflected without replaying play
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from encore.plans import catalogs, models
 from encore.plans.history import HISTORY_COLUMNS, HISTORY_VALUES, merge_plays, play_candidates
 from encore.session import shared_dir
 from encore.sources.landed import landed_path
+from encore.sources.tables import write_table
 
 _LOG_SCHEMA = ("user_id string, played_utc timestamp_ntz, track_id string, album_id string, "
                "artist_id string, track_duration double, first_fetched_at timestamp_ntz, "
@@ -54,6 +56,24 @@ class PlayHistoryStore:
         """Add a batch of landed recent-plays pages."""
         merge_plays(play_candidates(pages)).write.mode("append").parquet(self.path)
 
+    def add_new(self, pages: DataFrame) -> None:
+        """Add those of all landed ``pages`` that earlier calls haven't added.
+
+        Pages are recorded after their plays: a run that stopped in between adds the plays once
+        more, which changes nothing.
+        """
+        seen = f"{self.path}-pages"
+        keys = schemas.PAGE_KEYS["played_pages"]
+        landed = pages.select(*keys).distinct()
+        landed.limit(0).write.mode("ignore").parquet(seen)
+        known = self.spark.read.schema(landed.schema).parquet(seen).alias("known")
+        same = [F.col(f"known.{k}").eqNullSafe(F.col(f"landed.{k}")) for k in keys]
+        new = write_table(landed.alias("landed").join(known, same, "left_anti"),
+                          f"{self.path}-new/{uuid.uuid4().hex}")
+        same = [F.col(f"page.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+        self.upsert(pages.alias("page").join(new.alias("new"), same, "left_semi"))
+        new.write.mode("append").parquet(seen)
+
     def compacted(self, path: str) -> PlayHistoryStore:
         """A new store under ``path`` with the same history in one row per play."""
         self._merged().write.parquet(path)

@@ -7,8 +7,9 @@ import os
 import pytest
 
 from conftest import assert_matches_sql, duck
-from encore.plans import (catalogs, exports, feeds, history, insights, jobs, models,
+from encore.plans import (catalogs, charts, exports, feeds, history, insights, jobs, models,
                           operations, playlists, quality, reviews, warehouse)
+from encore.sources import compacted
 from encore.streaming import plays
 
 CASES = {
@@ -77,6 +78,9 @@ CASES = {
     "playlist_track_history": (jobs.playlist_track_history, playlists.PLAYLIST_TRACK_HISTORY_SQL),
     "missed_play_gaps": (jobs.missed_play_gaps, reviews.MISSED_PLAY_GAPS_SQL),
     "year_in_review": (jobs.year_in_review, reviews.YEAR_IN_REVIEW_SQL),
+    "weekly_charts": (jobs.weekly_charts, charts.WEEKLY_CHARTS_SQL),
+    "artist_discoveries": (jobs.artist_discoveries, charts.ARTIST_DISCOVERIES_SQL),
+    "compact_landing": (jobs.compact_landing, compacted.COMPACT_LANDING_SQL),
     "stream_songplays": (plays.stream_songplays_job, history.SONGPLAY_HISTORY_SQL),
     "stream_genre_counts": (plays.stream_genre_counts_job, plays.STREAM_GENRE_COUNTS_SQL),
 }
@@ -100,7 +104,8 @@ def test_job_matches_sql_on_smallest_sample(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["ingest_songplays", "ingest_top_tracks", "ingest_playlists",
                                   "ingest_playlist_items", "build_audio_catalog",
-                                  "unmatched_lookups", "late_landings", "quality_report"])
+                                  "unmatched_lookups", "late_landings", "quality_report",
+                                  "compact_landing", "weekly_charts", "artist_discoveries"])
 def test_job_matches_sql_with_duplicated_pages(spark, data_dir, name):
     root = f"{data_dir}/odd"
     if not os.path.isdir(root):
