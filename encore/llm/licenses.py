@@ -74,18 +74,22 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOT
         pairs, "template int, label string, least double, pairs int, at int, one string, "
                "two string").withColumn("hash", F.xxhash64("one", "two"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                        words(F.col("text")).alias("words"))
+                        words(F.col("text")).alias("words")).withColumn(
+        "n_words", F.size("words").cast("long"))
+    # A row carries its own two words, not the text's, so that work grows with the length.
     # An empty first element keeps documents without any match in the result.
-    hashes = F.concat(F.array(F.lit(None).cast("long")), F.zip_with(
-        "words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
-        lambda one, two: F.when(two.isNotNull(), F.xxhash64(one, two))))
-    rolling = texts.select("doc_id", "text_key", "words", F.posexplode(hashes).alias("n", "hash"))
-    met = rolling.join(F.broadcast(places), "hash", "left").where(
-        (F.col("n") == 0) | ((F.get("words", F.col("n") - 1) == F.col("one"))
-                             & (F.get("words", F.col("n")) == F.col("two"))))
+    pair = lambda one, two: F.struct(one.alias("this"), two.alias("next"))
+    nothing = F.lit(None).cast("string")
+    rolling = texts.select("doc_id", "text_key", "n_words", F.posexplode(F.concat(
+        F.array(pair(nothing, nothing)), F.zip_with("words", F.slice(
+            "words", 2, F.greatest(F.size("words"), F.lit(1))), pair))).alias("n", "pair"))
+    hashed = rolling.select("doc_id", "text_key", "n_words", "n", "pair.*", F.when(
+        F.col("pair.next").isNotNull(), F.xxhash64("pair.this", "pair.next")).alias("hash"))
+    met = hashed.join(F.broadcast(places), "hash", "left").where(
+        "n = 0 OR (this = one AND next = two)")
     document = ["doc_id", "text_key", "n_words"]
     about = ["template", "label", "least", "pairs"]
-    votes = met.withColumn("n_words", F.size("words").cast("long")).groupBy(
+    votes = met.groupBy(
         *document, *about, (F.col("n") - 1 - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("hits"))
     # A diagonal with less than a quarter of the template is chance.

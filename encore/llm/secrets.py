@@ -42,9 +42,13 @@ def labelled_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 def other_candidates(text: str, taken: list[tuple[str, int, int, str]]) -> Iterable[tuple]:
     """Credential-like strings outside the labelled spans."""
+    spans = sorted((start, end) for _, start, end, _ in taken)
+    at, reached = 0, 0  # how far the spans that begin before the string's end reach
     for m in CANDIDATE.finditer(text):
-        if (re.search("[A-Za-z]", m[0])
-                and not any(s < m.end() and m.start() < e for _, s, e, _ in taken)):
+        while at < len(spans) and spans[at][0] < m.end():
+            reached = max(reached, spans[at][1])
+            at += 1
+        if reached <= m.start() and re.search("[A-Za-z]", m[0]):
             yield BY_FORMAT, m.start(), m.end(), m[0]
 
 
