@@ -1,9 +1,10 @@
 """Mix sources to target weights, in blocks of words.
 
 The documents of a source are packed into blocks of a fixed number of words. A source's target
-fixes how many slots it fills, spread over all output shards, and the n-th slot that it fills
-anywhere holds the block at place n of a pseudorandom permutation of its blocks; when all
-have been used, the next permutation begins. Slots and blocks meet in a join by index.
+fixes how many slots it fills, a multinomial draw how many of them each output shard has, and
+the n-th slot that it fills anywhere holds the block at place n of a pseudorandom permutation of
+its blocks; when all have been used, the next permutation begins. Of a source's last block only
+the words that its target still wants are taken. Slots and blocks meet in a join by index.
 """
 
 from __future__ import annotations
@@ -41,27 +42,75 @@ def targets(sizes: list[int], weights: list[float], limit: float = 3.0) -> list[
     return out
 
 
-def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
+def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray,
+             back: bool = False) -> np.ndarray:
     """Each index in a pseudorandom permutation, chosen by ``key``, of 0 to ``size`` - 1.
 
     A Feistel network permutes the next power of four; what falls outside goes through again.
+    ``back`` gives the place of each index instead.
     """
-    value, size, key = (a.astype(np.uint64) for a in (index, size, key))
+    value, size, key = (np.asarray(a).astype(np.uint64) for a in (index, size, key))
     half = np.array([max(1, (int(s - 1).bit_length() + 1) // 2) for s in size.tolist()], np.uint64)
     mask = (np.uint64(1) << half) - np.uint64(1)
     todo = np.arange(len(value))
     while len(todo):
         h, m = half[todo], mask[todo]
         left, right = value[todo] >> h, value[todo] & m
-        for i in range(6):
-            mixed = (right + key[todo] + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)
+        for i in reversed(range(6)) if back else range(6):
+            mixed = ((left if back else right) + key[todo] + np.uint64(i)) * np.uint64(
+                0x9E3779B97F4A7C15)
             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            left, right = right, left ^ ((mixed ^ (mixed >> np.uint64(32))) & m)
+            mixed = (mixed ^ (mixed >> np.uint64(32))) & m
+            left, right = (right ^ mixed, left) if back else (right, left ^ mixed)
         value[todo] = left << h | right
         todo = todo[value[todo] >= size[todo]]
     return value.astype(np.int64)
 
 
+def cycle_key(number: np.ndarray, cycle: np.ndarray, seed: int) -> np.ndarray:
+    """The key of a source's permutation in its first, second, ... pass over its blocks."""
+    number, cycle = (np.asarray(a).astype(np.uint64) for a in (number, cycle))
+    return (number * np.uint64(0xD6E8FEB86659FD93) + cycle * np.uint64(0xA0761D6478BD642F)
+            + np.uint64(seed)) * np.uint64(0xE7037ED1A0B428DB)
+
+
+def fill(sizes: np.ndarray, goals: np.ndarray, block: int, seed: int) -> tuple[np.ndarray, ...]:
+    """How many slots each source needs for ``goals`` words, and the words its last slot takes.
+
+    A source's last block may be short; the permutation says whether it is among those used in
+    the last pass over the blocks.
+    """
+    blocks = -(-sizes // block)
+    some = np.maximum(sizes, 1)
+    cycle, rest = goals // some, goals % some
+    missing = blocks * block - sizes
+    at = permuted(np.maximum(blocks - 1, 0), np.maximum(blocks, 1),
+                  cycle_key(np.arange(len(sizes)), cycle, seed), back=True)
+    slots = -(-rest // block)
+    slots = np.where(slots > at, -(-(rest + missing) // block), slots)
+    before = (slots - 1) * block - np.where(slots - 1 > at, missing, 0)
+    return cycle * blocks + slots, np.where(slots > 0, rest - before, block)
+
+
+def draw_counts(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, ...]:
+    """How many slots of each source come before ``shard``, and up to its end.
+
+    Every slot falls on each shard with the same chance. The shards are halved again and again
+    and a binomial draw says how many slots each half has; all shards meet the same draws on
+    their way down, so together they hold every slot once.
+    """
+    low, high, before = 0, shards, np.zeros_like(totals)
+    while high - low > 1:
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, low, high]).binomial(
+            totals, (middle - low) / (high - low))
+        if shard < middle:
+            totals, high = left, middle
+        else:
+            before, totals, low = before + left, totals - left, middle
+    return before, before + totals
+
+
 class Mix:
     """A mix of ``docs`` (``doc_id, source, text``) in which sources have their target shares.
 
@@ -87,7 +136,6 @@ class Mix:
         names, totals = [r[0] for r in found], [r[1] for r in found]
         goals = targets(totals, weigh(names), limit)
         blocks = [-(-n // block_words) for n in totals]
-        draws = [b * g / n if n else 0.0 for b, g, n in zip(blocks, goals, totals)]
         rows = [(i, *r) for i, r in enumerate(zip(names, totals, goals, blocks))]
         self.sources = spark.createDataFrame(
             rows, "number int, name string, source_size long, target double, blocks long")
@@ -96,44 +144,45 @@ class Mix:
         self.places = stored(running_total(
             named.select("doc_id", "text_key", "size", "number", "source_size", "target"),
             ["number"], F.col("size"), [F.col("doc_id"), F.col("text_key")], "start"), "places")
-        self.slots = self._slots(draws, blocks, shard_blocks, limit, seed)
+        self.slots = self._slots(np.array(totals, np.int64), goals, shard_blocks, limit, seed)
 
-    def _slots(self, draws: list[float], blocks: list[int], shard_blocks: int, limit: float,
+    def _slots(self, sizes: np.ndarray, goals: list[float], shard_blocks: int, limit: float,
                seed: int) -> DataFrame:
-        """``shard, number, turn, block``: which block fills each slot.
+        """``shard, number, turn, block, room``: which block fills each slot, and up to which word.
 
         Every source has its slots from its target; shards have about ``shard_blocks`` each.
         """
-        most = np.floor(limit * np.array(blocks) + 1e-9)
         # Rounded along the running total, so that small sources together keep their share.
-        sums = np.floor(np.cumsum([0.0, *draws]) + 0.5 + 1e-6)
-        slots = np.minimum(np.diff(sums), most)
-        total = int(slots.sum())
-        shards = math.ceil(total / shard_blocks)
+        words = np.diff(np.floor(np.cumsum([0.0, *goals]) + 0.5 + 1e-6)).astype(np.int64)
+        words = np.minimum(words, np.floor(limit * sizes + 1e-9).astype(np.int64))
+        slots, last = fill(sizes, words, self.block_words, seed)
+        shards = math.ceil(int(slots.sum()) / shard_blocks)
 
         def make():
-            offset = np.random.default_rng(seed).random(len(slots)) * 0.999
-
             def row(shard):
-                # A source's slots are spread evenly; its offset says where a part of one falls.
-                before, after = (np.floor(slots * (s / shards) + offset).astype(int)
-                                 for s in (shard, shard + 1))
-                return [(shard, i, int(a), int(b)) for i, (a, b) in enumerate(zip(before, after))
-                        if b > a]
+                return [(shard, i, int(a), int(b)) for i, (a, b) in enumerate(zip(
+                    *draw_counts(slots, shard, shards, seed))) if b > a]
             return row
 
-        counts = map_rows(self.docs.sparkSession.range(shards),
+        spark = self.docs.sparkSession
+        counts = map_rows(spark.range(shards),
                           "shard bigint, number int, before bigint, after bigint", make)
+        ends = spark.createDataFrame(
+            [(i, int(n) - 1, int(w)) for i, (n, w) in enumerate(zip(slots, last))],
+            "number int, last_turn long, last_words long").join(
+            self.sources.select("number", "blocks"), "number")
         turns = counts.withColumn("turn", F.explode(F.sequence("before", F.col("after") - 1)))
-        turns = turns.join(F.broadcast(self.sources.select("number", "blocks")), "number")
+        turns = turns.join(F.broadcast(ends), "number")
 
         @F.pandas_udf("long")
-        def place(turn: pd.Series, blocks: pd.Series, key: pd.Series) -> pd.Series:
-            return pd.Series(permuted(turn.to_numpy(), blocks.to_numpy(), key.to_numpy()))
+        def place(turn: pd.Series, blocks: pd.Series, number: pd.Series) -> pd.Series:
+            turn, blocks, number = (s.to_numpy() for s in (turn, blocks, number))
+            return pd.Series(permuted(turn % blocks, blocks,
+                                      cycle_key(number, turn // blocks, seed)))
 
-        key = F.xxhash64("number", F.floor(F.col("turn") / F.col("blocks")), F.lit(seed))
-        return turns.select("shard", "number", "turn", place(
-            F.col("turn") % F.col("blocks"), "blocks", key).alias("block"))
+        return turns.select("shard", "number", "turn", place("turn", "blocks", "number").alias(
+            "block"), F.when(F.col("turn") == F.col("last_turn"), F.col("last_words")).otherwise(
+            self.block_words).alias("room"))
 
     def parts(self) -> DataFrame:
         """What the mix takes: one row for each slot and document that its block has words of.
@@ -145,10 +194,11 @@ class Mix:
         covered = self.places.where("size > 0").withColumn("block", F.explode(F.sequence(
             F.floor(start / b), F.floor((end - 1) / b))))
         first = F.greatest(F.col("block") * b, start)
-        words = F.least((F.col("block") + 1) * b, end) - first
-        return covered.select("number", "block", "doc_id", "text_key", "start",
-                              (first - start).alias("first"), words.alias("words")).join(
-            self.slots, ["number", "block"]).drop("block")
+        held = covered.withColumn("from", first).join(self.slots, ["number", "block"])
+        until = F.least(F.col("block") * b + F.col("room"), end)
+        return held.where(until > F.col("from")).select(
+            "shard", "number", "turn", "doc_id", "text_key", "start",
+            (F.col("from") - start).alias("first"), (until - F.col("from")).alias("words"))
 
     def taken(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken`` of every row: how much the mix takes."""
