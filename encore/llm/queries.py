@@ -62,8 +62,8 @@ def merkle_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard once there is one more."""
-    placed = sharding.assign_shards(documents(spark, sf_dir), sharding.grid(SHARDS),
-                                    sharding.grid(SHARDS + 1))
+    tree = sharding.grid(SHARDS)
+    placed = sharding.assign_shards(documents(spark, sf_dir), tree, sharding.grow(tree))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
                          "slot", "grown_shard")
 

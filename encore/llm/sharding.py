@@ -33,7 +33,7 @@ class Branch:
 def grid(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> Branch:
     """A tree of equal shards, filled rack by rack and region by region.
 
-    A ninth shard beside eight opens a region of its own.
+    Trees of different sizes share few draws; :func:`grow` adds to one that is in use.
     """
     def level(children: list[Branch], size: int, kind: str) -> list[Branch]:
         return [Branch(f"{kind}{i // size}", tuple(children[i:i + size]))
@@ -44,6 +44,17 @@ def grid(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> Br
     return Branch("root", tuple(level(racks, racks_per_region, "region")))
 
 
+def grow(tree: Branch) -> Branch:
+    """``tree`` with one more shard, in a region of its own, which takes keys only into itself."""
+    def leaves(branch: Branch) -> list[int]:
+        return [branch.shard] if branch.shard is not None else [
+            s for c in branch.children for s in leaves(c)]
+
+    new = max(leaves(tree), default=-1) + 1
+    region = Branch(f"region of shard{new}", (Branch(f"shard{new}", shard=new),))
+    return Branch(tree.name, (*tree.children, region))
+
+
 def draw(key: Column, branch: Branch) -> Column:
     """An exponential draw at the rate of the branch's weight, the same for equal keys."""
     bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(branch.name)), 11)
