@@ -28,8 +28,10 @@ PATTERNS = (
 )
 #: The label of a string that only its format gives away.
 BY_FORMAT = "format"
-#: Any other string that may be a credential: long enough, with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}")
+#: Any other string that may be a credential: as long as the shortest that a pattern labels, with
+#: a letter, and no plain word: it has a digit, or a capital after a small letter.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[A-Za-z+/_=-]*[a-z][A-Z])"
+                       r"[A-Za-z0-9+/_=-]{6,}")
 #: Kinds as they are listed.
 ORDER = {kind: i for i, kind in enumerate([*(p[0] for p in PATTERNS), BY_FORMAT])}
 
@@ -171,12 +173,14 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         "value string>>", make)
 
 
-def learn_formats(candidates: DataFrame, max_examples: int = 400) -> dict[str, Automaton]:
+def learn_formats(candidates: DataFrame, max_examples: int = 400,
+                  max_length: int = 200) -> dict[str, Automaton]:
     """An automaton per label from at most ``max_examples`` distinct credentials of each.
 
+    ``max_length`` bounds the characters of an example; longer strings are scored all the same.
     The examples are those with the smallest hashes, so the sample doesn't depend on order.
     """
-    found = candidates.select(F.inline("candidates")).where(F.length("value") <= 200)
+    found = candidates.select(F.inline("candidates")).where(F.length("value") <= max_length)
     formats = {}
     for kind, *_ in PATTERNS:
         sample = found.where(F.col("kind") == kind).select("value").distinct().orderBy(
