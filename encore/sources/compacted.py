@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ class CompactedLanding:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        spark.createDataFrame([], _DAYS).write.mode("ignore").parquet(f"{self.path}/days")
+        spark.createDataFrame([], _DAYS).write.partitionBy("table_name").mode("ignore").parquet(
+            f"{self.path}/days")
 
     def days(self) -> DataFrame:
         """The newest record of every table and fetch day."""
@@ -63,9 +65,10 @@ class CompactedLanding:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = grown.join(
             stored, F.col("day").eqNullSafe(F.col("fetched_on"))).select(
-            F.lit(table).alias("table_name"), "fetched_on", "landed_rows", "stored_rows",
+            "fetched_on", "landed_rows", "stored_rows",
             F.lit(version).alias("version"), F.lit(now).cast("timestamp_ntz").alias("stored_at"))
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/days")
+        # A folder for each table: tables may be stored at the same time.
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/days/table_name={table}")
 
     def read(self, table: str, schema, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The stored pages of ``table``; with ``days`` only those folders are opened."""
@@ -87,8 +90,8 @@ def compact_landing(spark: SparkSession, path: str, landed: dict[str, DataFrame]
     and rows stored of every fetch day.
     """
     store = CompactedLanding(spark, path)
-    for table, pages in landed.items():
-        store.update(table, pages)
+    with ThreadPoolExecutor(len(landed)) as pool:
+        list(pool.map(store.update, *zip(*landed.items())))
     return store.days().drop("version")
 
 
