@@ -45,6 +45,16 @@ NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy "
                     "of this software and associated documentation files"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose "
+                    "with or without fee is hereby granted provided that the above copyright notice "
+                    "and this permission notice appear in all copies"),
+    # One word tells these from other licences, so every word must be there.
+    Template("gpl-3.0", "gnu general public license as published by the free software foundation "
+                        "either version 3", 1.0),
+    Template("cc-by-sa", "creative commons attribution sharealike", 1.0),
+    Template("apache-2.0", "spdx license identifier apache 2 0", 1.0),
+    Template("gpl-3.0", "spdx license identifier gpl 3 0", 1.0),
+    Template("mit", "spdx license identifier mit", 1.0),
 )
 
 

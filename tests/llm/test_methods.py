@@ -74,6 +74,20 @@ def test_licenses_in_a_text_of_200_000_words(spark):
     assert time.monotonic() - started < 60  # the square of the length would take minutes
 
 
+def test_headers_and_identifiers_of_common_licenses(spark):
+    header = ("under the terms of the GNU General Public License as published by the Free Software "
+              "Foundation, either version {} of the License, or (at your option) any later version.")
+    isc = next(t.text for t in licenses.NOTICES if t.label == "isc")
+    texts = [header.format(3), header.format(2), isc.capitalize(), "SPDX-License-Identifier: MIT",
+             "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only",
+             "Creative Commons Attribution-ShareAlike 4.0 International License",
+             isc[:isc.index(" provided")]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [s.label for s in r.spans] for r in licenses.find_licenses(docs).collect()}
+    assert found == {0: ["gpl", "gpl-3.0"], 1: ["gpl"], 2: ["isc"], 3: ["mit"], 4: ["gpl-3.0"],
+                     5: [], 6: ["cc-by-sa"], 7: []}
+
+
 def brute_labelled(text):
     """Labelled spans by plain search, one place after the other."""
     def runs(allowed):
