@@ -11,6 +11,19 @@ from encore.plans.history import HISTORY_CTE
 
 #: Tracks of one playlist that one group of the pair count holds.
 BLOCK = 500
+#: Groups in which tracks are numbered.
+BUCKETS = 1024
+
+
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with a ``number`` of its own for every track, the same one in every run.
+
+    Tracks are counted within hash buckets, so that no task numbers all of them.
+    """
+    bucket = F.pmod(F.xxhash64("track_id"), F.lit(BUCKETS))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("track_id"))
+    return sizes.withColumn("bucket", bucket).select(
+        "track_id", "playlists", (place * F.lit(BUCKETS) + F.col("bucket")).alias("number"))
 
 
 def track_neighbours(entries: DataFrame, k: int = 50, at_least: int = 2) -> DataFrame:
@@ -24,34 +37,36 @@ def track_neighbours(entries: DataFrame, k: int = 50, at_least: int = 2) -> Data
     A playlist of n tracks has n * n / 2 pairs. Its tracks are dealt into blocks of about
     ``BLOCK`` and each block meets the playlist in a group of its own, so that a very long
     playlist spreads over many tasks; every task adds up its own pairs before the shuffle.
+    Pairs are counted by the numbers of their tracks, which take a fraction of the room that
+    ids do; only pairs that are common enough get the ids back.
     """
     held = entries.select("user_id", "playlist_id", "track_id").where(
         "track_id IS NOT NULL").distinct()
-    sizes = held.groupBy("track_id").agg(F.count("*").alias("playlists")).where(
-        F.col("playlists") >= at_least)
-    held = held.join(sizes.select("track_id"), "track_id", "left_semi")
+    sizes = _numbered(held.groupBy("track_id").agg(F.count("*").alias("playlists")).where(
+        F.col("playlists") >= at_least))
+    held = held.join(sizes.select("track_id", "number"), "track_id").drop("track_id")
     blocks = held.groupBy("user_id", "playlist_id").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     held = held.join(blocks, ["user_id", "playlist_id"])
-    one = held.select("user_id", "playlist_id", "track_id",
+    one = held.select("user_id", "playlist_id", "number",
                       F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    other = held.select("user_id", "playlist_id", F.col("track_id").alias("neighbour_id"),
-                        F.pmod(F.xxhash64("track_id"), F.col("blocks")).cast("int").alias("block"))
+    other = held.select("user_id", "playlist_id", F.col("number").alias("neighbour"),
+                        F.pmod(F.xxhash64("number"), F.col("blocks")).cast("int").alias("block"))
     pairs = (one.join(other, ["user_id", "playlist_id", "block"])
-             .where(F.col("track_id") < F.col("neighbour_id"))
-             .groupBy("track_id", "neighbour_id").agg(F.count("*").alias("together"))
+             .where(F.col("number") < F.col("neighbour"))
+             .groupBy("number", "neighbour").agg(F.count("*").alias("together"))
              .where(F.col("together") >= at_least))
-    rated = (pairs.join(sizes, "track_id")
-             .join(sizes.select(F.col("track_id").alias("neighbour_id"),
-                                F.col("playlists").alias("others")), "neighbour_id")
-             .select("track_id", "neighbour_id", "together", F.round(
-                 F.col("together") / F.sqrt(F.col("playlists") * F.col("others")), 6).alias(
-                     "similarity")))
-    both = rated.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_kept")).select(
-        F.when(F.col("_kept"), F.col("track_id")).otherwise(F.col("neighbour_id")).alias("track_id"),
-        F.when(F.col("_kept"), F.col("neighbour_id")).otherwise(F.col("track_id")).alias(
-            "neighbour_id"), "together", "similarity")
-    ranked = rank_within(both, ["track_id"], [F.desc("similarity"), F.asc("neighbour_id")], k)
+    both = pairs.select("together", F.explode(F.array(
+        F.struct("number", "neighbour"),
+        F.struct(F.col("neighbour").alias("number"), F.col("number").alias("neighbour")))).alias(
+            "pair")).select("pair.*", "together")
+    rated = (both.join(sizes.select(F.col("number").alias("neighbour"),
+                                    F.col("track_id").alias("neighbour_id"),
+                                    F.col("playlists").alias("others")), "neighbour")
+             .join(sizes, "number")
+             .withColumn("similarity", F.round(
+                 F.col("together") / F.sqrt(F.col("playlists") * F.col("others")), 6)))
+    ranked = rank_within(rated, ["number"], [F.desc("similarity"), F.asc("neighbour_id")], k)
     return ranked.select("track_id", "rank", "neighbour_id", "together", "similarity")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pages as P
 import pytest
@@ -28,6 +29,20 @@ def test_neighbours_share_at_least_two_playlists(spark, monkeypatch, block):
     assert playlists.track_neighbours(held).count() == 6
 
 
+def test_pairs_are_counted_by_numbers_of_their_tracks(spark, monkeypatch):
+    monkeypatch.setattr(playlists, "BUCKETS", 3, raising=False)
+    names = [f"t{i:02}" for i in range(20)]
+    held = spark.createDataFrame([("u", p, t) for p in ("p1", "p2") for t in names],
+                                 "user_id string, playlist_id string, track_id string")
+    found = playlists.track_neighbours(held)
+    assert {(r.track_id, r.neighbour_id, r.together) for r in found.collect()} == {
+        (a, b, 2) for a in names for b in names if a != b}
+    # Long ids would make every counted pair several times as large.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    counted = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert counted and not any("neighbour_id#" in keys for keys in counted)
+
+
 def test_recommendations_leave_out_what_is_known(spark):
     near = spark.createDataFrame(
         [("a", "x", 0.5), ("b", "x", 0.25), ("a", "y", 0.75), ("a", "b", 1.0), ("b", "own", 1.0)],
