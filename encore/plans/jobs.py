@@ -358,7 +358,10 @@ def recommended_tracks(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     """Per account, the k tracks it doesn't know yet that best match what it plays."""
     entries = _entries(spark, root)
     neighbours = keep_table(playlists.track_neighbours(entries), root, "track_neighbours")
-    return playlists.recommended_tracks(_history(spark, root), entries, neighbours, k)
+    # Needed twice: as what the account likes and as what it knows already.
+    played = keep_table(_history(spark, root).select("user_id", "track_id").distinct(), root,
+                        "played_tracks")
+    return playlists.recommended_tracks(played, entries, neighbours, k)
 
 
 def playlist_track_history(spark: SparkSession, root: str) -> DataFrame:

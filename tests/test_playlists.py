@@ -9,7 +9,7 @@ import pages as P
 import pytest
 
 from encore import schemas
-from encore.plans import history, playlists, reviews
+from encore.plans import history, jobs, playlists, reviews
 
 RUNS = [P.T0 + dt.timedelta(days=i) for i in range(6)]
 
@@ -54,6 +54,11 @@ def test_recommendations_leave_out_what_is_known(spark):
     assert [tuple(r) for r in found] == [("u", 1, "x", 0.75, 2), ("u", 2, "y", 0.75, 1)]
 
 
+def test_recommendations_merge_the_plays_once(spark, data_dir):
+    found = jobs.recommended_tracks(spark, f"{data_dir}/sf0.001")
+    assert not any("played_pages" in file for file in found.inputFiles())
+
+
 def playlist_rows(spark, listed, held):
     """Landed pages: playlists listed by run number, and tracks by run number and playlist."""
     envelope = lambda run: {"user_id": "u", "fetched_at": RUNS[run], "landed_at": RUNS[-1],
