@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from encore.llm import language, queries
+from encore.llm import language, mixing, queries
 
 ENGLISH = "the house and the garden were full of people when the rain stopped".split()
 GERMAN = "das haus und der garten waren voller menschen als der regen nachliess".split()
@@ -72,3 +72,11 @@ def test_whole_run(spark, docs, scratch):
 def test_without_labels_every_text_with_a_letter_stays(docs):
     model = language.LanguageModel([])
     assert ids(language.keep_identified(docs, model)) == [*range(44)]
+
+
+def test_the_mix_sends_its_sources_without_python_workers(spark):
+    docs = spark.createDataFrame([(1, "one two", "a"), (2, "three", None)],
+                                 "doc_id long, text string, source string")
+    sources = mixing.Mix(docs, queries.repeating_weights).sources
+    assert [r.name for r in sources.orderBy("number").collect()] == ["a", None]
+    assert "RDD" not in sources._jdf.queryExecution().optimizedPlan().toString()
