@@ -2,9 +2,10 @@
 
 The vocabulary is a ``tokenizers`` JSON file of the word-end kind: text is normalised (NFC,
 white space to one space, lower case), split into words, and each word's UTF-8 bytes are
-merged pair by pair, lowest rank first. A segment tree over the ranks of neighbouring pairs
-keeps the next merge at its root, so that a word of n symbols takes O(n log n) steps, however
-long it is. A task remembers the words that it has encoded.
+merged pair by pair, lowest rank first. In a short word the next pair is looked up in the list
+of ranks. In a longer one a segment tree over the ranks of neighbouring pairs keeps the next
+merge at its root, so that a word of n symbols takes O(n log n) steps, however long it is. A
+task remembers the words that it has encoded.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from encore.llm.common import kept_in_worker, map_rows
 
 #: Distinct words that one Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
+#: Up to so many bytes a word's ranks are searched one by one, which is faster than a tree.
+SHORT_WORD = 64
 #: The tokenizer's split pattern: what it matches is a word, the rest is dropped.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -96,6 +99,24 @@ class BytePairCodec:
         """Ids of one word: merge its leftmost lowest-ranked pair until none is left."""
         data = word.encode("utf-8", "replace")
         ids = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
+        return self.merge_short(ids) if len(ids) <= SHORT_WORD else self.merge_long(ids)
+
+    def merge_short(self, ids: list[int]) -> list[int]:
+        """Merge with a list of the ranks of neighbouring pairs."""
+        none, rank_of, merged = PairTree.NONE, self.ranks.get, self.merged
+        ranks = [rank_of(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+        while ranks and (lowest := min(ranks)) < none:
+            at = ranks.index(lowest)
+            ids[at] = whole = merged[lowest]
+            del ids[at + 1], ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank_of(whole << 32 | ids[at + 1], none)
+            if at:
+                ranks[at - 1] = rank_of(ids[at - 1] << 32 | whole, none)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """Merge with a tree of the ranks of neighbouring pairs."""
         count, none, ranks = len(ids), PairTree.NONE, self.ranks
         after, before = [*range(1, count + 1)], [*range(-1, count - 1)]
         tree = PairTree([ranks.get(a << 32 | b, none) for a, b in zip(ids, ids[1:])])

@@ -146,6 +146,17 @@ def test_token_ids_equal_those_of_the_tokenizers_library():
         assert own.decode(ids) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_short_words_are_merged_like_long_ones_but_without_a_tree(monkeypatch):
+    own = bpe.BytePairCodec(queries.vocabulary_path())
+    words = ["thanwhti", "aaaab", "x", "größe", "international" * 4, "-" * 64]  # made up
+    starts = [[*map(own.inner.__getitem__, w.encode()[:-1]), own.last[w.encode()[-1]]]
+              for w in words]
+    merged = [own.merge_long(ids) for ids in starts]
+    monkeypatch.delattr(bpe.PairTree, "__init__")
+    monkeypatch.delattr(bpe.PairTree, "first")
+    assert [own.encode_word(w) for w in words] == merged
+
+
 def test_digest_index_is_taken_up_again(spark, scratch):
     frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
     first = exact_dedup.DigestIndex(spark, f"{scratch}/index", "digests_one", 4)
