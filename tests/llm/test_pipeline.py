@@ -80,3 +80,9 @@ def test_the_mix_sends_its_sources_without_python_workers(spark):
     sources = mixing.Mix(docs, queries.repeating_weights).sources
     assert [r.name for r in sources.orderBy("number").collect()] == ["a", None]
     assert "RDD" not in sources._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_mix_needs_one_python_worker_in_a_task(spark, docs):
+    parts = mixing.Mix(docs, queries.repeating_weights, block_words=8).parts()
+    plan = parts._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(plan.count(step) for step in ("MapInArrow", "ArrowEvalPython")) == 1
